@@ -81,3 +81,20 @@ def test_conform_refuses_missing_field(spark):
     out = conform_to_record(wide)
     assert out.columns == ["key", "operateur", "region", "nb_sites_2g", "nb_sites_3g", "nb_sites_4g"]
     assert out.schema["nb_sites_2g"].dataType.simpleString() == "int"
+
+
+def test_cli_site_counts_report(spark, scratch):
+    from sitelens import cli
+
+    cols = ["nom_op", "nom_reg", "x_lambert_93", "y_lambert_93", "site_2g", "site_3g", "site_4g"]
+    # made-up extract rows
+    df = spark.createDataFrame(
+        [(" Orange", "Bretagne", "1", "2", "1", "1", "0"), ("Orange", "Bretagne", None, "3", "1", "0", "0")], text_schema(cols)
+    )
+    write_extract(df, f"{scratch}/extract", ";")
+    cli.main(["site-counts", "--extract", f"{scratch}/extract", "--output", f"{scratch}/report"])
+    back = spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False).csv(f"{scratch}/report_ds2")
+    assert rows(back) == sorted([(" Orange", "Bretagne", "1", "1", None), ("Orange", "Bretagne", "1", None, None)], key=repr)
+    cli.main(["coordinates", "--extract", f"{scratch}/extract", "--output", f"{scratch}/report"])
+    coords = spark.read.option("header", True).option("escape", '"').csv(f"{scratch}/report_ds1")
+    assert rows(coords) == [("Bretagne", '["3"]')]
