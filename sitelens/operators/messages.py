@@ -85,9 +85,10 @@ def message_validation(df: DataFrame) -> DataFrame:
     """One row per log position with its ``well_formed`` flag.
 
     Copies at a position are identical, so the first one kept is as good as
-    any.
+    any.  The flag is computed before the shuffle, so only the position and
+    the flag travel.
     """
-    return drop_redeliveries(with_validity(df)).select(*POSITION, "well_formed")
+    return drop_redeliveries(with_validity(df).select(*POSITION, "well_formed"))
 
 
 def parse_records_strict(df: DataFrame) -> DataFrame:
@@ -145,10 +146,17 @@ def latest_per_carrier_department(df: DataFrame) -> DataFrame:
 
 def counts_per_carrier(df: DataFrame) -> DataFrame:
     """Accepted messages per carrier code, counting each log position once,
-    with the first and last timestamps."""
-    recs = accepted_records(drop_redeliveries(df), keep=("timestamp",))
+    with the first and last timestamps.
+
+    Messages are parsed and narrowed to (code, position, timestamp) before any
+    shuffle.  Copies at a position are identical, so they leave the minimum
+    and maximum alone and only the count needs distinct positions: one
+    distinct aggregate (partial on each task, then by code and position,
+    then by code), so a dominant carrier sends one partial row per task.
+    """
+    recs = accepted_records(df, keep=ORDER)
     return recs.groupBy("code_op").agg(
-        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct(F.struct(*[F.col(c) for c in POSITION])).alias("messages"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
     )

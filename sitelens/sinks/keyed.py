@@ -42,14 +42,18 @@ class KeyedTable:
     ``order`` names the input columns that decide which put of a cell is
     newest (for example ``("batch_id", "write_id")``, or a message's
     timestamp and log position).  They must be non-null in every put.  Each
-    table has a single writer.
+    table has a single writer.  A write batch is stored as at most
+    ``files_per_batch`` files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, catalog: Catalog, order: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, catalog: Catalog, order: Sequence[str], files_per_batch: int = 8
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.catalog = catalog
         self.order = tuple(order)
+        self.files_per_batch = files_per_batch
 
     @property
     def key(self) -> str:
@@ -79,6 +83,11 @@ class KeyedTable:
         # at most one row per key and batch: repeated and replayed puts
         # collapse before the write, partially on each task
         merged = merge_cells(stamped, self.key, self.value_names, group_extra=[BATCH_COLUMN])
+        # a fixed number of files per batch, however many tasks merged it: the
+        # merged rows (at most one per key and batch) are bucketed by key
+        # within their batch before the write
+        bucket = F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.files_per_batch))
+        merged = merged.repartition(F.col(BATCH_COLUMN), bucket)
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
