@@ -135,12 +135,18 @@ def latest_per_carrier_department(df: DataFrame) -> DataFrame:
 
     ``max_by`` over the record order keeps the winning record whole, nulls
     included; its partial aggregate runs before the shuffle, so a carrier with
-    a large share of the log sends one row per task and group.
+    a large share of the log sends one row per task and group.  Groups with a
+    null code or department are dropped after the aggregate, so each message
+    is parsed once (a filter before it would be pushed under the parsing and
+    parse again).
     """
-    recs = parse_records(df, keep=ORDER).where(F.col("code_op").isNotNull() & F.col("insee_dep").isNotNull())
+    recs = parse_records(df, keep=ORDER)
     winner = F.max_by(F.struct("nom_op", "nom_dep", "nom_reg", "timestamp"), record_order()).alias("w")
-    return recs.groupBy("code_op", "insee_dep").agg(winner).select(
-        "code_op", "insee_dep", "w.nom_op", "w.nom_dep", "w.nom_reg", F.col("w.timestamp").alias("last_seen")
+    return (
+        recs.groupBy("code_op", "insee_dep")
+        .agg(winner)
+        .where(F.col("code_op").isNotNull() & F.col("insee_dep").isNotNull())
+        .select("code_op", "insee_dep", "w.nom_op", "w.nom_dep", "w.nom_reg", F.col("w.timestamp").alias("last_seen"))
     )
 
 
@@ -152,21 +158,31 @@ def counts_per_carrier(df: DataFrame) -> DataFrame:
     shuffle.  Copies at a position are identical, so they leave the minimum
     and maximum alone and only the count needs distinct positions: one
     distinct aggregate (partial on each task, then by code and position,
-    then by code), so a dominant carrier sends one partial row per task.
+    then by code), so a dominant carrier sends one partial row per task.  The
+    null-code group is dropped after the aggregate.
     """
-    recs = accepted_records(df, keep=ORDER)
-    return recs.groupBy("code_op").agg(
-        F.count_distinct(F.struct(*[F.col(c) for c in POSITION])).alias("messages"),
-        F.min("timestamp").alias("first_seen"),
-        F.max("timestamp").alias("last_seen"),
+    recs = parse_records(df, keep=ORDER)
+    return (
+        recs.groupBy("code_op")
+        .agg(
+            F.count_distinct(F.struct(*[F.col(c) for c in POSITION])).alias("messages"),
+            F.min("timestamp").alias("first_seen"),
+            F.max("timestamp").alias("last_seen"),
+        )
+        .where(F.col("code_op").isNotNull())
     )
 
 
-def approx_distinct_codes(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct carrier codes with a non-null
-    code.  Copies and repeats do not change the estimate."""
-    codes = accepted_records(df)
-    return codes.agg(F.approx_count_distinct("code_op", rsd).cast("double").alias("distinct_codes"))
+def approx_distinct_codes(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimate of the distinct carrier codes, from a HyperLogLog sketch.
+
+    With ``lg_config_k`` = 14 the relative standard error is about 0.8%, so
+    the estimate stays well inside a 5% bound.  The sketch has a fixed size
+    per task and is merged once; null codes do not enter it, so no filter
+    (and no second parse) is needed.
+    """
+    sketch = F.hll_sketch_agg(F.col("code_op"), lg_config_k)
+    return parse_records(df).agg(F.hll_sketch_estimate(sketch).cast("double").alias("distinct_codes"))
 
 
 __all__ = [

@@ -175,17 +175,18 @@ def distinct_count(df: DataFrame, column: str, alias: str = "distinct_count") ->
     ).select(F.coalesce(F.col(alias), F.lit(0)).cast("bigint").alias(alias))
 
 
-def approx_distinct_count(df: DataFrame, column: str, alias: str, rsd: float = 0.01) -> DataFrame:
-    """One row: a HyperLogLog++ estimate of the distinct values of ``column``
-    plus one when a null is present.
-
-    ``rsd`` is the relative standard deviation of the sketch; 0.01 keeps the
-    estimate well inside a 5% error bound.  The sketch is a fixed-size buffer
-    per task, merged once, so the cost does not grow with the number of
-    distinct values.
+def approx_distinct_count(df: DataFrame, column: str, alias: str, lg_config_k: int = 14) -> DataFrame:
+    """One row: an estimate of the distinct values of ``column`` from a
+    HyperLogLog sketch, plus one when a null is present.
+
+    With ``lg_config_k`` = 14 the relative standard error is about 0.8%, well
+    inside a 5% bound.  The sketch is a fixed-size buffer per task, merged
+    once, so the cost does not grow with the number of distinct values.
     """
     c = F.col(column)
-    est = F.approx_count_distinct(c, rsd) + F.coalesce(F.max(F.when(c.isNull(), 1).otherwise(0)), F.lit(0))
+    est = F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)) + F.coalesce(
+        F.max(F.when(c.isNull(), 1).otherwise(0)), F.lit(0)
+    )
     return df.agg(est.cast("double").alias(alias))
 
 

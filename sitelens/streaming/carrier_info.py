@@ -21,12 +21,14 @@ batch run.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sitelens.functions.messages import decode_value, is_well_formed, record_columns, split_fields
 from sitelens.operators.keyed import CARRIER_INFO_CATALOG_JSON, Catalog, project_by_catalog
-from sitelens.operators.messages import ORDER, POSITION, accepted_records, quarantine_rows, with_validity
+from sitelens.operators.messages import ORDER, POSITION, parse_records
 from sitelens.sinks.keyed import KeyedTable
 from sitelens.streaming.micro_batches import bind_checkpoint, skip_empty, start_stream
 
@@ -65,23 +67,41 @@ class CarrierInfoIngest:
 
     # -- sinks of one batch -------------------------------------------------
 
+    def parse(self, batch: DataFrame) -> DataFrame:
+        """Each message of the batch parsed once: the record, its order
+        columns and, in quarantine mode, its validity and decoded value."""
+        parts = split_fields(decode_value("value"))
+        extra = [is_well_formed(parts).alias("well_formed"), decode_value("value").alias("text")] if self.quarantine_path else []
+        return batch.select(*record_columns(parts), *[F.col(c) for c in ORDER], *extra)
+
     def write_audit(self, records: DataFrame, batch_id: int) -> None:
-        records.select(*AUDIT_COLUMNS).write.mode("overwrite").parquet(f"{self.audit_path}/batch_id={batch_id}")
+        accepted = records.where(F.col("code_op").isNotNull())
+        accepted.select(*AUDIT_COLUMNS).write.mode("overwrite").parquet(f"{self.audit_path}/batch_id={batch_id}")
 
-    def write_quarantine(self, batch: DataFrame, batch_id: int) -> None:
-        quarantine_rows(batch).write.mode("overwrite").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
+    def write_quarantine(self, parsed: DataFrame, batch_id: int) -> None:
+        bad = parsed.where(~F.col("well_formed")).select(*POSITION, F.col("text").alias("value"), "timestamp")
+        bad.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
 
     def upsert(self, records: DataFrame, batch_id: int) -> None:
+        """Records with a null code are rejected (and counted) by the table."""
         self.table.write_batch(project_by_catalog(records, self.catalog, keep=ORDER), batch_id)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Everything one non-empty micro-batch does, in order."""
-        if self.quarantine_path:
-            self.write_quarantine(batch, batch_id)
-            batch = with_validity(batch).where(F.col("well_formed")).drop("well_formed")
-        records = accepted_records(batch, keep=ORDER)
-        self.write_audit(records, batch_id)
-        self.upsert(records, batch_id)
+        """Everything one non-empty micro-batch does, in order.
+
+        The batch is parsed once and kept while the audit, the quarantine and
+        the upsert read it.
+        """
+        parsed = self.parse(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            records = parsed
+            if self.quarantine_path:
+                self.write_quarantine(parsed, batch_id)
+                records = parsed.where(F.col("well_formed"))
+            self.write_audit(records, batch_id)
+            self.upsert(records, batch_id)
+        finally:
+            parsed.unpersist()
 
     # -- running --------------------------------------------------------------
 
@@ -89,7 +109,7 @@ class CarrierInfoIngest:
         """Run the ingest over a stream of log records (default trigger: every
         10 seconds), skipping empty batches."""
         bind_checkpoint(self.spark, self.checkpoint, self.table.path)
-        return start_stream(source, skip_empty(self.process_batch), self.checkpoint, trigger)
+        return start_stream(source, skip_empty(self.process_batch, persist=False), self.checkpoint, trigger)
 
     # -- reading ----------------------------------------------------------------
 
@@ -113,6 +133,8 @@ def backfill_carrier_info(spark: SparkSession, log: DataFrame, table_path: str)
     on each task, one shuffle on ``code_op``, one write.
     """
     table = carrier_info_table(spark, table_path)
-    records = project_by_catalog(accepted_records(log, keep=ORDER), CARRIER_INFO_CATALOG, keep=ORDER)
+    # records with a null code are rejected by the table after it counts them,
+    # which keeps the filter above the parsing: each message is parsed once
+    records = project_by_catalog(parse_records(log, keep=ORDER), CARRIER_INFO_CATALOG, keep=ORDER)
     table.write_batches(records.withColumn("_backfill", F.lit(0)), "_backfill", replace_all=True)
     return table.current()

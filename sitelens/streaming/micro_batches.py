@@ -43,14 +43,20 @@ def bind_checkpoint(spark: SparkSession, checkpoint: str, sink_path: str) -> Non
         raise ValueError(f"table {sink_path} is written by checkpoint {bound_ckpt}, not {ckpt_q}")
 
 
-def skip_empty(sink: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Wrap a batch sink so that it runs only for non-empty batches, with the
-    batch persisted while the sink reads it more than once."""
+def skip_empty(sink: Callable[[DataFrame, int], None], persist: bool = True) -> Callable[[DataFrame, int], None]:
+    """Wrap a batch sink so that it runs only for non-empty batches.
+
+    With ``persist`` the batch is kept while the sink reads it more than once;
+    a sink that keeps its own derived frame passes ``persist=False``.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             log.info("batch %d is empty; sink skipped", batch_id)
             return
+        if not persist:
+            sink(batch, batch_id)
+            return
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             sink(batch, batch_id)
