@@ -154,18 +154,18 @@ def counts_per_carrier(df: DataFrame) -> DataFrame:
     """Accepted messages per carrier code, counting each log position once,
     with the first and last timestamps.
 
-    Messages are parsed and narrowed to (code, position, timestamp) before any
-    shuffle.  Copies at a position are identical, so they leave the minimum
-    and maximum alone and only the count needs distinct positions: one
-    distinct aggregate (partial on each task, then by code and position,
-    then by code), so a dominant carrier sends one partial row per task.  The
-    null-code group is dropped after the aggregate.
+    Messages are parsed and narrowed to (code, position, timestamp) before
+    any shuffle, so the de-duplication by position moves small rows, not whole
+    messages.  The count per code then has a partial aggregate before its
+    shuffle, so a dominant carrier sends one row per task.  The null-code
+    group is dropped after the aggregate, which keeps each message parsed once.
     """
-    recs = parse_records(df, keep=ORDER)
+    recs = parse_records(df, keep=ORDER).select("code_op", *ORDER)
     return (
-        recs.groupBy("code_op")
+        recs.dropDuplicates(list(POSITION))
+        .groupBy("code_op")
         .agg(
-            F.count_distinct(F.struct(*[F.col(c) for c in POSITION])).alias("messages"),
+            F.count(F.lit(1)).alias("messages"),
             F.min("timestamp").alias("first_seen"),
             F.max("timestamp").alias("last_seen"),
         )
