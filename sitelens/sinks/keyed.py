@@ -63,13 +63,11 @@ class KeyedTable:
     def value_names(self) -> list[str]:
         return [c.name for c in self.catalog.value_columns]
 
-    def write_batches(self, puts: DataFrame, batch_col: str = BATCH_COLUMN, replace_all: bool = False) -> PutReport:
-        """Apply the write batches numbered by ``batch_col``, all in one job.
+    def _accept(self, puts: DataFrame) -> tuple[DataFrame, Observation]:
+        """Puts with a row key, counting all puts and the rejected ones.
 
-        Each batch present in ``puts`` replaces its own partition; partitions
-        of batches not present are left alone, unless ``replace_all`` makes
-        ``puts`` the table's whole new history.  Puts with a null row key are
-        rejected and counted.
+        The count sits below the key filter, so the filter stays above any
+        projection that computes the key and does not repeat it.
         """
         obs = Observation(f"puts_{uuid.uuid4().hex[:8]}")
         key = F.col(self.key)
@@ -78,14 +76,30 @@ class KeyedTable:
             F.count(F.lit(1)).alias("puts"),
             F.coalesce(F.sum(F.when(key.isNull(), 1).otherwise(0)), F.lit(0)).alias("rejected"),
         )
-        valid = observed.where(key.isNotNull()).withColumn(BATCH_COLUMN, F.col(batch_col).cast("bigint"))
+        return observed.where(key.isNotNull()), obs
+
+    def _report(self, obs: Observation) -> PutReport:
+        report = PutReport(int(obs.get["puts"]), int(obs.get["rejected"]))
+        if report.rejected:
+            log.warning("rejected %d of %d puts with a null row key", report.rejected, report.puts)
+        return report
+
+    def write_batches(self, puts: DataFrame, batch_col: str = BATCH_COLUMN, replace_all: bool = False) -> PutReport:
+        """Apply the write batches numbered by ``batch_col``, all in one job.
+
+        Each batch present in ``puts`` replaces its own partition; partitions
+        of batches not present are left alone, unless ``replace_all`` makes
+        ``puts`` the table's whole new history.  Puts with a null row key are
+        rejected and counted.
+        """
+        valid, obs = self._accept(puts)
+        valid = valid.withColumn(BATCH_COLUMN, F.col(batch_col).cast("bigint"))
         stamped = stamp_cells(valid, self.key, self.value_names, self.order, carry=[BATCH_COLUMN])
         # at most one row per key and batch: repeated and replayed puts
         # collapse before the write, partially on each task
         merged = merge_cells(stamped, self.key, self.value_names, group_extra=[BATCH_COLUMN])
         # a fixed number of files per batch, however many tasks merged it: the
-        # merged rows (at most one per key and batch) are bucketed by key
-        # within their batch before the write
+        # merged rows are bucketed by key within their batch before the write
         bucket = F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.files_per_batch))
         merged = merged.repartition(F.col(BATCH_COLUMN), bucket)
         (
@@ -94,15 +108,20 @@ class KeyedTable:
             .partitionBy(BATCH_COLUMN)
             .parquet(self.path)
         )
-        report = PutReport(int(obs.get["puts"]), int(obs.get["rejected"]))
-        if report.rejected:
-            log.warning("rejected %d of %d puts with a null row key", report.rejected, report.puts)
-        return report
+        return self._report(obs)
 
     def write_batch(self, puts: DataFrame, batch_id: int) -> PutReport:
         """Apply one write batch under ``batch_id``, replacing an earlier write
-        of the same batch."""
-        return self.write_batches(puts.withColumn("_write_batch", F.lit(batch_id).cast("bigint")), "_write_batch")
+        of the same batch (a replay).
+
+        The batch's merged rows are written straight into its own partition
+        folder: one shuffle (the merge), one file per merging task.
+        """
+        valid, obs = self._accept(puts)
+        stamped = stamp_cells(valid, self.key, self.value_names, self.order)
+        merged = merge_cells(stamped, self.key, self.value_names)
+        merged.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={int(batch_id)}")
+        return self._report(obs)
 
     def history(self) -> DataFrame | None:
         """The stored stamped cells of every batch, or None before any write."""
