@@ -5,8 +5,10 @@ one row of stamped cells per key (see :mod:`sitelens.operators.keyed`).
 Writing a batch replaces only that partition, so a replayed batch is
 harmless and a write costs the size of the batch, never of the table.  A read
 merges the partitions with ``max`` per key and cell.  The history grows with
-the number of batches; :meth:`KeyedTable.compact_to` turns it into a plain
-snapshot for frequent readers.
+the number of batches; :meth:`KeyedTable.compact` folds it into a compacted
+base (still stamped cells, one row per key) that later reads start from, and
+:meth:`KeyedTable.compact_to` publishes the current rows as a plain snapshot
+for frequent readers.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from sitelens.sinks.snapshot import SnapshotTable
 log = logging.getLogger(__name__)
 
 BATCH_COLUMN = "batch_id"
+_BASE_DIR = "_base"
 
 
 @dataclass
@@ -123,12 +126,77 @@ class KeyedTable:
         merged.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={int(batch_id)}")
         return self._report(obs)
 
-    def history(self) -> DataFrame | None:
-        """The stored stamped cells of every batch, or None before any write."""
-        written = [d for d in fs.list_subdirs(self.spark, self.path) if d.startswith(f"{BATCH_COLUMN}=")]
-        if not written:
+    def written_batches(self) -> list[int]:
+        """Ids of the write batches stored, ascending."""
+        prefix = f"{BATCH_COLUMN}="
+        names = fs.list_subdirs(self.spark, self.path)
+        return sorted(int(d[len(prefix):]) for d in names if d.startswith(prefix) and d[len(prefix):].lstrip("-").isdigit())
+
+    def base_versions(self) -> list[int]:
+        """Complete compacted bases, by the last batch each one folds in."""
+        prefix = "upto="
+        base_dir = f"{self.path}/{_BASE_DIR}"
+        found = []
+        for d in fs.list_subdirs(self.spark, base_dir):
+            if d.startswith(prefix) and d[len(prefix):].lstrip("-").isdigit():
+                if fs.exists(self.spark, f"{base_dir}/{d}/_SUCCESS"):
+                    found.append(int(d[len(prefix):]))
+        return sorted(found)
+
+    def stamped(self, names: list[str] | None = None) -> DataFrame | None:
+        """The stored stamped cells still needed to read the table: the newest
+        compacted base and the batches written after it.  None before any
+        write."""
+        names = list(self.value_names if names is None else names)
+        batches = self.written_batches()
+        bases = self.base_versions()
+        parts = []
+        upto = None
+        if bases:
+            upto = bases[-1]
+            parts.append(self.spark.read.parquet(f"{self.path}/{_BASE_DIR}/upto={upto}").select(self.key, *names))
+        newer = [b for b in batches if upto is None or b > upto]
+        if newer:
+            deltas = self.spark.read.parquet(self.path)
+            if upto is not None:
+                # partition pruning: folded batches are not read again
+                deltas = deltas.where(F.col(BATCH_COLUMN) > F.lit(upto))
+            parts.append(deltas.select(self.key, *names))
+        if not parts:
             return None
-        return self.spark.read.parquet(self.path)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def compact(self) -> int | None:
+        """Fold every stored batch into a new compacted base, so that reads
+        scan one row per key plus the batches written later, whatever the
+        length of the history.  Returns the last batch folded in, or None
+        when there is nothing new to fold.
+
+        The base is written beside the batches and becomes visible only once
+        complete; nothing is deleted, so retention of old batches and bases
+        is left to the table's owner.  Run it from the table's single writer
+        (for example every so many micro-batches) or while the writer is
+        stopped.
+        """
+        batches = self.written_batches()
+        if not batches:
+            return None
+        upto = batches[-1]
+        bases = self.base_versions()
+        if bases and bases[-1] >= upto:
+            return None
+        cells = self.stamped()
+        merged = merge_cells(cells, self.key, self.value_names)
+        target = f"{self.path}/{_BASE_DIR}/upto={upto}"
+        if fs.exists(self.spark, target):
+            # an earlier attempt died before completing this base; replace it
+            merged.write.mode("overwrite").parquet(target)
+        else:
+            merged.write.mode("errorifexists").parquet(target)
+        return upto
 
     def current(self, catalog: Catalog | None = None) -> DataFrame:
         """The current row of each key, with the columns ``catalog`` declares
@@ -144,10 +212,10 @@ class KeyedTable:
         unknown = [n for n in names if n not in self.value_names]
         if unknown:
             raise ValueError(f"columns {unknown} are not in the keyed table")
-        stored = self.history()
+        stored = self.stamped(names)
         if stored is None:
             return self.spark.createDataFrame([], cat.schema())
-        merged = merge_cells(stored.select(self.key, *names), self.key, names)
+        merged = merge_cells(stored, self.key, names)
         types = {c.name: c.data_type for c in cat.columns}
         return cell_values(merged, self.key, names, types).withColumn(self.key, F.col(self.key).cast(types[self.key]))
 

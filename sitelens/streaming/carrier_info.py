@@ -46,7 +46,9 @@ class CarrierInfoIngest:
 
     ``quarantine_path`` switches on quarantine mode: only well-formed messages
     reach the audit and the keyed table, the rest are set aside and never fail
-    the run.
+    the run.  ``compact_every`` folds the keyed table's batches into a
+    compacted base every so many micro-batches, so reads do not slow down as
+    the stream runs.
     """
 
     def __init__(
@@ -57,6 +59,7 @@ class CarrierInfoIngest:
         checkpoint: str,
         quarantine_path: str | None = None,
         catalog: Catalog = CARRIER_INFO_CATALOG,
+        compact_every: int | None = None,
     ):
         self.spark = spark
         self.table = carrier_info_table(spark, table_path, catalog)
@@ -64,6 +67,7 @@ class CarrierInfoIngest:
         self.checkpoint = checkpoint
         self.quarantine_path = quarantine_path.rstrip("/") if quarantine_path else None
         self.catalog = catalog
+        self.compact_every = compact_every
 
     # -- sinks of one batch -------------------------------------------------
 
@@ -102,6 +106,8 @@ class CarrierInfoIngest:
             self.upsert(records, batch_id)
         finally:
             parsed.unpersist()
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.table.compact()
 
     # -- running --------------------------------------------------------------
 

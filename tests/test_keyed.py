@@ -143,3 +143,28 @@ def test_hot_key_merges_partially(spark, scratch):
     table.write_batches(puts)
     (row,) = table.current().collect()
     assert tuple(row) == ("sc-national", "op4998", None, 4999, None, None)
+
+
+def test_compaction_keeps_rows_and_prunes_reads(spark, scratch):
+    table = sitecount_table(spark, f"{scratch}/keyed")
+    table.write_batches(spark.createDataFrame(BATCH0, PUT_SCHEMA))
+    before = rows(table.current())
+    assert table.compact() == 0
+    assert table.compact() is None  # nothing new to fold
+    assert rows(table.current()) == before
+    table.write_batches(spark.createDataFrame(BATCH1, PUT_SCHEMA))
+    after = rows(table.current())
+    assert after == rows(
+        latest_value_per_key(
+            spark.createDataFrame(BATCH0 + BATCH1, PUT_SCHEMA), "key",
+            [c.name for c in SITECOUNT_CATALOG.value_columns], ["batch_id", "write_id"],
+        )
+    )
+    plan = table.current()._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch_id" in plan and "(batch_id#" in plan
+    assert table.compact() == 1
+    assert table.base_versions() == [0, 1]
+    assert rows(table.current()) == after
+    # a replay of a folded batch changes nothing
+    table.write_batches(spark.createDataFrame(BATCH1, PUT_SCHEMA))
+    assert rows(table.current()) == after

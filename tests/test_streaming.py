@@ -144,3 +144,14 @@ def test_site_counts_stream_equals_batch(spark, scratch):
     snap = SnapshotTable(spark, f"{scratch}/snap")
     assert rows(snap.read()) == rows(site_counts(df))
     assert len(snap.versions()) == len(data)
+
+
+def test_stream_with_compaction_equals_without(spark, scratch):
+    log_path = f"{scratch}/log"
+    write_log(spark, log_path, made_up_log())
+    plain = job(spark, f"{scratch}/p")
+    run(spark, plain, log_path)
+    compacting = CarrierInfoIngest(spark, f"{scratch}/c/table", f"{scratch}/c/audit", f"{scratch}/c/ckpt", compact_every=2)
+    run(spark, compacting, log_path)
+    assert compacting.table.base_versions() == [1]
+    assert rows(compacting.current()) == rows(plain.current())
