@@ -123,33 +123,56 @@ def carrier_site_counts(df: DataFrame, carrier: str) -> DataFrame:
     )
 
 
-def _point_lists(df: DataFrame, keys: Sequence[str], point: Column) -> DataFrame:
-    # collect_list keeps duplicates; sort_array orders strings by code point and
-    # structs field by field with nulls first.  The list of a group is the
-    # group's output row, so its size is bounded by the result itself.
-    return df.groupBy(*keys).agg(F.sort_array(F.collect_list(point)).alias("coordinates"))
+# Characters of a point's text that pick its chunk (see _point_lists).
+CHUNK_PREFIX = 3
+
+
+def _prefix(text: Column, length: int = CHUNK_PREFIX) -> Column:
+    return F.substring(text, 1, length)
+
+
+def _point_lists(df: DataFrame, keys: Sequence[str], point: Column, chunk: Column) -> DataFrame:
+    """Per group: the sorted list of its points, duplicates kept.
+
+    A group (one carrier's region) can hold a large share of all rows, so it
+    is not sorted in one task.  Points are first split into chunks by a
+    prefix of their sort text: comparing prefixes agrees with comparing the
+    whole texts by code point, so chunk order is list order.  Each
+    (group, chunk) list is collected and sorted on its own task (with a
+    partial collect before the shuffle); the final step per group only
+    orders its chunks and concatenates their sorted lists.  The finished list
+    is the group's output row, so its size is that of the result itself.
+    """
+    per_chunk = df.groupBy(*keys, chunk.alias("_chunk")).agg(F.sort_array(F.collect_list(point)).alias("_points"))
+    chunks = F.sort_array(F.collect_list(F.struct(F.col("_chunk"), F.col("_points"))))
+    return per_chunk.groupBy(*keys).agg(F.flatten(F.transform(chunks, lambda c: c["_points"])).alias("coordinates"))
 
 
 def site_coordinates(df: DataFrame, carrier: str) -> DataFrame:
     """One carrier's ``"x, y"`` coordinate texts per region, sorted, duplicates
     and empty texts kept.  No flag filter."""
-    return _point_lists(filter_carrier(df, carrier), ["nom_reg"], coordinate_text())
+    text = coordinate_text()
+    return _point_lists(filter_carrier(df, carrier), ["nom_reg"], text, _prefix(text))
 
 
 def site_coordinates_all_carriers(df: DataFrame) -> DataFrame:
     """Every carrier's coordinate texts per (carrier, region), in one pass."""
-    return _point_lists(df, ["nom_op", "nom_reg"], coordinate_text())
+    text = coordinate_text()
+    return _point_lists(df, ["nom_op", "nom_reg"], text, _prefix(text))
 
 
 def site_coordinate_tuples(df: DataFrame, carrier: str) -> DataFrame:
     """One carrier's points per region as ``"(x, y)"`` texts, sorted."""
-    return _point_lists(filter_carrier(df, carrier), ["nom_reg"], coordinate_tuple_text())
+    text = coordinate_tuple_text()
+    # every text starts with "(", so the chunk prefix is one character longer
+    return _point_lists(filter_carrier(df, carrier), ["nom_reg"], text, _prefix(text, CHUNK_PREFIX + 1))
 
 
 def site_coordinate_pairs(df: DataFrame, carrier: str) -> DataFrame:
     """One carrier's points per region as ``struct<x, y>`` pairs, sorted by x
     then y with null first."""
-    return _point_lists(filter_carrier(df, carrier), ["nom_reg"], coordinate_pair())
+    # a null x gives a null chunk, which sorts first, as null x pairs must
+    return _point_lists(filter_carrier(df, carrier), ["nom_reg"], coordinate_pair(), _prefix(F.col("x_lambert_93")))
 
 
 def coordinates_as_json(df: DataFrame, column: str = "coordinates") -> DataFrame:

@@ -30,7 +30,9 @@ def test_site_counts_plan(spark, base):
 def test_site_coordinates_plan(spark, base):
     df = q.site_coordinates(spark, base)
     text = plan_text(df)
-    assert count_exchanges(df) == 1
+    # one shuffle by (region, chunk) to sort chunks apart, one by region to join them
+    assert count_exchanges(df) == 2
+    assert "partial_collect_list" in text
     assert "ReadSchema: struct<nom_op:string,nom_reg:string,x_lambert_93:string,y_lambert_93:string>" in text
 
 

@@ -120,3 +120,35 @@ def test_flag_rule_matches_model(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "f string")
     got = [r[0] for r in df.select(flag_is_set("f")).collect()]
     assert got == [bool(FLAG_RE.fullmatch(t)) for t in texts]
+
+
+coord = st.one_of(st.none(), st.text(alphabet="0 12,.9éÎ😀a", max_size=5))
+
+
+@FAST
+@given(points=st.lists(st.tuples(st.sampled_from(["orange", "ORANGE", "Orange "]), st.sampled_from(["r", None]), coord, coord), min_size=1, max_size=40))
+def test_chunked_coordinate_lists_match_sorted(spark, points):
+    from sitelens.operators import sites
+
+    df = spark.createDataFrame(points, "nom_op string, nom_reg string, x_lambert_93 string, y_lambert_93 string")
+
+    def text(x, y):
+        return ", ".join(v for v in (x, y) if v is not None)
+
+    want = {}
+    for op, reg, x, y in points:
+        if op.lower() == "orange":
+            want.setdefault(reg, []).append(text(x, y))
+    got = {r["nom_reg"]: r["coordinates"] for r in sites.site_coordinates(df, "orange").collect()}
+    assert got == {k: sorted(v) for k, v in want.items()}
+
+    want_pairs = {}
+    for op, reg, x, y in points:
+        if op.lower() == "orange":
+            want_pairs.setdefault(reg, []).append((x, y))
+    got_pairs = {r["nom_reg"]: [tuple(p) for p in r["coordinates"]] for r in sites.site_coordinate_pairs(df, "orange").collect()}
+
+    def key(p):
+        return tuple((v is not None, v or "") for v in p)
+
+    assert got_pairs == {k: sorted(v, key=key) for k, v in want_pairs.items()}
