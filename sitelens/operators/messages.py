@@ -173,6 +173,29 @@ def counts_per_carrier(df: DataFrame) -> DataFrame:
     )
 
 
+def quality_per_topic(df: DataFrame) -> DataFrame:
+    """Per topic: deliveries, distinct log positions, redelivered copies,
+    malformed positions (by the strict reading) and null values.
+
+    The validity flag is computed before the shuffle, and positions are
+    de-duplicated on narrow rows; the per-topic counts then have a partial
+    aggregate, so the dominant topic sends one row per task.
+    """
+    flagged = with_validity(df).select(*POSITION, "well_formed", F.col("value").isNull().alias("null_value"))
+    per_position = flagged.groupBy(*POSITION).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.first("well_formed").alias("well_formed"),
+        F.first("null_value").alias("null_value"),
+    )
+    return per_position.groupBy("topic").agg(
+        F.sum("deliveries").alias("deliveries"),
+        F.count(F.lit(1)).alias("positions"),
+        (F.sum("deliveries") - F.count(F.lit(1))).alias("redelivered"),
+        F.count(F.when(~F.col("well_formed"), F.lit(1))).alias("malformed"),
+        F.count(F.when(F.col("null_value"), F.lit(1))).alias("null_values"),
+    )
+
+
 def approx_distinct_codes(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimate of the distinct carrier codes, from a HyperLogLog sketch.
 
@@ -201,6 +224,7 @@ __all__ = [
     "message_values",
     "parse_records",
     "parse_records_strict",
+    "quality_per_topic",
     "quarantine_rows",
     "record_order",
     "with_validity",

@@ -113,6 +113,33 @@ def site_counts(df: DataFrame) -> DataFrame:
     )
 
 
+def site_counts_by(df: DataFrame, carrier_col: str = "nom_op", area_col: str = "insee_dep", area_alias: str = "insee_dep") -> DataFrame:
+    """2G, 3G and 4G site counts per carrier and another area column (by
+    default the department code), by the same rules as :func:`site_counts`."""
+    return (
+        filter_complete_flags(df)
+        .groupBy(F.col(carrier_col).alias("operateur"), F.col(area_col).alias(area_alias))
+        .agg(*_generation_counts())
+    )
+
+
+def flag_quality(df: DataFrame, carrier_col: str = "nom_op") -> DataFrame:
+    """Per carrier: rows, rows the site counts ignore (a flag missing), and
+    flags whose text is present but not a plain ``0`` or ``1``, per
+    generation.  One pass, a partial aggregate before the shuffle."""
+    plain = ["0", "1"]
+
+    def nonstandard(f: str) -> Column:
+        c = F.col(f)
+        return F.count(F.when(c.isNotNull() & ~c.isin(plain), F.lit(1)))
+
+    return df.groupBy(F.col(carrier_col).alias("operateur")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(~_all_flags_present(FLAG_COLUMNS), F.lit(1))).alias("incomplete_rows"),
+        *[nonstandard(f).alias(f"nonstandard_{g}") for f, g in zip(FLAG_COLUMNS, GENERATIONS)],
+    )
+
+
 def carrier_site_counts(df: DataFrame, carrier: str) -> DataFrame:
     """One carrier's 2G, 3G and 4G counts per region (carrier matched
     without regard to case)."""

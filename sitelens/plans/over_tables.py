@@ -25,11 +25,11 @@ from sitelens.operators import messages as msg
 from sitelens.operators import sites
 from sitelens.operators.keyed import CARRIER_INFO_CATALOG_JSON, Catalog, latest_row_per_key, project_by_catalog
 from sitelens.operators.records import SITECOUNT_RECORD, conform_to_record
-from sitelens.plans.jobs import SITECOUNT_ORDER, sitecount_table, store_site_counts
+from sitelens.plans.jobs import SITECOUNT_ORDER, compact_keyed_table, sitecount_table, store_site_counts
 from sitelens.sinks.files import write_delimited
 from sitelens.sinks.tables import append_table, replace_table
 from sitelens.sources.tables import table_scan
-from sitelens.streaming.carrier_info import backfill_carrier_info
+from sitelens.streaming.carrier_info import backfill_carrier_info, carrier_info_table
 
 CARRIER = "orange"
 
@@ -89,6 +89,16 @@ def site_counts_deduplicated(spark: SparkSession, base_dir: str) -> DataFrame:
     return sites.site_counts_deduplicated(_sites(spark, base_dir))
 
 
+def site_counts_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
+    """2G/3G/4G site counts per carrier and department code."""
+    return sites.site_counts_by(_sites(spark, base_dir))
+
+
+def flag_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per carrier: rows, rows with a missing flag, flags with non-plain text."""
+    return sites.flag_quality(_sites(spark, base_dir))
+
+
 def complete_site_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Site rows with all three flags present."""
     return sites.filter_complete_flags(_sites(spark, base_dir))
@@ -201,6 +211,11 @@ def deduplicated_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return msg.drop_redeliveries(_log(spark, base_dir))
 
 
+def message_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic: deliveries, positions, redeliveries, malformed, null values."""
+    return msg.quality_per_topic(_log(spark, base_dir))
+
+
 def approx_carrier_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct carrier codes."""
     return msg.approx_distinct_codes(_log(spark, base_dir))
@@ -221,6 +236,14 @@ def carrier_info_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     return backfill_carrier_info(spark, _log(spark, base_dir), workspace.fresh_dir(spark, "carrier-info"))
 
 
+def carrier_info_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The keyed carrier-info table, rebuilt from the whole log, published as
+    a plain snapshot of current rows and read back."""
+    path = workspace.fresh_dir(spark, "carrier-info")
+    backfill_carrier_info(spark, _log(spark, base_dir), path)
+    return compact_keyed_table(carrier_info_table(spark, path), workspace.fresh_dir(spark, "carrier-info-snapshot"))
+
+
 # -- points of interest --------------------------------------------------------------
 
 

@@ -41,6 +41,10 @@ PAIRS = {
     "sitecount_append": "sitecount_records",
     "sitecount_replace": "sitecount_last_batch",
     "conformed_records": "sitecount_records",
+    "site_counts_by_department": "site_counts_by_department",
+    "flag_quality": "flag_quality",
+    "message_quality": "message_quality",
+    "carrier_info_snapshot": "carrier_info_current",
 }
 
 
