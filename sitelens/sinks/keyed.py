@@ -157,10 +157,12 @@ class KeyedTable:
             parts.append(self.spark.read.parquet(f"{self.path}/{_BASE_DIR}/upto={upto}").select(self.key, *names))
         newer = [b for b in batches if upto is None or b > upto]
         if newer:
-            deltas = self.spark.read.parquet(self.path)
-            if upto is not None:
-                # partition pruning: folded batches are not read again
-                deltas = deltas.where(F.col(BATCH_COLUMN) > F.lit(upto))
+            if upto is None:
+                deltas = self.spark.read.parquet(self.path)
+            else:
+                # only the batches written after the base are listed and read
+                folders = [f"{self.path}/{BATCH_COLUMN}={b}" for b in newer]
+                deltas = self.spark.read.option("basePath", self.path).parquet(*folders)
             parts.append(deltas.select(self.key, *names))
         if not parts:
             return None

@@ -42,9 +42,16 @@ class SnapshotTable:
         df.write.mode("errorifexists").parquet(f"{self.path}/{_PREFIX}{version}")
         return version
 
+    def latest(self) -> int | None:
+        """The newest complete version, checking from the newest down."""
+        for n in sorted(self._all_versions(), reverse=True):
+            if fs.exists(self.spark, f"{self.path}/{_PREFIX}{n}/_SUCCESS"):
+                return n
+        return None
+
     def read(self) -> DataFrame:
         """The newest complete version."""
-        versions = self.versions()
-        if not versions:
+        version = self.latest()
+        if version is None:
             raise FileNotFoundError(f"no published snapshot under {self.path}")
-        return self.spark.read.parquet(f"{self.path}/{_PREFIX}{versions[-1]}")
+        return self.spark.read.parquet(f"{self.path}/{_PREFIX}{version}")
