@@ -36,13 +36,15 @@ def test_site_coordinates_plan(spark, base):
     assert "ReadSchema: struct<nom_op:string,nom_reg:string,x_lambert_93:string,y_lambert_93:string>" in text
 
 
-@pytest.mark.parametrize(
-    "name",
-    [n for n in dir(q) if not n.startswith("_") and n not in {"load", "table_scan", "conform_to_record", "latest_row_per_key",
-     "project_by_catalog", "append_table", "replace_table", "write_delimited", "store_site_counts", "sitecount_table",
-     "backfill_carrier_info", "Catalog", "DataFrame", "SparkSession", "SITECOUNT_RECORD", "SITECOUNT_ORDER", "CARRIER",
-     "CARRIER_INFO_CATALOG_JSON", "workspace", "msg", "sites", "F", "annotations", "strictly_parsed_records"}],
+QUERIES = sorted(
+    name
+    for name, fn in vars(q).items()
+    if callable(fn) and getattr(fn, "__module__", None) == q.__name__ and not name.startswith("_")
+    and name not in {"load", "strictly_parsed_records"}
 )
+
+
+@pytest.mark.parametrize("name", QUERIES)
 def test_no_python_evaluation(spark, base, name):
     df = getattr(q, name)(spark, base)
     text = plan_text(df)
