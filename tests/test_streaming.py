@@ -155,3 +155,20 @@ def test_stream_with_compaction_equals_without(spark, scratch):
     run(spark, compacting, log_path)
     assert compacting.table.base_versions() == [1]
     assert rows(compacting.current()) == rows(plain.current())
+
+
+def test_processing_time_trigger(spark, scratch):
+    from sitelens.streaming.micro_batches import DEFAULT_TRIGGER
+
+    assert DEFAULT_TRIGGER == {"processingTime": "10 seconds"}
+    log_path = f"{scratch}/log"
+    write_log(spark, log_path, made_up_log())
+    ingest = job(spark, f"{scratch}/t")
+    query = ingest.start(log_file_stream(spark, log_path, max_files_per_trigger=1), {"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    ref = job(spark, f"{scratch}/ref")
+    run(spark, ref, log_path)
+    assert rows(ingest.current()) == rows(ref.current())
