@@ -58,6 +58,17 @@ class KeyedTable:
         self.order = tuple(order)
         self.files_per_batch = files_per_batch
 
+    @classmethod
+    def from_catalog_file(
+        cls, spark: SparkSession, path: str, catalog_path: str, order: Sequence[str], files_per_batch: int = 8
+    ) -> KeyedTable:
+        """The keyed table at ``path`` described by the JSON catalog stored at
+        ``catalog_path`` (read once, on the driver)."""
+        text = fs.read_text(spark, catalog_path)
+        if text is None:
+            raise FileNotFoundError(catalog_path)
+        return cls(spark, path, Catalog.from_json(text), order, files_per_batch)
+
     @property
     def key(self) -> str:
         return self.catalog.rowkey

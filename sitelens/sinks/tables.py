@@ -20,13 +20,14 @@ def _sql_string(text: str) -> str:
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
-    """Create ``database`` at ``location`` when it does not exist yet.
+    """Create ``database`` in the folder ``<location>/<database>.db`` when it
+    does not exist yet (in the warehouse when ``location`` is None).
 
     An existing database keeps its first location.
     """
     stmt = f"CREATE DATABASE IF NOT EXISTS {quote_identifier(database)}"
     if location is not None:
-        stmt += f" LOCATION {_sql_string(location)}"
+        stmt += f" LOCATION {_sql_string(location.rstrip('/') + '/' + database + '.db')}"
     spark.sql(stmt)
 
 

@@ -65,12 +65,13 @@ def test_table_append_replace_scan(spark, scratch):
     df = spark.createDataFrame(RECORDS, RECORD_SCHEMA)
     append_table(df, f"{db}.counts", location)
     append_table(df.select(*reversed(df.columns)), f"{db}.counts", location)
-    assert table_scan(spark, f"{db}.counts").count() == 4
+    # columns are matched by name: the reversed append doubles every row
+    assert rows(table_scan(spark, f"{db}.counts")) == sorted(rows(df) * 2, key=repr)
     replace_table(df, f"{db}.sibling", location)
     replace_table(df.limit(1), f"{db}.counts", location)
     assert table_scan(spark, f"{db}.counts").count() == 1
     assert rows(table_scan(spark, f"{db}.sibling")) == rows(df)
-    assert os.path.isdir(location)
+    assert os.path.isdir(f"{location}/{db}.db")
 
 
 def test_conform_refuses_missing_field(spark):

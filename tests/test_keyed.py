@@ -168,3 +168,17 @@ def test_compaction_keeps_rows_and_prunes_reads(spark, scratch):
     # a replay of a folded batch changes nothing
     table.write_batches(spark.createDataFrame(BATCH1, PUT_SCHEMA))
     assert rows(table.current()) == after
+
+
+def test_catalog_file_and_text(spark, scratch):
+    from sitelens.operators.keyed import SITECOUNT_CATALOG_JSON
+    from sitelens.sinks.keyed import KeyedTable
+    from sitelens.sources.keyed import keyed_table_scan
+
+    catalog_path = f"{scratch}/catalog.json"
+    with open(catalog_path, "w") as f:
+        f.write(SITECOUNT_CATALOG_JSON)
+    table = KeyedTable.from_catalog_file(spark, f"{scratch}/keyed", catalog_path, ["batch_id", "write_id"])
+    table.write_batches(spark.createDataFrame(BATCH0, PUT_SCHEMA))
+    got = keyed_table_scan(spark, f"{scratch}/keyed", SITECOUNT_CATALOG_JSON, ["batch_id", "write_id"])
+    assert rows(got) == sorted([r[:6] for r in BATCH0], key=repr)
