@@ -67,8 +67,14 @@ def parse_records(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def accepted_records(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Parsed records that have a carrier code."""
-    return filter_key_not_null(parse_records(df, keep))
+    """Parsed records that have a carrier code.
+
+    The code is the text before the first ``;``, so the filter reads only
+    that prefix: it runs on the raw log, and the full split happens once,
+    for the records kept.
+    """
+    has_code = parse_int32(leading_field(decode_value("value"))).isNotNull()
+    return parse_records(df.where(has_code), keep)
 
 
 def filter_key_not_null(records: DataFrame, key: str = "code_op") -> DataFrame:
