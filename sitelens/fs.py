@@ -23,13 +23,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def glob_matches(spark: SparkSession, pattern: str) -> bool:
-    """Whether a path or glob pattern matches anything."""
-    fs, p = _path(spark, pattern)
-    found = fs.globStatus(p)
-    return found is not None and len(found) > 0
-
-
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the directories directly under ``path`` (empty if absent)."""
     fs, p = _path(spark, path)

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from sitelens.operators import messages as msg
 from sitelens.sources.kafka import LOG_SCHEMA
