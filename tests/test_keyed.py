@@ -182,3 +182,30 @@ def test_catalog_file_and_text(spark, scratch):
     table.write_batches(spark.createDataFrame(BATCH0, PUT_SCHEMA))
     got = keyed_table_scan(spark, f"{scratch}/keyed", SITECOUNT_CATALOG_JSON, ["batch_id", "write_id"])
     assert rows(got) == sorted([r[:6] for r in BATCH0], key=repr)
+
+
+def test_cli_backfill_and_compact(spark, scratch):
+    import datetime as dt
+
+    from sitelens import cli
+    from sitelens.sources.kafka import LOG_SCHEMA
+    from sitelens.streaming.carrier_info import carrier_info_table
+
+    t0 = dt.datetime(2026, 3, 2)
+    # a made-up message log
+    log = spark.createDataFrame(
+        [
+            (None, b"5;A;d;r;1", "operator-info", 0, 0, t0, 0),
+            (None, b"5;B;;r;2", "operator-info", 0, 1, t0 + dt.timedelta(minutes=1), 0),
+            (None, b"bad", "operator-info", 0, 2, t0, 0),
+        ],
+        LOG_SCHEMA,
+    )
+    log.write.parquet(f"{scratch}/log")
+    cli.main(["backfill", "--log", f"{scratch}/log", "--table", f"{scratch}/info"])
+    assert rows(carrier_info_table(spark, f"{scratch}/info").current()) == [("5", "B", "", "r", 2)]
+
+    table = sitecount_table(spark, f"{scratch}/keyed")
+    table.write_batches(spark.createDataFrame(BATCH0, PUT_SCHEMA))
+    cli.main(["compact", "--table", f"{scratch}/keyed", "--snapshot", f"{scratch}/snap"])
+    assert rows(SnapshotTable(spark, f"{scratch}/snap").read()) == rows(table.current())
