@@ -44,6 +44,8 @@ def _parser() -> argparse.ArgumentParser:
     i.add_argument("--quarantine")
     i.add_argument("--interval", default="10 seconds")
     i.add_argument("--max-offsets-per-trigger", type=int)
+    i.add_argument("--audit-files-per-batch", type=int, default=8)
+    i.add_argument("--compact-every", type=int, default=360)
 
     b = sub.add_parser("backfill", help="rebuild the keyed carrier-info table from a retained log")
     b.add_argument("--log", required=True)
@@ -72,7 +74,15 @@ def main(argv: list[str] | None = None) -> None:
             [t for t in args.topics.split(",") if t],
             max_offsets_per_trigger=args.max_offsets_per_trigger,
         )
-        job = CarrierInfoIngest(spark, args.table, args.audit, args.checkpoint, quarantine_path=args.quarantine)
+        job = CarrierInfoIngest(
+            spark,
+            args.table,
+            args.audit,
+            args.checkpoint,
+            quarantine_path=args.quarantine,
+            compact_every=args.compact_every,
+            audit_files_per_batch=args.audit_files_per_batch,
+        )
         job.start(source, {"processingTime": args.interval}).awaitTermination()
     elif args.command == "backfill":
         backfill_carrier_info(spark, read_log(spark, args.log), args.table)

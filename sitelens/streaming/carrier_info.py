@@ -48,7 +48,8 @@ class CarrierInfoIngest:
     reach the audit and the keyed table, the rest are set aside and never fail
     the run.  ``compact_every`` folds the keyed table's batches into a
     compacted base every so many micro-batches, so reads do not slow down as
-    the stream runs.
+    the stream runs.  ``audit_files_per_batch`` bounds the audit files each
+    micro-batch writes.
     """
 
     def __init__(
@@ -60,6 +61,7 @@ class CarrierInfoIngest:
         quarantine_path: str | None = None,
         catalog: Catalog = CARRIER_INFO_CATALOG,
         compact_every: int | None = None,
+        audit_files_per_batch: int | None = None,
     ):
         self.spark = spark
         self.table = carrier_info_table(spark, table_path, catalog)
@@ -68,6 +70,7 @@ class CarrierInfoIngest:
         self.quarantine_path = quarantine_path.rstrip("/") if quarantine_path else None
         self.catalog = catalog
         self.compact_every = compact_every
+        self.audit_files_per_batch = audit_files_per_batch
 
     # -- sinks of one batch -------------------------------------------------
 
@@ -79,8 +82,12 @@ class CarrierInfoIngest:
         return batch.select(*record_columns(parts), *[F.col(c) for c in ORDER], *extra)
 
     def write_audit(self, records: DataFrame, batch_id: int) -> None:
-        accepted = records.where(F.col("code_op").isNotNull())
-        accepted.select(*AUDIT_COLUMNS).write.mode("overwrite").parquet(f"{self.audit_path}/batch_id={batch_id}")
+        accepted = records.where(F.col("code_op").isNotNull()).select(*AUDIT_COLUMNS)
+        if self.audit_files_per_batch:
+            # one file per source partition and batch adds up fast on a busy
+            # topic; the parsed rows are kept, so this shuffle does not re-read
+            accepted = accepted.repartition(self.audit_files_per_batch)
+        accepted.write.mode("overwrite").parquet(f"{self.audit_path}/batch_id={batch_id}")
 
     def write_quarantine(self, parsed: DataFrame, batch_id: int) -> None:
         bad = parsed.where(~F.col("well_formed")).select(*POSITION, F.col("text").alias("value"), "timestamp")

@@ -151,10 +151,16 @@ def test_stream_with_compaction_equals_without(spark, scratch):
     write_log(spark, log_path, made_up_log())
     plain = job(spark, f"{scratch}/p")
     run(spark, plain, log_path)
-    compacting = CarrierInfoIngest(spark, f"{scratch}/c/table", f"{scratch}/c/audit", f"{scratch}/c/ckpt", compact_every=2)
+    compacting = CarrierInfoIngest(
+        spark, f"{scratch}/c/table", f"{scratch}/c/audit", f"{scratch}/c/ckpt", compact_every=2, audit_files_per_batch=1
+    )
     run(spark, compacting, log_path)
     assert compacting.table.base_versions() == [1]
     assert rows(compacting.current()) == rows(plain.current())
+    assert rows(compacting.audit()) == rows(plain.audit())
+    import glob
+
+    assert all(len(glob.glob(f"{d}/*.parquet")) == 1 for d in glob.glob(f"{scratch}/c/audit/batch_id=*"))
 
 
 def test_processing_time_trigger(spark, scratch):
