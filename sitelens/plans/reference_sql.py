@@ -14,7 +14,7 @@ _SQL_DIR = Path(__file__).parent / "sql"
 
 
 def reference_sql(name: str) -> str:
-    """The reference SQL text ``sql/<name>.sql``."""
+    """The SQL text ``sql/<name>.sql``."""
     return (_SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
 
 
