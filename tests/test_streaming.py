@@ -178,3 +178,35 @@ def test_processing_time_trigger(spark, scratch):
     ref = job(spark, f"{scratch}/ref")
     run(spark, ref, log_path)
     assert rows(ingest.current()) == rows(ref.current())
+
+
+def test_site_counts_stream_resumes_on_new_files(spark, scratch):
+    import os
+    import shutil
+
+    cols = ["nom_op", "nom_reg", "site_2g", "site_3g", "site_4g"]
+    # made-up extract rows, one file each
+    data = [("Orange", "B", "1", "1", "0"), ("Orange", "B", "01", "0", "1"), ("Azur", "C", "1", "1", "1"), ("Orange", "B", "0", "1.0", "x")]
+    staging = f"{scratch}/staging"
+    for i, row in enumerate(data):
+        write_extract(spark.createDataFrame([row], text_schema(cols)).coalesce(1), f"{staging}/{i}", ";")
+    incoming = f"{scratch}/incoming"
+    os.makedirs(incoming)
+
+    def arrive(i):
+        part = next(f for f in sorted(os.listdir(f"{staging}/{i}")) if f.endswith(".csv"))
+        shutil.copy(f"{staging}/{i}/{part}", f"{incoming}/extract-{i}.csv")
+
+    def run_once():
+        source = extract_file_stream(spark, incoming, cols, ";", max_files_per_trigger=1)
+        start_site_counts_stream(source, f"{scratch}/snap", f"{scratch}/ckpt", NOW).awaitTermination()
+
+    arrive(0)
+    arrive(1)
+    run_once()
+    snap = SnapshotTable(spark, f"{scratch}/snap")
+    assert rows(snap.read()) == [("Orange", "B", 2, 1, 1)]
+    arrive(2)
+    arrive(3)
+    run_once()  # resumes from the checkpoint: only the new files are read
+    assert rows(snap.read()) == rows(site_counts(spark.createDataFrame(data, text_schema(cols))))
