@@ -107,7 +107,7 @@ def store_site_counts(spark: SparkSession, sites: DataFrame, keyed_path: str, ba
     write batch ``batch_id``; returns the table's current rows."""
     table = KeyedTable(spark, keyed_path, SITECOUNT_CATALOG, SITECOUNT_ORDER)
     records = site_counts_records(site_counts(sites)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    table.write_batches(records.withColumn("write_id", F.lit(0).cast("bigint")))
+    table.write_batches(records.withColumn("write_id", F.lit(0).cast("bigint")), many_batches=False)
     return table.current()
 
 

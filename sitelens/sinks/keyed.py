@@ -98,13 +98,16 @@ class KeyedTable:
             log.warning("rejected %d of %d puts with a null row key", report.rejected, report.puts)
         return report
 
-    def write_batches(self, puts: DataFrame, batch_col: str = BATCH_COLUMN, replace_all: bool = False) -> PutReport:
+    def write_batches(
+        self, puts: DataFrame, batch_col: str = BATCH_COLUMN, replace_all: bool = False, many_batches: bool = True
+    ) -> PutReport:
         """Apply the write batches numbered by ``batch_col``, all in one job.
 
         Each batch present in ``puts`` replaces its own partition; partitions
         of batches not present are left alone, unless ``replace_all`` makes
         ``puts`` the table's whole new history.  Puts with a null row key are
-        rejected and counted.
+        rejected and counted.  ``many_batches=False`` tells that ``puts`` holds
+        a single batch, which needs no regrouping into files per batch.
         """
         valid, obs = self._accept(puts)
         valid = valid.withColumn(BATCH_COLUMN, F.col(batch_col).cast("bigint"))
@@ -114,8 +117,9 @@ class KeyedTable:
         merged = merge_cells(stamped, self.key, self.value_names, group_extra=[BATCH_COLUMN])
         # a fixed number of files per batch, however many tasks merged it: the
         # merged rows are bucketed by key within their batch before the write
-        bucket = F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.files_per_batch))
-        merged = merged.repartition(F.col(BATCH_COLUMN), bucket)
+        if many_batches:
+            bucket = F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.files_per_batch))
+            merged = merged.repartition(F.col(BATCH_COLUMN), bucket)
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "static" if replace_all else "dynamic")

@@ -149,5 +149,5 @@ def backfill_carrier_info(spark: SparkSession, log: DataFrame, table_path: str)
     # records with a null code are rejected by the table after it counts them,
     # which keeps the filter above the parsing: each message is parsed once
     records = project_by_catalog(parse_records(log, keep=ORDER), CARRIER_INFO_CATALOG, keep=ORDER)
-    table.write_batches(records.withColumn("_backfill", F.lit(0)), "_backfill", replace_all=True)
+    table.write_batches(records.withColumn("_backfill", F.lit(0)), "_backfill", replace_all=True, many_batches=False)
     return table.current()
