@@ -99,3 +99,15 @@ def test_cli_site_counts_report(spark, scratch):
     cli.main(["coordinates", "--extract", f"{scratch}/extract", "--output", f"{scratch}/report"])
     coords = spark.read.option("header", True).option("escape", '"').csv(f"{scratch}/report_ds1")
     assert rows(coords) == [("Bretagne", '["3"]')]
+
+
+def test_delimited_single_file_and_other_errors(spark, scratch):
+    import glob
+
+    df = spark.createDataFrame([("a", "1"), ("b", None)], text_schema(["k", "v"]))
+    write_extract(df.coalesce(1), f"{scratch}/one", ";")
+    (single,) = glob.glob(f"{scratch}/one/*.csv")
+    assert rows(read_delimited(spark, single, ";")) == rows(df)
+    # an unknown file system is an error, not an empty table
+    with pytest.raises(Exception):
+        read_csv_or_empty(spark, "nosuchfs://bucket/poi.csv").collect()

@@ -209,3 +209,16 @@ def test_cli_backfill_and_compact(spark, scratch):
     table.write_batches(spark.createDataFrame(BATCH0, PUT_SCHEMA))
     cli.main(["compact", "--table", f"{scratch}/keyed", "--snapshot", f"{scratch}/snap"])
     assert rows(SnapshotTable(spark, f"{scratch}/snap").read()) == rows(table.current())
+
+
+def test_snapshot_readers_skip_unfinished_versions(spark, scratch):
+    import os
+
+    snap = SnapshotTable(spark, f"{scratch}/snap")
+    snap.publish(spark.createDataFrame([("k1", 1)], "key string, n int"))
+    # a publish that died half-way: its folder exists without the completion marker
+    os.makedirs(f"{scratch}/snap/version=1")
+    spark.createDataFrame([("k9", 9)], "key string, n int").write.parquet(f"{scratch}/snap/version=1/data")
+    assert rows(snap.read()) == [("k1", 1)]
+    assert snap.publish(spark.createDataFrame([("k2", 2)], "key string, n int")) == 2
+    assert rows(snap.read()) == [("k2", 2)]
