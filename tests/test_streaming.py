@@ -121,6 +121,11 @@ def test_empty_batches_skip_the_sink(spark, scratch):
     start_stream(log_file_stream(spark, log_path, max_files_per_trigger=1), sink, f"{scratch}/m/ckpt", NOW).awaitTermination()
     log = sorted(tuple(r) for r in read_batch_log(spark, f"{scratch}/m/log").collect())
     assert log == [(0, 3, True), (1, 4, True), (2, 0, False)]
+    import os
+
+    # the empty batch wrote nothing: no audit and no keyed-table partition
+    assert sorted(os.listdir(f"{scratch}/m/audit")) == ["batch_id=0", "batch_id=1"]
+    assert ingest.table.written_batches() == [0, 1]
 
 
 def test_site_counts_stream_equals_batch(spark, scratch):
