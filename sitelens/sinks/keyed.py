@@ -206,7 +206,9 @@ class KeyedTable:
         if bases and bases[-1] >= upto:
             return None
         cells = self.stamped()
-        merged = merge_cells(cells, self.key, self.value_names)
+        # sorted by key within each file, so key lookups skip row groups by
+        # their min/max statistics
+        merged = merge_cells(cells, self.key, self.value_names).sortWithinPartitions(self.key)
         target = f"{self.path}/{_BASE_DIR}/upto={upto}"
         if fs.exists(self.spark, target):
             # an earlier attempt died before completing this base; replace it
@@ -215,9 +217,16 @@ class KeyedTable:
             merged.write.mode("errorifexists").parquet(target)
         return upto
 
-    def current(self, catalog: Catalog | None = None) -> DataFrame:
+    def lookup(self, keys: Sequence[str], catalog: Catalog | None = None) -> DataFrame:
+        """The current rows of the given row keys only (absent keys give no
+        row).  The key filter reaches the Parquet scans, where the compacted
+        base, sorted by key within each file, skips row groups that cannot
+        hold the keys."""
+        return self.current(catalog, keys=keys)
+
+    def current(self, catalog: Catalog | None = None, keys: Sequence[str] | None = None) -> DataFrame:
         """The current row of each key, with the columns ``catalog`` declares
-        (default: the table's own catalog).
+        (default: the table's own catalog); with ``keys``, of those keys only.
 
         Only the key and the declared cells are read from storage.  The merge
         is one aggregate with a partial step before its single shuffle.
@@ -232,6 +241,8 @@ class KeyedTable:
         stored = self.stamped(names)
         if stored is None:
             return self.spark.createDataFrame([], cat.schema())
+        if keys is not None:
+            stored = stored.where(F.col(self.key).isin(list(keys)))
         merged = merge_cells(stored, self.key, names)
         types = {c.name: c.data_type for c in cat.columns}
         return cell_values(merged, self.key, names, types).withColumn(self.key, F.col(self.key).cast(types[self.key]))

@@ -222,3 +222,15 @@ def test_snapshot_readers_skip_unfinished_versions(spark, scratch):
     assert rows(snap.read()) == [("k1", 1)]
     assert snap.publish(spark.createDataFrame([("k2", 2)], "key string, n int")) == 2
     assert rows(snap.read()) == [("k2", 2)]
+
+
+def test_lookup_reads_only_given_keys(spark, scratch):
+    table = sitecount_table(spark, f"{scratch}/keyed")
+    table.write_batches(spark.createDataFrame(BATCH0, PUT_SCHEMA))
+    table.compact()
+    table.write_batches(spark.createDataFrame(BATCH1, PUT_SCHEMA))
+    got = table.lookup(["k1", "k3", "missing"])
+    assert rows(got) == sorted([("k1", "orange", "haute-vienne", 5, 2, 1), ("k3", "free", "creuse", 7, 8, 9)], key=repr)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    # the key filter reaches both scans, the compacted base and the newer batch
+    assert plan.count("DataFilters: [key#") >= 2 and "IN (k1,k3,missing)" in plan
