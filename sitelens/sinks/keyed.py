@@ -45,8 +45,9 @@ class KeyedTable:
     ``order`` names the input columns that decide which put of a cell is
     newest (for example ``("batch_id", "write_id")``, or a message's
     timestamp and log position).  They must be non-null in every put.  Each
-    table has a single writer.  A write batch is stored as at most
-    ``files_per_batch`` files.
+    table has a single writer.  :meth:`write_batches` stores each batch as at
+    most ``files_per_batch`` files; :meth:`write_batch` as one file per
+    merging task of its shuffle.
     """
 
     def __init__(
