@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -54,7 +55,15 @@ def kafka_stream(
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for k, v in options.items():
         reader = reader.option(k, v)
-    return reader.load()
+    try:
+        return reader.load()
+    except AnalysisException as err:
+        if "kafka" in str(err).lower() and "data source" in str(err).lower():
+            raise RuntimeError(
+                "the Kafka source needs Spark's Kafka connector on the classpath, e.g. "
+                "spark-submit --packages org.apache.spark:spark-sql-kafka-0-10_2.13:<spark version>"
+            ) from err
+        raise
 
 
 def log_file_stream(

@@ -215,3 +215,13 @@ def test_site_counts_stream_resumes_on_new_files(spark, scratch):
     arrive(3)
     run_once()  # resumes from the checkpoint: only the new files are read
     assert rows(snap.read()) == rows(site_counts(spark.createDataFrame(data, text_schema(cols))))
+
+
+def test_kafka_source_names_the_missing_connector(spark):
+    from sitelens.sources.kafka import kafka_stream
+
+    try:
+        kafka_stream(spark, "localhost:9092", ["operator-info"])
+    except RuntimeError as err:
+        assert "spark-sql-kafka" in str(err)
+    # with the connector present the stream is only defined, nothing connects yet
