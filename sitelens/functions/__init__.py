@@ -1,6 +1,7 @@
 """Column expressions: flags, coordinate texts and message fields."""
 
 from sitelens.functions.coordinates import coordinate_pair, coordinate_text, coordinate_tuple_text
+from sitelens.functions.dates import update_date, update_month
 from sitelens.functions.flags import FLAG_SET_PATTERN, flag_indicator, flag_is_set
 from sitelens.functions.messages import (
     RECORD_COLUMNS,
@@ -26,4 +27,6 @@ __all__ = [
     "parse_int32",
     "record_columns",
     "split_fields",
+    "update_date",
+    "update_month",
 ]

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions.coordinates import coordinate_pair, coordinate_text, coordinate_tuple_text
+from sitelens.functions.dates import update_month
 from sitelens.functions.flags import flag_indicator, flag_is_set
 
 FLAG_COLUMNS = ("site_2g", "site_3g", "site_4g")
@@ -140,6 +141,15 @@ def flag_quality(df: DataFrame, carrier_col: str = "nom_op") -> DataFrame:
     )
 
 
+def updates_per_month(df: DataFrame, carrier_col: str = "nom_op", date_col: str = "date_maj") -> DataFrame:
+    """Site rows per carrier and month of their last update (``YYYY-MM``);
+    rows whose update date is missing or unreadable form the null month.
+    One pass, a partial aggregate before the shuffle."""
+    return df.groupBy(F.col(carrier_col).alias("operateur"), update_month(date_col).alias("month")).agg(
+        F.count(F.lit(1)).alias("sites")
+    )
+
+
 def carrier_site_counts(df: DataFrame, carrier: str) -> DataFrame:
     """One carrier's 2G, 3G and 4G counts per region (carrier matched
     without regard to case)."""

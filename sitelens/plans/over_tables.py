@@ -99,6 +99,11 @@ def flag_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return sites.flag_quality(_sites(spark, base_dir))
 
 
+def site_updates_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Site rows per carrier and month of their last update."""
+    return sites.updates_per_month(_sites(spark, base_dir))
+
+
 def complete_site_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Site rows with all three flags present."""
     return sites.filter_complete_flags(_sites(spark, base_dir))

@@ -45,6 +45,7 @@ PAIRS = {
     "flag_quality": "flag_quality",
     "message_quality": "message_quality",
     "carrier_info_snapshot": "carrier_info_current",
+    "site_updates_per_month": "site_updates_per_month",
 }
 
 

@@ -154,3 +154,29 @@ def test_results_do_not_depend_on_partitioning(extract):
     b = as_set(sites.site_counts(extract.repartition(7)))
     c = as_set(sites.site_counts(extract.coalesce(1)))
     assert a == b == c
+
+
+def test_update_dates_in_three_forms(spark):
+    from sitelens.functions.dates import update_month
+
+    df = spark.createDataFrame(
+        [("2024-02-29",), ("31/12/2025",), ("2025-01-05T00:00:00Z",), ("2024-02-30",), ("5/1/2024",), ("",), (None,)],
+        "date_maj string",
+    )
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            got = [r[0] for r in df.select(update_month("date_maj")).collect()]
+            assert got == ["2024-02", "2025-12", "2025-01", None, None, None, None]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_updates_per_month(spark):
+    df = spark.createDataFrame(
+        [("Orange", "2024-01-02"), ("Orange", "03/01/2024"), ("Orange", None), ("Azur", "2024-01-02T00:00:00Z")],
+        "nom_op string, date_maj string",
+    )
+    got = as_set(sites.updates_per_month(df))
+    assert got == sorted([("Orange", "2024-01", 2), ("Orange", None, 1), ("Azur", "2024-01", 1)], key=repr)
