@@ -180,9 +180,26 @@ def _point_lists(df: DataFrame, keys: Sequence[str], point: Column, chunk: Colum
     orders its chunks and concatenates their sorted lists.  The finished list
     is the group's output row, so its size is that of the result itself.
     """
-    per_chunk = df.groupBy(*keys, chunk.alias("_chunk")).agg(F.sort_array(F.collect_list(point)).alias("_points"))
-    chunks = F.sort_array(F.collect_list(F.struct(F.col("_chunk"), F.col("_points"))))
-    return per_chunk.groupBy(*keys).agg(F.flatten(F.transform(chunks, lambda c: c["_points"])).alias("coordinates"))
+    per_chunk = _point_chunks(df, keys, point, chunk)
+    chunks = F.sort_array(F.collect_list(F.struct(F.col("chunk"), F.col("coordinates"))))
+    return per_chunk.groupBy(*keys).agg(F.flatten(F.transform(chunks, lambda c: c["coordinates"])).alias("coordinates"))
+
+
+def _point_chunks(df: DataFrame, keys: Sequence[str], point: Column, chunk: Column) -> DataFrame:
+    return df.groupBy(*keys, chunk.alias("chunk")).agg(F.sort_array(F.collect_list(point)).alias("coordinates"))
+
+
+def site_coordinate_chunks(df: DataFrame, carrier: str) -> DataFrame:
+    """One carrier's ``"x, y"`` texts per region, as sorted chunks: one row
+    per (region, chunk), where the chunk is the texts' first characters.
+
+    Concatenating a region's chunks in ascending chunk order gives the
+    region's whole sorted list (as :func:`site_coordinates` returns it), but
+    no row has to hold a whole region, so this form has no size limit: use it
+    when a region's list would not fit in one row.
+    """
+    text = coordinate_text()
+    return _point_chunks(filter_carrier(df, carrier), ["nom_reg"], text, _prefix(text))
 
 
 def site_coordinates(df: DataFrame, carrier: str) -> DataFrame:

@@ -64,6 +64,11 @@ def site_coordinates(spark: SparkSession, base_dir: str) -> DataFrame:
     return sites.site_coordinates(_sites(spark, base_dir), CARRIER)
 
 
+def site_coordinate_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orange's coordinate texts per region as sorted chunks, one row each."""
+    return sites.site_coordinate_chunks(_sites(spark, base_dir), CARRIER)
+
+
 def carrier_site_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orange's 2G/3G/4G counts per region."""
     return sites.carrier_site_counts(_sites(spark, base_dir), CARRIER)

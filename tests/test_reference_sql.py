@@ -46,6 +46,7 @@ PAIRS = {
     "message_quality": "message_quality",
     "carrier_info_snapshot": "carrier_info_current",
     "site_updates_per_month": "site_updates_per_month",
+    "site_coordinate_chunks": "site_coordinate_chunks",
 }
 
 
