@@ -111,3 +111,9 @@ def test_delimited_single_file_and_other_errors(spark, scratch):
     # an unknown file system is an error, not an empty table
     with pytest.raises(Exception):
         read_csv_or_empty(spark, "nosuchfs://bucket/poi.csv").collect()
+
+
+def test_csv_sink_empty_input(spark, scratch):
+    df = spark.createDataFrame([("a", 1)], "name string, n bigint").where("n > 1")
+    report = write_delimited(df, f"{scratch}/empty")
+    assert (report.rows, report.preview) == (0, [])

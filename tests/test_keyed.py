@@ -234,3 +234,12 @@ def test_lookup_reads_only_given_keys(spark, scratch):
     plan = got._jdf.queryExecution().executedPlan().toString()
     # the key filter reaches both scans, the compacted base and the newer batch
     assert plan.count("DataFilters: [key#") >= 2 and "IN (k1,k3,missing)" in plan
+
+
+def test_empty_puts(spark, scratch):
+    table = sitecount_table(spark, f"{scratch}/keyed")
+    empty = spark.createDataFrame([], PUT_SCHEMA)
+    report = table.write_batches(empty)
+    assert (report.puts, report.rejected) == (0, 0)
+    assert table.current().count() == 0
+    assert table.write_batch(empty.where("1 = 0"), 7).puts == 0
