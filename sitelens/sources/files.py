@@ -31,15 +31,14 @@ def read_delimited(spark: SparkSession, path: str | list[str], sep: str = ";") -
     )
 
 
-def _is_missing_path(err: AnalysisException) -> bool:
-    cond = None
+def _condition(err: AnalysisException) -> str | None:
     for getter in ("getCondition", "getErrorClass"):
         fn = getattr(err, getter, None)
         if fn is not None:
             cond = fn()
             if cond:
-                break
-    return cond == "PATH_NOT_FOUND"
+                return cond
+    return None
 
 
 def read_csv_or_empty(
@@ -72,7 +71,10 @@ def read_csv_or_empty(
         df.schema  # resolves the files now, so a missing path fails here
         return df
     except AnalysisException as err:
-        if not _is_missing_path(err):
+        cond = _condition(err)
+        # a folder without files has no header to read: with a schema given,
+        # it is an empty table like a missing path
+        if cond != "PATH_NOT_FOUND" and not (cond == "UNABLE_TO_INFER_SCHEMA" and schema is not None):
             raise
     if schema is None:
         schema = T.StructType([])

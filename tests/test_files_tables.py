@@ -117,3 +117,9 @@ def test_csv_sink_empty_input(spark, scratch):
     df = spark.createDataFrame([("a", 1)], "name string, n bigint").where("n > 1")
     report = write_delimited(df, f"{scratch}/empty")
     assert (report.rows, report.preview) == (0, [])
+
+
+def test_csv_or_empty_on_an_empty_folder(spark, scratch):
+    os.makedirs(f"{scratch}/no-files")
+    got = read_csv_or_empty(spark, f"{scratch}/no-files", POI_SCHEMA)
+    assert got.count() == 0 and got.columns == list(POI_SCHEMA.names)
