@@ -52,7 +52,8 @@ def read_csv_or_empty(
     Values holding a comma, a quote or a line break are quoted, and a quote
     inside is doubled.  A glob pattern reads the matching files.  When nothing
     exists at ``path`` the result is an empty table with ``schema`` (or with
-    no columns); any other read error is raised.
+    no columns), as it is for a folder without files when ``schema`` is
+    given; any other read error is raised.
 
     ``multiline`` lets quoted values span lines; such files are read whole by
     one task each, so large inputs should come as many files.
