@@ -225,7 +225,22 @@ class KeyedTable:
         hold the keys."""
         return self.current(catalog, keys=keys)
 
-    def current(self, catalog: Catalog | None = None, keys: Sequence[str] | None = None) -> DataFrame:
+    def lookup_frame(self, keys: DataFrame, catalog: Catalog | None = None, broadcast_limit: int = 1_000_000) -> DataFrame:
+        """The current rows of the row keys in the first column of ``keys``,
+        for key sets too large for :meth:`lookup`.
+
+        The stored cells are semi-joined with the keys before the merge.  The
+        keys are counted first: up to ``broadcast_limit`` distinct keys they
+        are broadcast to every task; beyond it both sides are shuffled by key.
+        """
+        wanted = keys.select(F.col(keys.columns[0]).cast("string").alias(self.key)).where(F.col(self.key).isNotNull()).distinct()
+        small = wanted.count() <= broadcast_limit
+        # beyond the bound, a sort-merge join: no broadcast from size estimates
+        return self.current(catalog, key_frame=F.broadcast(wanted) if small else wanted.hint("merge"))
+
+    def current(
+        self, catalog: Catalog | None = None, keys: Sequence[str] | None = None, key_frame: DataFrame | None = None
+    ) -> DataFrame:
         """The current row of each key, with the columns ``catalog`` declares
         (default: the table's own catalog); with ``keys``, of those keys only.
 
@@ -244,6 +259,8 @@ class KeyedTable:
             return self.spark.createDataFrame([], cat.schema())
         if keys is not None:
             stored = stored.where(F.col(self.key).isin(list(keys)))
+        if key_frame is not None:
+            stored = stored.join(key_frame, self.key, "left_semi")
         merged = merge_cells(stored, self.key, names)
         types = {c.name: c.data_type for c in cat.columns}
         return cell_values(merged, self.key, names, types).withColumn(self.key, F.col(self.key).cast(types[self.key]))

@@ -243,3 +243,14 @@ def test_empty_puts(spark, scratch):
     assert (report.puts, report.rejected) == (0, 0)
     assert table.current().count() == 0
     assert table.write_batch(empty.where("1 = 0"), 7).puts == 0
+
+
+@pytest.mark.parametrize("limit", [10, 0])
+def test_lookup_by_frame_broadcasts_only_small_key_sets(spark, scratch, limit):
+    table = sitecount_table(spark, f"{scratch}/keyed")
+    table.write_batches(spark.createDataFrame(BATCH0 + BATCH1, PUT_SCHEMA))
+    keys = spark.createDataFrame([("k1",), ("k3",), ("k3",), (None,), ("missing",)], "wanted string")
+    got = table.lookup_frame(keys, broadcast_limit=limit)
+    assert rows(got) == sorted([("k1", "orange", "haute-vienne", 5, 2, 1), ("k3", "free", "creuse", 7, 8, 9)], key=repr)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert ("BroadcastHashJoin" in plan or "BroadcastExchange" in plan) == (limit > 0)
