@@ -7,6 +7,9 @@ object store, with one metadata call each.  A session without a JVM gateway
 (Spark Connect) gets the same answers from Spark reads: listings come from
 the ``binaryFile`` source with file contents never read, and markers are
 one-line text datasets.  Only metadata passes through the driver.
+
+Each helper takes an optional ``gateway``: left out, the session's own is
+used when it has one; ``None`` takes the Spark-read path.
 """
 
 from __future__ import annotations
