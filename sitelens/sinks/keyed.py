@@ -163,6 +163,12 @@ class KeyedTable:
         """The stored stamped cells still needed to read the table: the newest
         compacted base and the batches written after it.  None before any
         write."""
+        found = self._stored(names)
+        return None if found is None else found[0]
+
+    def _stored(self, names: list[str] | None = None) -> tuple[DataFrame, bool] | None:
+        """The stamped cells to read, and whether they already hold one row
+        per key (a lone base, or a lone batch), so that no merge is needed."""
         names = list(self.value_names if names is None else names)
         batches = self.written_batches()
         bases = self.base_versions()
@@ -185,7 +191,8 @@ class KeyedTable:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out
+        one_row_per_key = len(newer) + (1 if upto is not None else 0) == 1
+        return out, one_row_per_key
 
     def compact(self) -> int | None:
         """Fold every stored batch into a new compacted base, so that reads
@@ -254,14 +261,17 @@ class KeyedTable:
         unknown = [n for n in names if n not in self.value_names]
         if unknown:
             raise ValueError(f"columns {unknown} are not in the keyed table")
-        stored = self.stamped(names)
-        if stored is None:
+        found = self._stored(names)
+        if found is None:
             return self.spark.createDataFrame([], cat.schema())
+        stored, one_row_per_key = found
         if keys is not None:
             stored = stored.where(F.col(self.key).isin(list(keys)))
         if key_frame is not None:
             stored = stored.join(key_frame, self.key, "left_semi")
-        merged = merge_cells(stored, self.key, names)
+        # every stored batch and base holds one row per key: a lone one needs
+        # no merge (and no shuffle)
+        merged = stored if one_row_per_key else merge_cells(stored, self.key, names)
         types = {c.name: c.data_type for c in cat.columns}
         return cell_values(merged, self.key, names, types).withColumn(self.key, F.col(self.key).cast(types[self.key]))
 
