@@ -219,10 +219,11 @@ class KeyedTable:
         merged = merge_cells(cells, self.key, self.value_names).sortWithinPartitions(self.key)
         target = f"{self.path}/{_BASE_DIR}/upto={upto}"
         if fs.exists(self.spark, target):
-            # an earlier attempt died before completing this base; replace it
-            merged.write.mode("overwrite").parquet(target)
-        else:
-            merged.write.mode("errorifexists").parquet(target)
+            # an earlier attempt died before completing this base: leave its
+            # folder alone; a later compaction folds more batches under a new name
+            log.warning("unfinished compacted base at %s; compaction skipped", target)
+            return None
+        merged.write.mode("errorifexists").parquet(target)
         return upto
 
     def lookup(self, keys: Sequence[str], catalog: Catalog | None = None) -> DataFrame:

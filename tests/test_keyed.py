@@ -254,3 +254,17 @@ def test_lookup_by_frame_broadcasts_only_small_key_sets(spark, scratch, limit):
     assert rows(got) == sorted([("k1", "orange", "haute-vienne", 5, 2, 1), ("k3", "free", "creuse", 7, 8, 9)], key=repr)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert ("BroadcastHashJoin" in plan or "BroadcastExchange" in plan) == (limit > 0)
+
+
+def test_compaction_leaves_an_unfinished_base_alone(spark, scratch):
+    import os
+
+    table = sitecount_table(spark, f"{scratch}/keyed")
+    table.write_batches(spark.createDataFrame(BATCH0, PUT_SCHEMA))
+    # a compaction that died half-way: its folder exists without the completion marker
+    os.makedirs(f"{scratch}/keyed/_base/upto=0")
+    assert table.compact() is None
+    assert os.listdir(f"{scratch}/keyed/_base/upto=0") == []
+    assert rows(table.current()) == sorted([r[:6] for r in BATCH0], key=repr)
+    table.write_batches(spark.createDataFrame(BATCH1, PUT_SCHEMA))
+    assert table.compact() == 1
