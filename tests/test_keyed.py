@@ -268,3 +268,15 @@ def test_compaction_leaves_an_unfinished_base_alone(spark, scratch):
     assert rows(table.current()) == sorted([r[:6] for r in BATCH0], key=repr)
     table.write_batches(spark.createDataFrame(BATCH1, PUT_SCHEMA))
     assert table.compact() == 1
+
+
+def test_site_count_row_keys_keep_null_and_empty_apart(spark):
+    from sitelens.plans.jobs import site_counts_records
+
+    counts = spark.createDataFrame(
+        [(None, "r", 1, 2, 3), ("", "r", 1, 2, 3), ("Île", None, 4, None, 6)],
+        "operateur string, region string, nb_sites_2g bigint, nb_sites_3g bigint, nb_sites_4g bigint",
+    )
+    keys = [r["key"] for r in site_counts_records(counts).collect()]
+    assert keys == ['[null,"r"]', '["","r"]', '["Île",null]']
+    assert site_counts_records(counts).schema["nb_sites_2g"].dataType.simpleString() == "int"
