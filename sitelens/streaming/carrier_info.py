@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sitelens import fs
 from sitelens.functions.messages import decode_value, is_well_formed, record_columns, split_fields
 from sitelens.operators.keyed import CARRIER_INFO_CATALOG_JSON, Catalog, project_by_catalog
 from sitelens.operators.messages import ORDER, POSITION, parse_records
@@ -34,6 +35,8 @@ from sitelens.streaming.micro_batches import bind_checkpoint, skip_empty, start_
 
 CARRIER_INFO_CATALOG = Catalog.from_json(CARRIER_INFO_CATALOG_JSON)
 AUDIT_COLUMNS = ("code_op", "nom_op", "nom_dep", "nom_reg", "insee_dep")
+AUDIT_SCHEMA = "code_op int, nom_op string, nom_dep string, nom_reg string, insee_dep int"
+QUARANTINE_SCHEMA = "topic string, partition int, offset bigint, value string, timestamp timestamp"
 
 
 def carrier_info_table(spark: SparkSession, path: str, catalog: Catalog = CARRIER_INFO_CATALOG) -> KeyedTable:
@@ -131,10 +134,17 @@ class CarrierInfoIngest:
         return self.table.current()
 
     def audit(self) -> DataFrame:
+        """Every accepted record delivery written so far (empty before the
+        first batch)."""
+        if not fs.exists(self.spark, self.audit_path):
+            return self.spark.createDataFrame([], AUDIT_SCHEMA)
         return self.spark.read.parquet(self.audit_path).select(*AUDIT_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        """One row per log position of a malformed message."""
+        """One row per log position of a malformed message (empty before the
+        first batch)."""
+        if not self.quarantine_path or not fs.exists(self.spark, self.quarantine_path):
+            return self.spark.createDataFrame([], QUARANTINE_SCHEMA)
         return self.spark.read.parquet(self.quarantine_path).dropDuplicates(list(POSITION)).drop("batch_id")
 
 

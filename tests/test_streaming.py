@@ -225,3 +225,12 @@ def test_kafka_source_names_the_missing_connector(spark):
     except RuntimeError as err:
         assert "spark-sql-kafka" in str(err)
     # with the connector present the stream is only defined, nothing connects yet
+
+
+def test_tables_read_empty_before_the_first_batch(spark, scratch):
+    ingest = job(spark, f"{scratch}/new", quarantine=True)
+    assert ingest.current().count() == 0
+    assert ingest.audit().columns == ["code_op", "nom_op", "nom_dep", "nom_reg", "insee_dep"]
+    assert ingest.audit().count() == 0
+    assert ingest.quarantine().columns == ["topic", "partition", "offset", "value", "timestamp"]
+    assert ingest.quarantine().count() == 0
