@@ -87,7 +87,8 @@ def packed(docs: DataFrame, capacity: int = 2048, folder: str | None = None) ->
     taken = F.col("whole") + F.bit_count("rest")
     # a row for each class, of which there are at most log2(capacity) + 1
     classes = classes.withColumn("base", F.sum(taken).over(Window.orderBy("length")) - taken)
-    places = firsts.join(classes, "length")
+    # written, so that its size is known before it is joined to the pieces
+    places = stored(firsts.join(classes, "length").select("length", "part", "first", "k", "whole", "rest", "base"), "places")
 
     number = F.col("first") + F.col("nth")
     inside = number % F.col("k")
@@ -98,7 +99,7 @@ def packed(docs: DataFrame, capacity: int = 2048, folder: str | None = None) ->
     in_rest = F.col("whole") + F.bit_count(F.call_function("shiftright", "rest", digit + 1))
     sequence = F.col("base") + F.when(full, F.floor(number / F.col("k"))).otherwise(in_rest)
     slot = F.when(full, inside).otherwise(inside.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), digit) - 1))
-    return pieces.join(places.select("length", "part", "first", "k", "whole", "rest", "base"), ["length", "part"]).select(
+    return pieces.join(places, ["length", "part"]).select(
         "doc_id",
         "start",
         "length",
