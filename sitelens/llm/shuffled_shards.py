@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sitelens import workspace
+from sitelens.llm.storage import stored
 
 BUCKET_BYTES = 16_000_000
 
@@ -65,5 +66,6 @@ def shuffled(
     written = docs.sparkSession.read.parquet(path)
     counts = written.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("shard").orderBy("bucket")) - F.col("n")
-    firsts = counts.select("shard", "bucket", before.alias("first"))
+    # written, so that its size is known before it is joined to the records
+    firsts = stored(counts.select("shard", "bucket", before.alias("first")), "places")
     return written.join(firsts, ["shard", "bucket"]).withColumn("slot", F.col("first") + F.col("place")).drop("bucket", "place", "first")

@@ -100,8 +100,9 @@ def materialised(
     """
     found = stored(sequences(docs, length, tokenizer_folder(folder)), "sequences")
     counts = found.groupBy("part").agg(F.count("*").alias("n"))
-    # one row for each input partition
-    firsts = counts.withColumn("first", F.sum("n").over(Window.orderBy("part")) - F.col("n")).select("part", "first")
+    # one row for each input partition, written so that its size is known
+    before = F.sum("n").over(Window.orderBy("part")) - F.col("n")
+    firsts = stored(counts.select("part", before.alias("first")), "places")
     total = found.count()
 
     @F.pandas_udf("long")
