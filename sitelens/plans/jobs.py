@@ -103,11 +103,14 @@ def site_counts_records(counts: DataFrame) -> DataFrame:
 
 
 def store_site_counts(spark: SparkSession, sites: DataFrame, keyed_path: str, batch_id: int = 0) -> DataFrame:
-    """Write the site counts of ``sites`` into the keyed site-count table as
-    write batch ``batch_id``; returns the table's current rows."""
+    """Make the keyed site-count table hold the site counts of ``sites``, as
+    write batch ``batch_id``; returns the table's current rows.
+
+    The counts replace all earlier ones: a count without a match is null again,
+    and a group that is no longer in the extract is gone."""
     table = KeyedTable(spark, keyed_path, SITECOUNT_CATALOG, SITECOUNT_ORDER)
     records = site_counts_records(site_counts(sites)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    table.write_batches(records.withColumn("write_id", F.lit(0).cast("bigint")), many_batches=False)
+    table.write_batches(records.withColumn("write_id", F.lit(0).cast("bigint")), replace_all=True, many_batches=False)
     return table.current()
 
 

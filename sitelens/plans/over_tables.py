@@ -291,18 +291,19 @@ def sitecount_append(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sitecount_replace(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A named table filled with the first write batch, then replaced by the
-    last one, beside a sibling table that keeps its rows; the table read back.
-    """
+    """A named table whose contents each write batch replaces in turn, beside a
+    sibling table that keeps its rows; the table read back."""
     puts = _puts(spark, base_dir)
-    bounds = puts.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
+    batches = [r["batch_id"] for r in puts.select("batch_id").distinct().orderBy("batch_id").collect()]
     db = workspace.fresh_name("sitecount")
     location = workspace.fresh_dir(spark, db)
     table = f"{db}.site_count_per_operator"
     records = puts.select(*_record_columns(), "batch_id")
-    replace_table(records.where(F.col("batch_id") == bounds["lo"]).drop("batch_id"), table, location)
-    replace_table(records.where(F.col("batch_id") == bounds["lo"]).drop("batch_id"), f"{db}.coordonnees", location)
-    replace_table(records.where(F.col("batch_id") == bounds["hi"]).drop("batch_id"), table, location)
+    for n, batch in enumerate(batches):
+        rows = records.where(F.col("batch_id") == batch).drop("batch_id")
+        replace_table(rows, table, location)
+        if n == 0:
+            replace_table(rows, f"{db}.coordonnees", location)
     return table_scan(spark, table)
 
 

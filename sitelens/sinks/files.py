@@ -21,6 +21,9 @@ class WriteReport:
     preview: list[Row]
 
 
+PREVIEW_CHARS = 200
+
+
 def write_delimited(
     df: DataFrame, path: str, sep: str = ",", preview_rows: int = 5, exact: bool = False
 ) -> WriteReport:
@@ -49,11 +52,12 @@ def write_delimited(
     )
     rows = int(obs.get["rows"])
     spark = df.sparkSession
-    preview = (
-        spark.read.option("header", True).option("sep", sep).option("escape", '"').option("multiLine", True).csv(path).limit(preview_rows).collect()
-        if rows and preview_rows
-        else []
-    )
+    preview = []
+    if rows and preview_rows:
+        written = spark.read.option("header", True).option("sep", sep).option("escape", '"').option("multiLine", True).csv(path)
+        # a value can be as long as a whole region's list: only its start is shown
+        short = [F.substring(F.col(f"`{c}`"), 1, PREVIEW_CHARS).alias(c) for c in written.columns]
+        preview = written.limit(preview_rows).select(*short).collect()
     log.info("wrote %d rows to %s", rows, path)
     for row in preview:
         log.info("  %s", row)

@@ -14,6 +14,7 @@ for frequent readers.
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -29,6 +30,7 @@ log = logging.getLogger(__name__)
 
 BATCH_COLUMN = "batch_id"
 _BASE_DIR = "_base"
+_OUTDATED = "_outdated"
 
 
 @dataclass
@@ -110,6 +112,10 @@ class KeyedTable:
         rejected and counted.  ``many_batches=False`` tells that ``puts`` holds
         a single batch, which needs no regrouping into files per batch.
         """
+        if self.base_versions():
+            first = puts.agg(F.min(F.col(batch_col).cast("bigint"))).first()[0]
+            if first is not None:
+                self._outdate_bases(first)
         valid, obs = self._accept(puts)
         valid = valid.withColumn(BATCH_COLUMN, F.col(batch_col).cast("bigint"))
         stamped = stamp_cells(valid, self.key, self.value_names, self.order, carry=[BATCH_COLUMN])
@@ -136,6 +142,7 @@ class KeyedTable:
         The batch's merged rows are written straight into its own partition
         folder: one shuffle (the merge), one file per merging task.
         """
+        self._outdate_bases(int(batch_id))
         valid, obs = self._accept(puts)
         stamped = stamp_cells(valid, self.key, self.value_names, self.order)
         merged = merge_cells(stamped, self.key, self.value_names)
@@ -148,17 +155,29 @@ class KeyedTable:
         names = fs.list_subdirs(self.spark, self.path)
         return sorted(int(d[len(prefix):]) for d in names if d.startswith(prefix) and d[len(prefix):].lstrip("-").isdigit())
 
-    def base_versions(self) -> list[int]:
-        """Complete compacted bases, by the last batch each one folds in."""
-        prefix = "upto="
+    def _bases(self) -> list[tuple[int, str, bool]]:
+        """Complete compacted bases: the last batch each one folds in, its
+        folder, and whether a batch it holds was written again since."""
         base_dir = f"{self.path}/{_BASE_DIR}"
         found = []
         for d in fs.list_subdirs(self.spark, base_dir):
-            if d.startswith(prefix) and d[len(prefix):].lstrip("-").isdigit():
-                if fs.exists(self.spark, f"{base_dir}/{d}/_SUCCESS"):
-                    found.append(int(d[len(prefix):]))
+            name = re.fullmatch(r"upto=(-?\d+)(\.\d+)?", d)
+            if name and fs.exists(self.spark, f"{base_dir}/{d}/_SUCCESS"):
+                found.append((int(name[1]), d, fs.exists(self.spark, f"{base_dir}/{d}/{_OUTDATED}")))
         return sorted(found)
 
+    def base_versions(self) -> list[int]:
+        """The bases that reads may start from, by the last batch each one
+        folds in."""
+        return [upto for upto, _, outdated in self._bases() if not outdated]
+
+    def _outdate_bases(self, batch_id: int) -> None:
+        """Take the bases that hold ``batch_id`` or later batches out of use,
+        before it is written: reads then fall back to the stored batches."""
+        for upto, folder, outdated in self._bases():
+            if not outdated and upto >= batch_id:
+                fs.write_text_once(self.spark, f"{self.path}/{_BASE_DIR}/{folder}/{_OUTDATED}", "a later write replaced a batch")
+
     def stamped(self, names: list[str] | None = None) -> DataFrame | None:
         """The stored stamped cells still needed to read the table: the newest
         compacted base and the batches written after it.  None before any
@@ -171,12 +190,12 @@ class KeyedTable:
         per key (a lone base, or a lone batch), so that no merge is needed."""
         names = list(self.value_names if names is None else names)
         batches = self.written_batches()
-        bases = self.base_versions()
+        bases = [(upto, folder) for upto, folder, outdated in self._bases() if not outdated]
         parts = []
         upto = None
         if bases:
-            upto = bases[-1]
-            parts.append(self.spark.read.parquet(f"{self.path}/{_BASE_DIR}/upto={upto}").select(self.key, *names))
+            upto, folder = bases[-1]
+            parts.append(self.spark.read.parquet(f"{self.path}/{_BASE_DIR}/{folder}").select(self.key, *names))
         newer = [b for b in batches if upto is None or b > upto]
         if newer:
             if upto is None:
@@ -217,7 +236,8 @@ class KeyedTable:
         # sorted by key within each file, so key lookups skip row groups by
         # their min/max statistics
         merged = merge_cells(cells, self.key, self.value_names).sortWithinPartitions(self.key)
-        target = f"{self.path}/{_BASE_DIR}/upto={upto}"
+        replaced = sum(outdated for last, _, outdated in self._bases() if last == upto)
+        target = f"{self.path}/{_BASE_DIR}/upto={upto}" + (f".{replaced}" if replaced else "")
         if fs.exists(self.spark, target):
             # an earlier attempt died before completing this base: leave its
             # folder alone; a later compaction folds more batches under a new name

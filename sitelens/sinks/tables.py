@@ -7,6 +7,8 @@ are quoted and the location is escaped, never pasted raw into SQL.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -44,8 +46,17 @@ def replace_table(df: DataFrame, table: str, location: str | None = None) -> Non
     """Replace the contents of ``db.table`` with ``df``.
 
     Only that table is replaced; sibling tables in the database keep their
-    rows.
+    rows.  The new rows are written beside the old ones first, so a write that
+    fails leaves the table as it was.
     """
     if "." in table:
         ensure_database(df.sparkSession, table.split(".", 1)[0], location)
-    df.write.mode("overwrite").saveAsTable(table)
+    spark = df.sparkSession
+    staged = f"{table}_{uuid.uuid4().hex[:12]}"
+    try:
+        df.write.mode("errorifexists").saveAsTable(staged)
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {staged}")
+        raise
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")

@@ -16,7 +16,8 @@ def read_delimited(spark: SparkSession, path: str | list[str], sep: str = ";") -
 
     Every value is text exactly as stored: no trimming, no case or Unicode
     change; an empty field is null.  A missing path is an error.  Plain
-    (non-multi-line) parsing keeps large files splittable across tasks.
+    (non-multi-line) parsing keeps large files splittable across tasks.  Files
+    whose header differs from the first one's, in order too, are an error.
     """
     return (
         spark.read.option("header", True)
@@ -27,6 +28,7 @@ def read_delimited(spark: SparkSession, path: str | list[str], sep: str = ";") -
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
+        .option("enforceSchema", False)
         .csv(path)
     )
 

@@ -31,7 +31,7 @@ from sitelens.functions.messages import decode_value, is_well_formed, record_col
 from sitelens.operators.keyed import CARRIER_INFO_CATALOG_JSON, Catalog, project_by_catalog
 from sitelens.operators.messages import ORDER, POSITION, parse_records
 from sitelens.sinks.keyed import KeyedTable
-from sitelens.streaming.micro_batches import bind_checkpoint, skip_empty, start_stream
+from sitelens.streaming.micro_batches import bind_checkpoint, bound_checkpoint, restore_binding, skip_empty, start_stream
 
 CARRIER_INFO_CATALOG = Catalog.from_json(CARRIER_INFO_CATALOG_JSON)
 AUDIT_COLUMNS = ("code_op", "nom_op", "nom_dep", "nom_reg", "insee_dep")
@@ -159,5 +159,10 @@ def backfill_carrier_info(spark: SparkSession, log: DataFrame, table_path: str)
     # records with a null code are rejected by the table after it counts them,
     # which keeps the filter above the parsing: each message is parsed once
     records = project_by_catalog(parse_records(log, keep=ORDER), CARRIER_INFO_CATALOG, keep=ORDER)
-    table.write_batches(records.withColumn("_backfill", F.lit(0)), "_backfill", replace_all=True, many_batches=False)
+    # below every batch of an ingest, so none of them overwrites it; a table
+    # that a checkpoint writes stays tied to it
+    bound = bound_checkpoint(spark, table_path)
+    table.write_batches(records.withColumn("_backfill", F.lit(-1)), "_backfill", replace_all=True, many_batches=False)
+    if bound is not None:
+        restore_binding(spark, table_path, bound)
     return table.current()

@@ -27,7 +27,8 @@ def extract_file_stream(
     sep: str = ";",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A stream of extract files with a header, every column read as text."""
+    """A stream of extract files with a header, every column read as text; a
+    file whose header has other columns or another order is an error."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
     reader = (
         spark.readStream.schema(schema)
@@ -37,6 +38,7 @@ def extract_file_stream(
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("enforceSchema", False)
     )
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

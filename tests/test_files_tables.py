@@ -12,7 +12,7 @@ from sitelens.sources.files import read_csv_or_empty, read_delimited
 from sitelens.sources.tables import table_scan
 from sitelens.workspace import fresh_name
 
-RECORDS = [("k1", "orange", "haute-vienne", 1, 2, 1), ("k2", "bouygues", "haute-vienne", 1, 2, 1)]
+RECORDS = [("k1", "orange", "val-perdu", 1, 2, 1), ("k2", "ardoise", "val-perdu", 1, 2, 1)]
 RECORD_SCHEMA = "key string, operateur string, region string, nb_sites_2g int, nb_sites_3g int, nb_sites_4g int"
 
 
@@ -123,3 +123,36 @@ def test_csv_or_empty_on_an_empty_folder(spark, scratch):
     os.makedirs(f"{scratch}/no-files")
     got = read_csv_or_empty(spark, f"{scratch}/no-files", POI_SCHEMA)
     assert got.count() == 0 and got.columns == list(POI_SCHEMA.names)
+
+
+def test_a_failed_replace_leaves_the_table_readable(spark, scratch):
+    from sitelens import workspace
+    from sitelens.sinks.tables import replace_table
+
+    table = f"{workspace.fresh_name('safe')}.numbers"
+    replace_table(spark.range(3), table, scratch)
+    failing = spark.range(2).selectExpr("if(id < 2, raise_error('stop'), id) AS id")
+    with pytest.raises(Exception, match="stop"):
+        replace_table(failing, table, scratch)
+    assert spark.table(table).count() == 3
+    replace_table(spark.range(5), table, scratch)
+    assert spark.table(table).count() == 5
+
+
+def test_preview_of_long_values_is_short(spark, scratch):
+    from sitelens.sinks.files import write_delimited
+
+    report = write_delimited(spark.createDataFrame([("x" * 50_000,)], "v string"), f"{scratch}/long")
+    assert len(report.preview[0]["v"]) == 200
+    assert len(spark.read.option("header", True).csv(f"{scratch}/long").first()["v"]) == 50_000
+
+
+def test_extracts_with_another_header_order_are_refused(spark, scratch):
+    from sitelens.sources.files import read_delimited
+
+    os.makedirs(f"{scratch}/mixed")
+    for name, lines in (("a", "x;y\n1;2\n" * 1), ("b", "y;x\n2;1\n")):
+        with open(f"{scratch}/mixed/{name}.csv", "w") as f:
+            f.write(lines)
+    with pytest.raises(Exception, match="(?i)header"):
+        read_delimited(spark, f"{scratch}/mixed", ";").collect()

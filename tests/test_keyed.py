@@ -14,10 +14,10 @@ PUT_SCHEMA = (
     " batch_id bigint, write_id bigint"
 )
 
-# the two stored records used by the table tests, as batch 0
+# made-up site counts, as batch 0
 BATCH0 = [
-    ("k1", "orange", "haute-vienne", 1, 2, 1, 0, 0),
-    ("k2", "bouygues", "haute-vienne", 1, 2, 1, 0, 1),
+    ("k1", "orange", "val-perdu", 1, 2, 1, 0, 0),
+    ("k2", "ardoise", "val-perdu", 1, 2, 1, 0, 1),
 ]
 BATCH1 = [
     ("k1", "orange", None, 5, None, None, 1, 2),
@@ -37,8 +37,8 @@ def test_upsert_replaces_only_written_cells(spark, scratch):
     assert (report.puts, report.rejected) == (3, 1)
     expected = sorted(
         [
-            ("k1", "orange", "haute-vienne", 5, 2, 1),
-            ("k2", "bouygues", "haute-vienne", 1, 2, 1),
+            ("k1", "orange", "val-perdu", 5, 2, 1),
+            ("k2", "ardoise", "val-perdu", 1, 2, 1),
             ("k3", "free", "creuse", 7, 8, 9),
         ],
         key=repr,
@@ -76,7 +76,7 @@ def test_scan_with_narrower_catalog(spark, scratch):
     )
     got = table.current(catalog)
     assert got.columns == ["key", "operateur", "nb_sites_4g"]
-    assert rows(got) == sorted([("k1", "orange", 1), ("k2", "bouygues", 1), ("k3", "free", 9)], key=repr)
+    assert rows(got) == sorted([("k1", "orange", 1), ("k2", "ardoise", 1), ("k3", "free", 9)], key=repr)
 
 
 def test_empty_table_reads_empty(spark, scratch):
@@ -230,7 +230,7 @@ def test_lookup_reads_only_given_keys(spark, scratch):
     table.compact()
     table.write_batches(spark.createDataFrame(BATCH1, PUT_SCHEMA))
     got = table.lookup(["k1", "k3", "missing"])
-    assert rows(got) == sorted([("k1", "orange", "haute-vienne", 5, 2, 1), ("k3", "free", "creuse", 7, 8, 9)], key=repr)
+    assert rows(got) == sorted([("k1", "orange", "val-perdu", 5, 2, 1), ("k3", "free", "creuse", 7, 8, 9)], key=repr)
     plan = got._jdf.queryExecution().executedPlan().toString()
     # the key filter reaches both scans, the compacted base and the newer batch
     assert plan.count("DataFilters: [key#") >= 2 and "IN (k1,k3,missing)" in plan
@@ -251,7 +251,7 @@ def test_lookup_by_frame_broadcasts_only_small_key_sets(spark, scratch, limit):
     table.write_batches(spark.createDataFrame(BATCH0 + BATCH1, PUT_SCHEMA))
     keys = spark.createDataFrame([("k1",), ("k3",), ("k3",), (None,), ("missing",)], "wanted string")
     got = table.lookup_frame(keys, broadcast_limit=limit)
-    assert rows(got) == sorted([("k1", "orange", "haute-vienne", 5, 2, 1), ("k3", "free", "creuse", 7, 8, 9)], key=repr)
+    assert rows(got) == sorted([("k1", "orange", "val-perdu", 5, 2, 1), ("k3", "free", "creuse", 7, 8, 9)], key=repr)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert ("BroadcastHashJoin" in plan or "BroadcastExchange" in plan) == (limit > 0)
 
@@ -280,3 +280,58 @@ def test_site_count_row_keys_keep_null_and_empty_apart(spark):
     keys = [r["key"] for r in site_counts_records(counts).collect()]
     assert keys == ['[null,"r"]', '["","r"]', '["Île",null]']
     assert site_counts_records(counts).schema["nb_sites_2g"].dataType.simpleString() == "int"
+
+
+def put(key, count, batch):
+    return (key, "orange", "creuse", count, None, None, batch, 0)
+
+
+def keys(table):
+    return sorted(r["key"] for r in table.current().collect())
+
+
+def test_a_late_batch_survives_a_compaction(spark, scratch):
+    table = sitecount_table(spark, f"{scratch}/keyed")
+    table.write_batch(spark.createDataFrame([put("five", 5, 5)], PUT_SCHEMA), 5)
+    table.compact()
+    table.write_batch(spark.createDataFrame([put("three", 3, 3)], PUT_SCHEMA), 3)
+    assert keys(table) == ["five", "three"]
+    assert table.compact() == 5
+    assert table.base_versions() == [5]
+    assert keys(table) == ["five", "three"]
+
+
+def test_a_rewritten_batch_replaces_its_compacted_rows(spark, scratch):
+    table = sitecount_table(spark, f"{scratch}/keyed")
+    table.write_batch(spark.createDataFrame([put("old", 1, 0)], PUT_SCHEMA), 0)
+    table.compact()
+    table.write_batch(spark.createDataFrame([put("new", 2, 0)], PUT_SCHEMA), 0)
+    assert keys(table) == ["new"]
+
+
+def test_an_ingest_keeps_an_earlier_backfill(spark, scratch):
+    from sitelens.streaming.carrier_info import backfill_carrier_info, carrier_info_table
+
+    # made-up messages
+    log = spark.createDataFrame(
+        [(b"1;A;d;r;1", "t", 0, 0), (b"2;B;d;r;2", "t", 0, 1)], "value binary, topic string, partition int, offset bigint"
+    ).withColumn("timestamp", F.lit("2026-03-02").cast("timestamp"))
+    backfill_carrier_info(spark, log, f"{scratch}/info")
+    table = carrier_info_table(spark, f"{scratch}/info")
+    assert min(table.written_batches()) < 0
+    one = spark.createDataFrame([("3", "C")], [table.key, "nom_op"])
+    names = {c.name: F.lit(None).cast("string") for c in table.catalog.value_columns if c.name != "nom_op"}
+    order = {"timestamp": F.lit("2026-03-03").cast("timestamp"), "topic": F.lit("t"), "partition": F.lit(0), "offset": F.lit(2).cast("bigint")}
+    table.write_batch(one.withColumns(names | order), 0)
+    assert table.current().count() == 3
+
+
+def test_stored_site_counts_follow_the_latest_extract(spark, scratch):
+    from sitelens.plans.jobs import store_site_counts
+
+    schema = "nom_op string, nom_reg string, site_2g string, site_3g string, site_4g string"
+    first = spark.createDataFrame([("Orange", "A", "1", "1", "1"), ("Free", "B", "1", "1", "1")], schema)
+    second = spark.createDataFrame([("Orange", "A", "0", "1", "1")], schema)
+    store_site_counts(spark, first, f"{scratch}/counts")
+    stored = store_site_counts(spark, second, f"{scratch}/counts").collect()
+    assert [(r["operateur"], r["nb_sites_2g"], r["nb_sites_3g"]) for r in stored] == [("Orange", None, 1)]
