@@ -21,13 +21,17 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitelens.llm.storage import drawn, stored
+
 CANDIDATE = re.compile(r"[A-Za-z0-9+/=_.~-]{20,}")
 #: words that name a credential
 NAMES = re.compile(r"(?i)(token|secret|passw|pwd|api.?key|auth|credential|private.?key|access.?key)")
 ASSIGNED = re.compile(r"""[=:]\s*["']?$""")
 CONTEXT = 40
 REPLACEMENT = "[SECRET]"
-SAMPLE_DOCS, SAMPLE_FINDINGS = 4000, 20000
+SAMPLE_FINDINGS = 20000
+WORD = re.compile("[a-z]{3,19}")
+COMMON_SHARE = 1e-5
 FEATURES = ("length", "transitions", "digits", "words", "path", "named", "assigned", "quoted", "address")
 
 
@@ -72,25 +76,33 @@ def findings(docs: DataFrame, dictionary: frozenset[str]) -> DataFrame:
 
 
 def word_triples(docs: DataFrame) -> frozenset[str]:
-    """Triples of letters in the words of a random sample of ``docs``, without
-    the rarest; at most 4,000 excerpts of 2,000 characters are read."""
-    sample = docs.where("text IS NOT NULL").orderBy(F.xxhash64("doc_id", "text")).limit(SAMPLE_DOCS)
-    counts: Counter[str] = Counter()
-    for (text,) in sample.select(F.substring("text", 1, 2000)).collect():
-        for word in re.findall(r"[^\W\d_]{3,19}", text.lower()):
-            counts.update(word[i : i + 3] for i in range(len(word) - 2))
-    return frozenset(t for t, n in counts.items() if n >= 5)
+    """Triples of the letters a-z that make up at least one in 100,000 of those
+    in the words of all ``docs``.  There are 26**3 triples at most."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter[str] = Counter()
+        for batch in batches:
+            words = Counter(w for text in batch["text"] if text for w in WORD.findall(text.lower()))
+            for word, n in words.items():
+                for i in range(len(word) - 2):
+                    counts[word[i : i + 3]] += n
+        yield pd.DataFrame({"triple": list(counts), "n": list(counts.values())}).astype({"triple": object, "n": "int64"})
+
+    found = docs.select("text").mapInPandas(count, "triple string, n long").groupBy("triple").agg(F.sum("n")).collect()
+    total = sum(n for _, n in found)
+    return frozenset(triple for triple, n in found if n >= COMMON_SHARE * total)
 
 
 def assumed_findings(found: DataFrame) -> DataFrame:
     """A random sample of ``findings`` labelled by rule: a secret is assigned
-    to a name for a credential and has digits in it; at most 20,000 of each."""
+    to a name for a credential and has digits in it; about 20,000 of each."""
     f = {name: F.col("features")[i] for i, name in enumerate(FEATURES)}
     secret = (f["named"] > 0) & (f["assigned"] > 0) & (f["digits"] > 0)
     labelled = found.withColumn("secret", secret)
+    rows, secrets = labelled.agg(F.count("*"), F.count_if("secret")).first()
     random = F.xxhash64("doc_id", "start", "length")
-    some = lambda rows: rows.orderBy(random).limit(SAMPLE_FINDINGS)
-    return some(labelled.where("secret")).union(some(labelled.where("NOT secret")))
+    in_sample = F.when(F.col("secret"), drawn(random, SAMPLE_FINDINGS, secrets)).otherwise(drawn(random, SAMPLE_FINDINGS, rows - secrets))
+    return labelled.where(in_sample)
 
 
 def trained(labelled: DataFrame, seed: int = 0) -> RandomForestClassificationModel | bool:
@@ -118,8 +130,6 @@ def judged(found: DataFrame, forest: RandomForestClassificationModel | bool) ->
 def scanned(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """All candidates in ``docs`` (doc_id, text) with the forest's verdict, a
     row each; ``labelled`` are reviewed findings to train on."""
-    from sitelens.llm.storage import stored
-
     found = stored(findings(docs, word_triples(docs)), "findings")
     return judged(found, trained(assumed_findings(found) if labelled is None else labelled))
 
