@@ -4,20 +4,23 @@ The network reads windows of 64 bytes of the lower-cased text forwards and
 backwards and gives every byte a probability for each language; a document's
 probabilities are the mean over all of its bytes.  It is trained here with
 numpy, by backpropagation through time, on a bounded random sample: one excerpt
-each of ``PER_LANGUAGE`` documents of every language.  All documents are then
-read whole.
+each of about ``PER_LANGUAGE`` documents of every language.  All documents are
+then read whole.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+
+from sitelens.llm.storage import drawn
 
 WINDOW = 64
 UNITS = 8
@@ -154,14 +157,19 @@ def trained(excerpts: list[tuple[str, str]], seed: int = 0) -> ByteNetwork:
 
 
 def training_excerpts(docs: DataFrame) -> list[tuple[str, str]]:
-    """One random excerpt each of at most ``PER_LANGUAGE`` documents (doc_id,
+    """One random excerpt each of about ``PER_LANGUAGE`` documents (doc_id,
     text, lang) per language; rows without letters or language are left out."""
     random = F.xxhash64("doc_id", "text")
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    start = 1 + F.pmod(random, F.greatest(F.length("text") - EXCERPT, F.lit(1))).cast("int")
-    sample = usable.select("lang", random.alias("r"), F.substring("text", start, F.lit(EXCERPT)).alias("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("r"))
-    return [(x["text"], x["lang"]) for x in sample.withColumn("n", place).where(F.col("n") <= PER_LANGUAGE).collect()]
+    rows = dict(usable.groupBy("lang").count().collect())
+    if not rows:
+        return []
+    chosen = reduce(or_, [(F.col("lang") == name) & drawn(random, PER_LANGUAGE, n) for name, n in rows.items()])
+    start = 1 + F.pmod(F.xxhash64(random), F.greatest(F.length("text") - EXCERPT, F.lit(1))).cast("int")
+    excerpts = usable.where(chosen).select(F.substring("text", start, F.lit(EXCERPT)).alias("text"), "lang", random.alias("random"))
+    # repeated rows are drawn together, so their number is bounded here
+    found = excerpts.limit(2 * PER_LANGUAGE * len(rows)).collect()
+    return [(x["text"], x["lang"]) for x in sorted(found, key=lambda x: (x["lang"], x["random"]))]
 
 
 def with_language(docs: DataFrame, net: ByteNetwork | None) -> DataFrame:
