@@ -152,7 +152,9 @@ def robust_model(vectors: DataFrame) -> DataFrame:
     """The MCD estimate of each ``grp`` of ``vectors`` (grp, x).
 
     Two starts, the whole group and its coordinate-wise medians, are
-    concentrated; the one with the smaller determinant is the estimate.
+    concentrated; the one with the smaller determinant is the estimate.  Each
+    step's models are written, so that Spark knows their size and need not
+    bring all rows of a large group together to join them.
     """
     names = [f"s{i}" for i in range(len(AXES))] + [f"q{i}{j}" for i, j in PAIRS]
     by, sums = _sums("grp")
@@ -164,7 +166,7 @@ def robust_model(vectors: DataFrame) -> DataFrame:
         F.struct(F.lit("mean").alias("start"), n.alias("n"), *[F.col(k).alias(k) for k in names]),
         F.struct(F.lit("median").alias("start"), n.alias("n"), *[v.alias(k) for v, k in zip(middle, names)]),
     )
-    model = _model(first.select("grp", F.inline(starts)), 1.0)
+    model = stored(_model(first.select("grp", F.inline(starts)), 1.0), "group-models")
     nearest_first = Window.partitionBy("grp", "start").orderBy("bin")
     for _ in range(STEPS):
         by, sums = _sums("grp", "start", "bin")
@@ -173,9 +175,10 @@ def robust_model(vectors: DataFrame) -> DataFrame:
         before = F.sum("n").over(nearest_first) - F.col("n")
         whole = F.sum("n").over(Window.partitionBy("grp", "start"))
         chosen = binned.withColumns({"before": before, "whole": whole}).where(F.col("before") < SHARE * F.col("whole"))
-        model = _model(chosen.groupBy("grp", "start").agg(*[F.sum(k).alias(k) for k in ["n", *names]]), CONSISTENCY)
+        sums_of = chosen.groupBy("grp", "start").agg(*[F.sum(k).alias(k) for k in ["n", *names]])
+        model = stored(_model(sums_of, CONSISTENCY), "group-models")
     best = F.min_by(F.struct(*[k for k in model.columns if k != "grp"]), F.struct("log_det", "start"))
-    return model.groupBy("grp").agg(best.alias("best")).select("grp", "best.*")
+    return stored(model.groupBy("grp").agg(best.alias("best")).select("grp", "best.*"), "group-models")
 
 
 def quality_verdicts(docs: DataFrame, *keys: str) -> DataFrame:
