@@ -20,6 +20,8 @@ from sitelens.llm.pieces import SPACE, PieceTrie, Segments, blocks, segments
 
 #: how much worse than the worst piece a character spelled in bytes scores
 UNKNOWN_PENALTY = 10.0
+#: how many segments, and ids of segments, are remembered between texts
+REMEMBERED, REMEMBERED_IDS = 400_000, 4_000_000
 
 
 class UnigramPieces:
@@ -32,6 +34,22 @@ class UnigramPieces:
         self.ids = np.array([i for _, _, i in pieces], np.int32)
         self.byte_ids = np.array(byte_ids, np.int32)
         self.spelling = {i: p.encode() for p, _, i in pieces} | {i: bytes([b]) for b, i in enumerate(byte_ids)}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.place: dict[str, int] = {}
+        self.spelled, self.counts, self.first = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _remember(self, parts: list[list[str]]) -> None:
+        """Encodes the segments in ``parts`` that are not known yet."""
+        if len(self.place) > REMEMBERED or len(self.spelled) > REMEMBERED_IDS:
+            self._forget()
+        new = list(set().union(*parts).difference(self.place))
+        if new:
+            ids, counts = self.best(new)
+            self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
+            self.spelled, self.counts = np.concatenate([self.spelled, ids]), np.concatenate([self.counts, counts])
+            self.first = np.cumsum(self.counts) - self.counts
 
     def best(self, distinct: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the best spelling of all segments, one after another, and
@@ -74,13 +92,11 @@ class UnigramPieces:
         out: list[np.ndarray] = []
         for block in blocks(texts):
             parts = [segments(t) for t in block]
-            place = {s: k for k, s in enumerate(dict.fromkeys(s for p in parts for s in p))}
-            ids, counts = self.best(list(place)) if place else (np.zeros(0, np.int32), np.zeros(0, np.int64))
-            first = np.cumsum(counts) - counts
+            self._remember(parts)
             for p in parts:
-                used = np.fromiter(map(place.__getitem__, p), np.int64, len(p))
-                n = counts[used]
-                out.append(ids[np.repeat(first[used] - (np.cumsum(n) - n), n) + np.arange(n.sum())])
+                used = np.fromiter(map(self.place.__getitem__, p), np.int64, len(p))
+                n = self.counts[used]
+                out.append(self.spelled[np.repeat(self.first[used] - (np.cumsum(n) - n), n) + np.arange(n.sum())])
         return out
 
     def decode(self, ids: np.ndarray) -> str:
