@@ -226,6 +226,11 @@ def message_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return msg.quality_per_topic(_log(spark, base_dir))
 
 
+def message_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages whose producer key names another carrier than their record."""
+    return msg.key_conflicts(load(spark, base_dir, "keyed_messages"))
+
+
 def approx_carrier_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct carrier codes."""
     return msg.approx_distinct_codes(_log(spark, base_dir))

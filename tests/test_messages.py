@@ -121,3 +121,27 @@ def test_topic_subscription(spark):
     b = log_rows(spark, ["3;a;b;c;4"], topic="other")
     got = [r[0] for r in msg.message_values(a.union(b), ["operator-info"]).collect()]
     assert got == ["1;a;b;c;2"]
+
+
+def test_key_conflicts(spark):
+    # made-up messages: key, value, headers
+    relay = [("producer", b"relay-1"), ("format", b"csv"), ("producer", b"shop-2"), ("Producer", b"x")]
+    cases = [
+        (b"007", b"7;A", relay),
+        (b"8", b"7;A", relay),
+        (b"Orange", b"7", None),
+        (b" 7", b"7;A", []),
+        (b"7", None, [("producer", b"relay-1"), ("producer", None)]),
+        (None, b"7;A", relay),
+    ]
+    rows = [(k, v, "keyed", 0, i, h) for i, (k, v, h) in enumerate(cases)]
+    schema = "key binary, value binary, topic string, partition int, offset long, headers array<struct<key string, value binary>>"
+    found = msg.key_conflicts(spark.createDataFrame(rows + rows, schema)).orderBy("offset").collect()
+    assert [tuple(r)[2:] for r in found] == [(1, 8, 7, "shop-2"), (2, None, 7, None), (3, None, 7, None), (4, 7, None, None)]
+
+
+def test_key_conflicts_over_a_log(spark, data_dir):
+    from sitelens.plans.over_tables import message_key_conflicts
+
+    found = message_key_conflicts(spark, f"{data_dir}/odd")
+    assert found.count() == found.select("topic", "partition", "offset").distinct().count()
