@@ -241,6 +241,7 @@ __all__ = [
     "counts_per_carrier",
     "drop_redeliveries",
     "filter_key_not_null",
+    "key_conflicts",
     "latest_per_carrier_department",
     "message_codes",
     "message_fields",
