@@ -8,13 +8,14 @@ register, and like sets have mostly equal registers.
 1. Documents with equal sets form classes; one document stands for each.
 2. Registers are compared in bands of five.  At a similarity of 0.8 two
    documents share one of the 36 bands in all but one case in a million.
-3. Within a band's bucket, documents are compared with the bucket's leader, not
-   each with each: first with its smallest document, then, where they are not
-   yet in one component with it, with a second leader drawn at random in each
-   bucket.  Work grows with the size of a bucket, not its square.
-4. Pairs whose registers make the similarity unlikely (by the joint likelihood
-   of greater, smaller and equal registers) are dropped, the others are
-   confirmed on their full sets.
+3. Within a band's bucket, documents are first compared with the bucket's
+   smallest document.  Pairs whose registers make the similarity unlikely (by
+   the joint likelihood of greater, smaller and equal registers) are dropped,
+   the others are confirmed on their full sets.
+4. All other pairs of a bucket that are not yet in one component are compared on
+   their full sets, in blocks of bounded size.  Buckets of true copies are one
+   component by then and need no more work; only families of documents that are
+   alike, but not enough, are compared each with each.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ BASE, RATE, TOP = 1.001, 20.0, 65534
 #: a pair goes on unless the threshold is this much less likely, as a logarithm,
 #: than the likeliest similarity: one case in some 10 million
 MARGIN = 14.0
+#: bounds for half a block: documents, and shingles of all of them
+BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1024, 1 << 20
+COLUMNS = 4096
 
 _random = np.random.default_rng(36)
 _LOW, _HIGH = (_random.integers(0, 1 << 32, REGISTERS, dtype=np.uint32) | np.uint32(1) for _ in range(2))
@@ -102,6 +106,75 @@ def full_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), hashes("text").alias("shingles"))
 
 
+def common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements each two of the sets have in common."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, element, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times > 1
+    number, of_shared = np.cumsum(shared) - 1, shared[element]
+    owner, element = owner[of_shared], number[element[of_shared]]
+    order = np.argsort(element, kind="stable")
+    owner, element = owner[order], element[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(shared.sum()), COLUMNS):
+        low, high = np.searchsorted(element, [start, start + COLUMNS])
+        held = np.zeros((len(sets), min(COLUMNS, int(shared.sum()) - start)), np.float32)
+        held[owner[low:high], element[low:high] - start] = 1
+        common += held @ held.T
+    return common
+
+
+def spanning_links(near: np.ndarray) -> list[tuple[int, int]]:
+    """Links of the symmetric matrix ``near`` that connect all that it connects,
+    fewer than it has rows."""
+    found, fresh = [], near.any(1)
+    for root in np.flatnonzero(fresh):
+        ahead = [root] if fresh[root] else []
+        fresh[root] = False
+        while ahead:
+            a = ahead.pop()
+            reached = np.flatnonzero(near[a] & fresh)
+            fresh[reached] = False
+            ahead.extend(reached)
+            found.extend((a, b) for b in reached)
+    return found
+
+
+def links_between(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all documents of a bucket with a similarity of
+    ``percent`` % that are in different components.
+
+    ``members`` has band, doc_id, n_shingles, component, and ``main``: whether
+    that is the component of the bucket's leader.  Documents outside it are
+    split into parts that meet each other and every part of those inside.
+    """
+    parts = lambda side: F.ceil(F.greatest(F.count_if(side) / BLOCK_DOCUMENTS, F.sum(F.when(side, F.col("n_shingles")).otherwise(0)) / BLOCK_SHINGLES)).cast("int")
+    counted = members.groupBy("band").agg(F.count("*").alias("n"), parts(~F.col("main")).alias("outer"), parts(F.col("main")).alias("inner"))
+    mixed_buckets = stored(counted.where("n > 1 AND outer > 0").drop("n"), "mixed-buckets")
+
+    part = F.pmod(F.xxhash64("doc_id"), F.when(F.col("main"), F.col("inner")).otherwise(F.col("outer"))).cast("int")
+    upto = lambda n: F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+    block = lambda x, y: F.struct(x.cast("int").alias("x"), y.cast("int").alias("y"))
+    # a part needs no block of its own if it meets another one
+    others = F.filter(upto(F.col("outer")), lambda i: (i != F.col("part")) | (F.col("outer") + F.col("inner") == 1))
+    with_outer = F.transform(others, lambda i: block(F.least(i, "part"), F.greatest(i, "part")))
+    with_inner = F.transform(upto(F.col("inner")), lambda i: block(F.col("part"), F.col("outer") + i))
+    of_main = F.transform(upto(F.col("outer")), lambda i: block(i, F.col("outer") + F.col("part")))
+    blocks = F.when(F.col("main"), of_main).otherwise(F.concat(with_outer, with_inner))
+    placed = members.join(mixed_buckets, "band").withColumn("part", part)
+    placed = placed.select("band", "doc_id", "component", F.explode(blocks).alias("block")).select("band", "doc_id", "component", "block.*")
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, component = rows["doc_id"].to_numpy(), rows["component"].to_numpy()
+        common, sizes = common_counts(list(rows["shingles"])), rows["shingles"].map(len).to_numpy()
+        near = 100 * common.astype(np.float64) >= percent * (sizes[:, None] + sizes - common)
+        found = spanning_links(near & (component[:, None] != component))
+        return pd.DataFrame([(ids[a], ids[b]) for a, b in found], columns=["a", "b"], dtype="int64")
+
+    whole = placed.join(sets.select("doc_id", "shingles"), "doc_id")
+    return whole.groupBy("band", "x", "y").applyInPandas(compare, "a long, b long")
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for the nodes of ``links`` (a, b): the smallest node
     that can be reached.
@@ -145,9 +218,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
         lambda b: F.xxhash64(b, F.substring("registers", b * (2 * ROWS) + 1, F.lit(2 * ROWS))),
     )
-    banded = classes.select("doc_id", F.explode(keys).alias("band"))
-    drawn = F.min_by("doc_id", F.xxhash64("doc_id", "band"))
-    leaders = banded.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), drawn.alias("second"))
+    banded = classes.select("doc_id", "n_shingles", F.explode(keys).alias("band"))
+    leaders = banded.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
     members = stored(banded.join(leaders.where("n > 1").drop("n"), "band"), "buckets")
 
     wanted = members.select("doc_id").distinct()
@@ -170,10 +242,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     first = stored(confirmed(members.where("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))), "links")
     linked = components(first)
     of = lambda name: linked.select(F.col("node").alias(name), F.col("component").alias(f"{name}_component"))
-    apart = members.where("doc_id != second AND first != second").select("doc_id", "second").distinct()
-    apart = apart.join(of("doc_id"), "doc_id", "left").join(of("second"), "second", "left")
-    apart = apart.where(F.coalesce("doc_id_component", "doc_id") != F.coalesce("second_component", "second"))
-    second = confirmed(apart.select(F.least("doc_id", "second").alias("a"), F.greatest("doc_id", "second").alias("b")))
+    rest = members.where("doc_id != first").join(of("doc_id"), "doc_id", "left").join(of("first"), "first", "left")
+    component = F.coalesce("doc_id_component", "doc_id")
+    main = component == F.coalesce("first_component", "first")
+    rest = stored(rest.select("band", "doc_id", "n_shingles", component.alias("component"), main.alias("main")), "buckets")
+    second = stored(links_between(rest, sets, percent), "links")
     linked = components(first.union(second))
 
     of_class = classes.join(linked, F.col("doc_id") == F.col("node"), "left").select(
