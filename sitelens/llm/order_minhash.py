@@ -42,8 +42,8 @@ def _packed_pairs(word_list: Column) -> Column:
 
 
 def _numbered(pairs: Column) -> Column:
-    """Sorted packed pairs, where the later occurrences of a pair have hashes
-    of their own, none smaller than the first's."""
+    """Sorted packed pairs, where each later occurrence of a pair has a hash of
+    its own, which is as likely to be small as any other."""
 
     def runs(p: Column) -> Column:
         new = lambda x, i: F.when((i == 0) | (_upper(F.get(p, i - 1)) != _upper(x)), i)
@@ -51,7 +51,7 @@ def _numbered(pairs: Column) -> Column:
 
     def counted(p: Column, starts: Column) -> Column:
         end = lambda i: F.coalesce(F.get(starts, i + 1), F.size(p))
-        later = lambda x, n: F.greatest(_upper(x), _upper(F.xxhash64(_upper(x), n))).bitwiseOR(x.bitwiseAND(F.lit(PLACE)))
+        later = lambda x, n: _upper(F.xxhash64(_upper(x), n)).bitwiseOR(x.bitwiseAND(F.lit(PLACE)))
         number = lambda x, n: F.when(n == 0, x).otherwise(later(x, n))
         return F.flatten(F.transform(starts, lambda s, i: F.transform(F.slice(p, s + 1, end(i) - s), number)))
 
@@ -79,18 +79,12 @@ def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
     numbers.  Texts without words, and null, share one fingerprint."""
     content = F.coalesce(F.col(text), F.lit(""))
     steps = docs.withColumn("_omh", _packed_pairs(F.regexp_extract_all(content, F.lit(WORDS), F.lit(0))))
-    # the sample lies below a limit that about 256 pairs of the text stay under;
-    # a text that repeats a few pairs can have too few there, and is taken whole
-    limit = (F.lit(2.0**63) * F.least(F.lit(1.0), 256 / F.greatest(F.size("_omh"), F.lit(1)))).cast("long")
-    steps = steps.withColumn("_limit", limit)
-    few = _numbered(F.sort_array(F.filter("_omh", lambda x: x <= F.col("_limit"))))
-    steps = steps.withColumn("_few", F.filter(few, lambda x: x <= F.col("_limit")))
-    enough = (F.size("_few") >= SAMPLE) | (F.size("_omh") <= 256)
-    steps = steps.withColumn("_omh", F.when(enough, F.col("_few")).otherwise(_numbered(F.sort_array("_omh"))))
+    # all occurrences are numbered before any is left out
+    steps = steps.withColumn("_omh", _numbered(F.sort_array("_omh")))
     steps = steps.withColumn("_omh", F.slice(F.sort_array("_omh"), 1, SAMPLE))
     parts = let(F.col("_omh"), lambda s: F.transform(F.sequence(F.lit(1), F.lit(PARTS)), lambda seed: _part(s, seed)))
     empty = F.array_repeat(F.lit(0).cast("long"), PARTS)
-    return steps.withColumn(name, F.when(F.size("_omh") > 0, parts).otherwise(empty)).drop("_omh", "_limit", "_few")
+    return steps.withColumn(name, F.when(F.size("_omh") > 0, parts).otherwise(empty)).drop("_omh")
 
 
 def likeness(a: Column, b: Column) -> Column:
