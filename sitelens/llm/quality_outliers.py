@@ -14,8 +14,9 @@ and scatter.  Nothing is gathered by group, so a group with most of the
 documents costs no more than any other.
 
 Null or blank text has no words and fails the base limits.  Null languages and
-sources form groups of their own.  Groups of fewer than ``MIN_GROUP`` documents
-have no estimate, and their documents are kept.  Repeated rows are judged alike;
+sources form groups of their own.  Documents in groups of fewer than
+``MIN_GROUP`` are compared with all documents of their language, or with the
+whole corpus where those are too few as well.  Repeated rows are judged alike;
 columns other than those named are not read.
 """
 
@@ -159,7 +160,7 @@ def robust_model(vectors: DataFrame) -> DataFrame:
     names = [f"s{i}" for i in range(len(AXES))] + [f"q{i}{j}" for i, j in PAIRS]
     by, sums = _sums("grp")
     medians = [F.percentile_approx(F.col("x")[i], 0.5, 1000).alias(f"c{i}") for i in range(len(AXES))]
-    first = vectors.groupBy(*by).agg(*sums, *medians).where(F.col("n") >= MIN_GROUP)
+    first = vectors.groupBy(*by).agg(*sums, *medians)
     n, c = F.col("n"), [F.col(f"c{i}") for i in range(len(AXES))]
     middle = [n * c[i] for i in range(len(AXES))] + [n * c[i] * c[j] for i, j in PAIRS]
     starts = F.array(
@@ -181,13 +182,34 @@ def robust_model(vectors: DataFrame) -> DataFrame:
     return stored(model.groupBy("grp").agg(best.alias("best")).select("grp", "best.*"), "group-models")
 
 
+def _wider(group: Column) -> list[Column]:
+    """The group of a language and source, of the language, and of all."""
+    of = lambda level, lang, source: F.struct(F.lit(level).alias("level"), lang.cast("string").alias("lang"), source.cast("string").alias("source"))
+    return [of(0, group["lang"], group["source"]), of(1, group["lang"], F.lit(None)), of(2, F.lit(None), F.lit(None))]
+
+
+def compared_with(judged: DataFrame) -> DataFrame:
+    """For each ``grp`` of ``judged`` (grp, x) the group ``wide`` whose estimate
+    its documents are held against: the narrowest with ``MIN_GROUP`` documents
+    that pass the base limits."""
+    groups = judged.groupBy("grp").agg(F.count("x").alias("n"))
+    in_language = F.sum("n").over(Window.partitionBy("grp.lang"))
+    own, language, everything = _wider(F.col("grp"))
+    enough = F.when(F.col("n") >= MIN_GROUP, own).when(F.col("in_language") >= MIN_GROUP, language)
+    return groups.withColumn("in_language", in_language).select("grp", enough.otherwise(everything).alias("wide"))
+
+
 def quality_verdicts(docs: DataFrame, *keys: str) -> DataFrame:
     """The columns ``keys`` of ``docs`` (text, lang, source) with the five
     counts, base_failed, ``distance`` (Mahalanobis; null where the base limits
-    fail or the group is too small) and ``kept``."""
+    fail) and ``kept``."""
     counts = with_base_limits(text_counts(docs.withColumn("grp", F.struct("lang", "source")), *keys, "grp"))
     judged = stored(counts.withColumn("x", F.when(~F.col("base_failed"), _vector())), "quality-statistics")
-    model = robust_model(judged.where("x IS NOT NULL").select("grp", "x"))
+    wide = stored(compared_with(judged), "groups")
+    members = judged.where("x IS NOT NULL").select(F.explode(F.array(*_wider(F.col("grp")))).alias("grp"), "x")
+    used = wide.select(F.col("wide").alias("grp")).distinct()
+    model = robust_model(stored(members.join(F.broadcast(used), "grp", "left_semi"), "group-members"))
+    judged = judged.join(wide, "grp").drop("grp").withColumnRenamed("wide", "grp")
     distance = F.when(F.col("x").isNotNull(), F.sqrt("d2"))
     return (
         _distances(judged, model)
