@@ -17,12 +17,15 @@ from sitelens.llm import (
     harmonic_packing,
     order_minhash,
     quality_outliers,
+    ranked_search,
     secret_forest,
     set_sketch,
     shuffled_shards,
     token_counts,
     training_order,
     unigram_pieces,
+    url_rules,
+    whitening,
 )
 from sitelens.llm.storage import load
 
@@ -158,3 +161,42 @@ def packed_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+#: host, beginning of the path, verdict
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A row per vector and leading component with the whitened value."""
+    vectors = load(spark, base_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fitted(vectors)
+    columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None:
+        return spark.createDataFrame([], columns)
+    found = whitening.with_whitening(vectors, model)
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.array(*map(F.lit, model.explained))[F.col("at")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best documents for each benchmark item."""
+    return ranked_search.best_documents(_documents(spark, base_dir), load(spark, base_dir, "benchmark"))
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judged(load(spark, base_dir, "pages"), rules, "page_id")
