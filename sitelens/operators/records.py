@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,3 +29,11 @@ def conform_to_record(df: DataFrame, record: T.StructType = SITECOUNT_RECORD) ->
     if missing:
         raise ValueError(f"table lacks record fields {missing}")
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in record.fields])
+
+
+def as_int32(c: str) -> Column:
+    """The column narrowed to a 32-bit integer; a value that does not fit is an
+    error, never wrapped silently."""
+    col = F.col(c)
+    too_large = F.raise_error(F.lit(f"{c} exceeds the 32-bit range of the stored record"))
+    return F.when(col > F.lit(2147483647), too_large).otherwise(col).cast("int").alias(c)

@@ -93,7 +93,8 @@ def coordinate_texts(df: DataFrame, id_col: str = "id_site") -> DataFrame:
     return df.select(F.col(id_col), coordinate_text().alias("coordinates"))
 
 
-def _generation_counts() -> list[Column]:
+def generation_counts() -> list[Column]:
+    """Aggregates that count the sites of each generation in a group."""
     # sum over a 1-or-null indicator: null (not 0) when no row of the group is set
     return [F.sum(flag_indicator(f)).alias(f"nb_sites_{g}") for f, g in zip(FLAG_COLUMNS, GENERATIONS)]
 
@@ -110,7 +111,7 @@ def site_counts(df: DataFrame) -> DataFrame:
     return (
         project_rename(filter_complete_flags(df))
         .groupBy("operateur", "region")
-        .agg(*_generation_counts())
+        .agg(*generation_counts())
     )
 
 
@@ -120,7 +121,7 @@ def site_counts_by(df: DataFrame, carrier_col: str = "nom_op", area_col: str = "
     return (
         filter_complete_flags(df)
         .groupBy(F.col(carrier_col).alias("operateur"), F.col(area_col).alias(area_alias))
-        .agg(*_generation_counts())
+        .agg(*generation_counts())
     )
 
 
@@ -156,7 +157,24 @@ def carrier_site_counts(df: DataFrame, carrier: str) -> DataFrame:
     return (
         filter_complete_flags(filter_carrier(df, carrier))
         .groupBy("nom_reg")
-        .agg(*_generation_counts())
+        .agg(*generation_counts())
+    )
+
+
+def carrier_name_check(sites: DataFrame, carriers: DataFrame) -> DataFrame:
+    """The carrier names that ``sites`` use for each carrier code, against the
+    name in ``carriers`` (code_op as text, nom_op): spellings that differ split a
+    carrier's site counts.
+
+    One row per distinct code and name, null a value of its own, with the number
+    of site rows.  Sites are counted before the join, so a carrier with a third
+    of all sites brings one row per spelling to it.  ``agrees`` is null when
+    either name is.
+    """
+    spellings = sites.groupBy("code_op", "nom_op").agg(F.count(F.lit(1)).alias("site_rows"))
+    names = carriers.select("code_op", F.col("nom_op").alias("current_name"))
+    return spellings.join(names, "code_op", "left").select(
+        "code_op", "nom_op", "site_rows", "current_name", (F.col("nom_op") == F.col("current_name")).alias("agrees")
     )
 
 

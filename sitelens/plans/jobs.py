@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitelens.operators.keyed import SITECOUNT_CATALOG_JSON, Catalog
-from sitelens.operators.records import SITECOUNT_RECORD
+from sitelens.operators.records import SITECOUNT_RECORD, as_int32
 from sitelens.operators.sites import coordinates_as_json, site_coordinates, site_counts
 from sitelens.sinks.files import WriteReport, write_delimited
 from sitelens.sinks.keyed import KeyedTable
@@ -74,17 +74,6 @@ def sites_to_table(spark: SparkSession, extract_path: str, table: str, location:
     return spark.table(table)
 
 
-def _checked_int(c: str) -> F.Column:
-    # narrowing must never wrap silently: a count beyond 32 bits is an error
-    col = F.col(c)
-    return (
-        F.when(col > F.lit(2147483647), F.raise_error(F.lit(f"{c} exceeds the 32-bit range of the stored record")))
-        .otherwise(col)
-        .cast("int")
-        .alias(c)
-    )
-
-
 def site_count_row_key() -> F.Column:
     """Row key of a carrier-and-region count: the pair as a JSON array, so a
     null and an empty name stay distinct, e.g. ``["Orange","Bretagne"]``."""
@@ -98,7 +87,7 @@ def site_counts_records(counts: DataFrame) -> DataFrame:
         site_count_row_key().alias("key"),
         "operateur",
         "region",
-        *[_checked_int(c) for c in ("nb_sites_2g", "nb_sites_3g", "nb_sites_4g")],
+        *[as_int32(c) for c in ("nb_sites_2g", "nb_sites_3g", "nb_sites_4g")],
     )
 
 

@@ -8,7 +8,8 @@ read the mobile-network tables:
   record columns;
 * ``poi_records``: tourism points of interest, every column text;
 * ``sitecount_writes``: puts to the keyed site-count table, numbered by write
-  batch.
+  batch;
+* ``site_extracts``: successive extracts of the site list, one date each.
 
 Queries that write (sinks, tables, keyed tables) put their output in a new
 folder under the session's shared working folder and return what they wrote,
@@ -21,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens import workspace
+from sitelens.operators import extracts, positions, sites
 from sitelens.operators import messages as msg
-from sitelens.operators import sites
 from sitelens.operators.keyed import CARRIER_INFO_CATALOG_JSON, Catalog, latest_row_per_key, project_by_catalog
 from sitelens.operators.records import SITECOUNT_RECORD, conform_to_record
 from sitelens.plans.jobs import SITECOUNT_ORDER, compact_keyed_table, sitecount_table, store_site_counts
@@ -177,6 +178,34 @@ def stored_site_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return store_site_counts(spark, _sites(spark, base_dir), workspace.fresh_dir(spark, "site-counts-keyed"))
 
 
+def carrier_name_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each spelling of a carrier's name in the extract against the current
+    carrier-info record."""
+    return sites.carrier_name_check(_sites(spark, base_dir), carrier_info_backfill(spark, base_dir))
+
+
+# -- successive extracts ---------------------------------------------------------
+
+
+def _extracts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return load(spark, base_dir, "site_extracts")
+
+
+def extract_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sites that each extract adds, removes or changes."""
+    return extracts.extract_changes(_extracts(spark, base_dir))
+
+
+def position_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sites whose planar and geographic positions are over 100 m apart."""
+    return positions.position_conflicts(_extracts(spark, base_dir))
+
+
+def messages_with_site_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each accepted message with the site counts valid when it was sent."""
+    return extracts.messages_with_site_counts(_log(spark, base_dir), _extracts(spark, base_dir))
+
+
 # -- carrier messages ------------------------------------------------------------
 
 
@@ -267,6 +296,11 @@ def approx_poi_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return sites.approx_distinct_count(load(spark, base_dir, "poi_records"), "Nom_du_POI", "distinct_names")
 
 
+def nearest_4g_sites(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nearest 4G site within 2 km of each point of interest."""
+    return positions.nearest_4g_sites(load(spark, base_dir, "poi_records"), _sites(spark, base_dir))
+
+
 # -- site-count writes -----------------------------------------------------------------
 
 

@@ -47,7 +47,12 @@ PAIRS = {
     "carrier_info_snapshot": "carrier_info_current",
     "site_updates_per_month": "site_updates_per_month",
     "site_coordinate_chunks": "site_coordinate_chunks",
+    "carrier_name_check": "carrier_name_check",
+    "extract_changes": "extract_changes",
+    "messages_with_site_counts": "messages_with_site_counts",
 }
+#: distances in metres, which two formulas give alike to a hundredth of a millimetre
+MEASURED = ["nearest_4g_sites", "position_conflicts"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -58,6 +63,14 @@ def test_query_matches_reference_sql(spark, data_dir, scale, query):
     assert msg is None, msg
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("query", MEASURED)
+def test_measured_query_matches_reference_sql(spark, data_dir, scale, query):
+    base = f"{data_dir}/{scale}"
+    msg = compare(getattr(q, query)(spark, base), base, reference_sql(query), digits=5)
+    assert msg is None, msg
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_approximate_counts_within_five_percent(spark, data_dir, scale):
     from pyspark.sql import functions as F
