@@ -40,6 +40,7 @@ _TYPES: dict[str, T.DataType] = {
     "float": T.FloatType(),
     "boolean": T.BooleanType(),
     "binary": T.BinaryType(),
+    "date": T.DateType(),
 }
 
 
@@ -124,6 +125,23 @@ CARRIER_INFO_CATALOG_JSON = json.dumps(
     }
 )
 
+# The site registry's catalog: row key ``site_id`` as text, the site's last known
+# values as they were listed, and the date of the last extract that has it.
+SITE_REGISTRY_CATALOG_JSON = json.dumps(
+    {
+        "table": {"namespace": "operator", "name": "site_registry"},
+        "rowkey": "site_id",
+        "columns": {
+            "site_id": {"cf": "rowkey", "col": "site_id", "type": "string"},
+            "last_listed": {"cf": "listing", "col": "last_listed", "type": "date"},
+        }
+        | {
+            name: {"cf": "site", "col": name, "type": "string"}
+            for name in ("nom_op", "nom_reg", "x_lambert_93", "y_lambert_93", "latitude", "longitude", "site_2g", "site_3g", "site_4g")
+        },
+    }
+)
+
 
 def project_by_catalog(df: DataFrame, catalog: Catalog, keep: Sequence[str] = ()) -> DataFrame:
     """Exactly the catalog's columns, cast to their declared types, each with

@@ -7,11 +7,15 @@ stored result without recomputing the job.
 
 from __future__ import annotations
 
+import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitelens.operators.keyed import SITECOUNT_CATALOG_JSON, Catalog
+from sitelens.operators.extracts import extract_dates
+from sitelens.operators.keyed import SITECOUNT_CATALOG_JSON, Catalog, project_by_catalog
 from sitelens.operators.records import SITECOUNT_RECORD, as_int32
 from sitelens.operators.sites import coordinates_as_json, site_coordinates, site_counts
 from sitelens.sinks.files import WriteReport, write_delimited
@@ -22,6 +26,7 @@ from sitelens.sources.files import read_delimited
 
 SITECOUNT_CATALOG = Catalog.from_json(SITECOUNT_CATALOG_JSON)
 SITECOUNT_ORDER = ("batch_id", "write_id")
+EPOCH = datetime.date(1970, 1, 1)
 
 SITE_COUNTS_SCHEMA = T.StructType(
     [
@@ -91,16 +96,43 @@ def site_counts_records(counts: DataFrame) -> DataFrame:
     )
 
 
-def store_site_counts(spark: SparkSession, sites: DataFrame, keyed_path: str, batch_id: int = 0) -> DataFrame:
-    """Make the keyed site-count table hold the site counts of ``sites``, as
-    write batch ``batch_id``; returns the table's current rows.
-
-    The counts replace all earlier ones: a count without a match is null again,
-    and a group that is no longer in the extract is gone."""
-    table = KeyedTable(spark, keyed_path, SITECOUNT_CATALOG, SITECOUNT_ORDER)
-    records = site_counts_records(site_counts(sites)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    table.write_batches(records.withColumn("write_id", F.lit(0).cast("bigint")), replace_all=True, many_batches=False)
-    return table.current()
+def store_site_counts(spark: SparkSession, sites: DataFrame, path: str) -> DataFrame:
+    """Make the site-count store at ``path`` hold the site counts of ``sites``
+    under their row keys; returns the stored rows.
+
+    The counts replace all earlier ones as a whole: a count without a match is
+    null again, and a group that is no longer in the extract is gone.  Readers see
+    the old counts until the new ones are complete, also when the job fails.
+    """
+    store = SnapshotTable(spark, path)
+    store.publish(site_counts_records(site_counts(sites)))
+    return store.read()
+
+
+def refresh_site_counts(spark: SparkSession, extracts: DataFrame, path: str) -> DataFrame:
+    """Store the site counts of each extract in ``extracts`` in turn, the earliest
+    first; returns the rows read from the store after each, with its date."""
+    read = []
+    for date in extract_dates(extracts):
+        rows = store_site_counts(spark, extracts.where(F.col("extract_date") == date), path)
+        read.append(rows.select(F.lit(date).alias("extract_date"), *rows.columns))
+    nothing = "extract_date date, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SITECOUNT_RECORD.fields)
+    return reduce(DataFrame.union, read, spark.createDataFrame([], nothing))
+
+
+def publish_registry(spark: SparkSession, extracts: DataFrame, table: KeyedTable, snapshot: SnapshotTable) -> DataFrame:
+    """Write each extract to the keyed ``table`` as one batch, the earliest first,
+    and publish its current rows; returns the published table.
+
+    The table's catalog names the row key and the columns.  Batches are numbered
+    by date, so an extract that is written again replaces itself, and values that
+    a later extract lacks stay.
+    """
+    for date in extract_dates(extracts):
+        rows = extracts.where(F.col("extract_date") == date).withColumn("last_listed", F.col("extract_date"))
+        table.write_batch(project_by_catalog(rows, table.catalog, keep=table.order), (date - EPOCH).days)
+    table.compact_to(snapshot)
+    return snapshot.read()
 
 
 def sitecount_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -124,6 +156,8 @@ __all__ = [
     "SITE_COUNTS_SCHEMA",
     "carrier_coordinates_report",
     "compact_keyed_table",
+    "publish_registry",
+    "refresh_site_counts",
     "site_counts_records",
     "site_counts_report",
     "sitecount_table",

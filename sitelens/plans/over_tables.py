@@ -9,6 +9,7 @@ read the mobile-network tables:
 * ``poi_records``: tourism points of interest, every column text;
 * ``sitecount_writes``: puts to the keyed site-count table, numbered by write
   batch;
+* ``sitecount_lookups``: row keys asked for in that table;
 * ``site_extracts``: successive extracts of the site list, one date each.
 
 Queries that write (sinks, tables, keyed tables) put their output in a new
@@ -24,10 +25,25 @@ from pyspark.sql import functions as F
 from sitelens import workspace
 from sitelens.operators import extracts, positions, sites
 from sitelens.operators import messages as msg
-from sitelens.operators.keyed import CARRIER_INFO_CATALOG_JSON, Catalog, latest_row_per_key, project_by_catalog
+from sitelens.operators.keyed import (
+    CARRIER_INFO_CATALOG_JSON,
+    SITE_REGISTRY_CATALOG_JSON,
+    Catalog,
+    latest_row_per_key,
+    project_by_catalog,
+)
 from sitelens.operators.records import SITECOUNT_RECORD, conform_to_record
-from sitelens.plans.jobs import SITECOUNT_ORDER, compact_keyed_table, sitecount_table, store_site_counts
+from sitelens.plans.jobs import (
+    SITECOUNT_ORDER,
+    compact_keyed_table,
+    publish_registry,
+    refresh_site_counts,
+    sitecount_table,
+    store_site_counts,
+)
 from sitelens.sinks.files import write_delimited
+from sitelens.sinks.keyed import KeyedTable
+from sitelens.sinks.snapshot import SnapshotTable
 from sitelens.sinks.tables import append_table, replace_table
 from sitelens.sources.tables import table_scan
 from sitelens.streaming.carrier_info import backfill_carrier_info, carrier_info_table
@@ -206,6 +222,20 @@ def messages_with_site_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return extracts.messages_with_site_counts(_log(spark, base_dir), _extracts(spark, base_dir))
 
 
+def refreshed_site_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The site-count store as read after each extract replaced its contents."""
+    return refresh_site_counts(spark, _extracts(spark, base_dir), workspace.fresh_dir(spark, "site-count-store"))
+
+
+def site_registry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every site ever listed with its last known values, as published from a
+    keyed table that each extract is written to."""
+    catalog = Catalog.from_json(SITE_REGISTRY_CATALOG_JSON)
+    table = KeyedTable(spark, workspace.fresh_dir(spark, "site-registry"), catalog, ["extract_date"])
+    snapshot = SnapshotTable(spark, workspace.fresh_dir(spark, "site-registry-snapshot"))
+    return publish_registry(spark, _extracts(spark, base_dir), table, snapshot)
+
+
 # -- carrier messages ------------------------------------------------------------
 
 
@@ -312,6 +342,16 @@ def sitecount_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.current()
 
 
+def sitecount_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current rows of the row keys asked for, looked up in the published
+    site-count table."""
+    table = sitecount_table(spark, workspace.fresh_dir(spark, "sitecount-keyed"))
+    table.write_batches(_puts(spark, base_dir))
+    snapshot = SnapshotTable(spark, workspace.fresh_dir(spark, "sitecount-snapshot"))
+    table.compact_to(snapshot, buckets=16)
+    return snapshot.lookup(load(spark, base_dir, "sitecount_lookups").select("key"), "key")
+
+
 def latest_puts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The latest whole put per row key."""
     return latest_row_per_key(_puts(spark, base_dir), "key", SITECOUNT_ORDER)

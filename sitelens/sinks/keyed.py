@@ -296,7 +296,8 @@ class KeyedTable:
         types = {c.name: c.data_type for c in cat.columns}
         return cell_values(merged, self.key, names, types).withColumn(self.key, F.col(self.key).cast(types[self.key]))
 
-    def compact_to(self, snapshot: SnapshotTable) -> int:
-        """Publish the current rows as a new version of a plain snapshot
-        table; returns the version number."""
-        return snapshot.publish(self.current())
+    def compact_to(self, snapshot: SnapshotTable, buckets: int | None = None) -> int:
+        """Publish the current rows as a new version of a plain snapshot table;
+        returns the version number.  With ``buckets``, it is laid out in so many
+        folders for lookups by row key."""
+        return snapshot.publish(self.current(), self.key, buckets) if buckets else snapshot.publish(self.current())

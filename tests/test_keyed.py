@@ -14,16 +14,28 @@ PUT_SCHEMA = (
     " batch_id bigint, write_id bigint"
 )
 
-# made-up site counts, as batch 0
-BATCH0 = [
-    ("k1", "orange", "val-perdu", 1, 2, 1, 0, 0),
-    ("k2", "ardoise", "val-perdu", 1, 2, 1, 0, 1),
+# made-up puts, named for what happens to their row
+FIRST = [
+    ("overwritten", "Azur", "Vallon", 40, 31, 12, 0, 10),
+    ("kept", "Cobalt", "Haute-Lande", 8, None, 3, 0, 11),
+    ("completed", "Azur", None, None, 15, None, 0, 12),
 ]
-BATCH1 = [
-    ("k1", "orange", None, 5, None, None, 1, 2),
-    ("k3", "free", "creuse", 7, 8, 9, 1, 3),
-    (None, "nobody", "nowhere", 1, 1, 1, 1, 4),
+SECOND = [
+    ("overwritten", None, None, 44, None, None, 1, 20),
+    ("completed", None, "Marais", 6, None, 2, 1, 21),
+    ("fresh", "Cobalt", "Vallon", 1, 1, None, 1, 22),
+    (None, "Cobalt", "Vallon", 9, 9, 9, 1, 23),
 ]
+CURRENT = {
+    "overwritten": ("overwritten", "Azur", "Vallon", 44, 31, 12),
+    "kept": ("kept", "Cobalt", "Haute-Lande", 8, None, 3),
+    "completed": ("completed", "Azur", "Marais", 6, 15, 2),
+    "fresh": ("fresh", "Cobalt", "Vallon", 1, 1, None),
+}
+
+
+def current(*keys):
+    return sorted((CURRENT[k] for k in keys or CURRENT), key=repr)
 
 
 def rows(df):
@@ -32,35 +44,28 @@ def rows(df):
 
 def test_upsert_replaces_only_written_cells(spark, scratch):
     table = sitecount_table(spark, f"{scratch}/keyed")
-    table.write_batches(spark.createDataFrame(BATCH0, PUT_SCHEMA))
-    report = table.write_batches(spark.createDataFrame(BATCH1, PUT_SCHEMA))
-    assert (report.puts, report.rejected) == (3, 1)
-    expected = sorted(
-        [
-            ("k1", "orange", "val-perdu", 5, 2, 1),
-            ("k2", "ardoise", "val-perdu", 1, 2, 1),
-            ("k3", "free", "creuse", 7, 8, 9),
-        ],
-        key=repr,
-    )
+    table.write_batches(spark.createDataFrame(FIRST, PUT_SCHEMA))
+    report = table.write_batches(spark.createDataFrame(SECOND, PUT_SCHEMA))
+    assert (report.puts, report.rejected) == (4, 1)
+    expected = current()
     assert rows(table.current()) == expected
     # applying batch 1 again changes nothing
-    table.write_batches(spark.createDataFrame(BATCH1, PUT_SCHEMA))
+    table.write_batches(spark.createDataFrame(SECOND, PUT_SCHEMA))
     assert rows(table.current()) == expected
 
 
 def test_upsert_matches_direct_merge_in_any_batch_order(spark, scratch):
-    puts = spark.createDataFrame(BATCH0 + BATCH1, PUT_SCHEMA)
+    puts = spark.createDataFrame(FIRST + SECOND, PUT_SCHEMA)
     direct = rows(latest_value_per_key(puts, "key", [c.name for c in SITECOUNT_CATALOG.value_columns], ["batch_id", "write_id"]))
     table = sitecount_table(spark, f"{scratch}/keyed")
-    table.write_batches(spark.createDataFrame(BATCH1, PUT_SCHEMA))
-    table.write_batches(spark.createDataFrame(BATCH0, PUT_SCHEMA))
+    table.write_batches(spark.createDataFrame(SECOND, PUT_SCHEMA))
+    table.write_batches(spark.createDataFrame(FIRST, PUT_SCHEMA))
     assert rows(table.current()) == direct
 
 
 def test_scan_with_narrower_catalog(spark, scratch):
     table = sitecount_table(spark, f"{scratch}/keyed")
-    table.write_batches(spark.createDataFrame(BATCH0 + BATCH1, PUT_SCHEMA))
+    table.write_batches(spark.createDataFrame(FIRST + SECOND, PUT_SCHEMA))
     catalog = Catalog.from_json(
         json.dumps(
             {
@@ -76,7 +81,7 @@ def test_scan_with_narrower_catalog(spark, scratch):
     )
     got = table.current(catalog)
     assert got.columns == ["key", "operateur", "nb_sites_4g"]
-    assert rows(got) == sorted([("k1", "orange", 1), ("k2", "ardoise", 1), ("k3", "free", 9)], key=repr)
+    assert rows(got) == sorted([(r[0], r[1], r[5]) for r in current()], key=repr)
 
 
 def test_empty_table_reads_empty(spark, scratch):
@@ -86,9 +91,9 @@ def test_empty_table_reads_empty(spark, scratch):
 
 
 def test_latest_whole_put(spark):
-    puts = spark.createDataFrame(BATCH0 + BATCH1, PUT_SCHEMA)
+    puts = spark.createDataFrame(FIRST + SECOND, PUT_SCHEMA)
     got = {r["key"]: tuple(r) for r in latest_row_per_key(puts, "key", ["batch_id", "write_id"]).collect()}
-    assert got["k1"] == ("k1", "orange", None, 5, None, None, 1, 2)
+    assert got["overwritten"] == SECOND[0] and got["kept"] == FIRST[1]
     assert None not in got
 
 
@@ -116,10 +121,10 @@ def test_project_by_catalog_types_and_metadata(spark):
 
 def test_snapshot_versions(spark, scratch):
     table = sitecount_table(spark, f"{scratch}/keyed")
-    table.write_batches(spark.createDataFrame(BATCH0, PUT_SCHEMA))
+    table.write_batches(spark.createDataFrame(FIRST, PUT_SCHEMA))
     snap_path = f"{scratch}/snapshot"
     first = rows(compact_keyed_table(table, snap_path))
-    table.write_batches(spark.createDataFrame(BATCH1, PUT_SCHEMA))
+    table.write_batches(spark.createDataFrame(SECOND, PUT_SCHEMA))
     second = rows(compact_keyed_table(table, snap_path))
     assert first != second
     assert second == rows(table.current())
@@ -147,16 +152,16 @@ def test_hot_key_merges_partially(spark, scratch):
 
 def test_compaction_keeps_rows_and_prunes_reads(spark, scratch):
     table = sitecount_table(spark, f"{scratch}/keyed")
-    table.write_batches(spark.createDataFrame(BATCH0, PUT_SCHEMA))
+    table.write_batches(spark.createDataFrame(FIRST, PUT_SCHEMA))
     before = rows(table.current())
     assert table.compact() == 0
     assert table.compact() is None  # nothing new to fold
     assert rows(table.current()) == before
-    table.write_batches(spark.createDataFrame(BATCH1, PUT_SCHEMA))
+    table.write_batches(spark.createDataFrame(SECOND, PUT_SCHEMA))
     after = rows(table.current())
     assert after == rows(
         latest_value_per_key(
-            spark.createDataFrame(BATCH0 + BATCH1, PUT_SCHEMA), "key",
+            spark.createDataFrame(FIRST + SECOND, PUT_SCHEMA), "key",
             [c.name for c in SITECOUNT_CATALOG.value_columns], ["batch_id", "write_id"],
         )
     )
@@ -166,7 +171,7 @@ def test_compaction_keeps_rows_and_prunes_reads(spark, scratch):
     assert table.base_versions() == [0, 1]
     assert rows(table.current()) == after
     # a replay of a folded batch changes nothing
-    table.write_batches(spark.createDataFrame(BATCH1, PUT_SCHEMA))
+    table.write_batches(spark.createDataFrame(SECOND, PUT_SCHEMA))
     assert rows(table.current()) == after
 
 
@@ -179,9 +184,9 @@ def test_catalog_file_and_text(spark, scratch):
     with open(catalog_path, "w") as f:
         f.write(SITECOUNT_CATALOG_JSON)
     table = KeyedTable.from_catalog_file(spark, f"{scratch}/keyed", catalog_path, ["batch_id", "write_id"])
-    table.write_batches(spark.createDataFrame(BATCH0, PUT_SCHEMA))
+    table.write_batches(spark.createDataFrame(FIRST, PUT_SCHEMA))
     got = keyed_table_scan(spark, f"{scratch}/keyed", SITECOUNT_CATALOG_JSON, ["batch_id", "write_id"])
-    assert rows(got) == sorted([r[:6] for r in BATCH0], key=repr)
+    assert rows(got) == sorted([r[:6] for r in FIRST], key=repr)
 
 
 def test_cli_backfill_and_compact(spark, scratch):
@@ -206,7 +211,7 @@ def test_cli_backfill_and_compact(spark, scratch):
     assert rows(carrier_info_table(spark, f"{scratch}/info").current()) == [("5", "B", "", "r", 2)]
 
     table = sitecount_table(spark, f"{scratch}/keyed")
-    table.write_batches(spark.createDataFrame(BATCH0, PUT_SCHEMA))
+    table.write_batches(spark.createDataFrame(FIRST, PUT_SCHEMA))
     cli.main(["compact", "--table", f"{scratch}/keyed", "--snapshot", f"{scratch}/snap"])
     assert rows(SnapshotTable(spark, f"{scratch}/snap").read()) == rows(table.current())
 
@@ -215,25 +220,25 @@ def test_snapshot_readers_skip_unfinished_versions(spark, scratch):
     import os
 
     snap = SnapshotTable(spark, f"{scratch}/snap")
-    snap.publish(spark.createDataFrame([("k1", 1)], "key string, n int"))
+    snap.publish(spark.createDataFrame([("old", 1)], "key string, n int"))
     # a publish that died half-way: its folder exists without the completion marker
     os.makedirs(f"{scratch}/snap/version=1")
-    spark.createDataFrame([("k9", 9)], "key string, n int").write.parquet(f"{scratch}/snap/version=1/data")
-    assert rows(snap.read()) == [("k1", 1)]
-    assert snap.publish(spark.createDataFrame([("k2", 2)], "key string, n int")) == 2
-    assert rows(snap.read()) == [("k2", 2)]
+    spark.createDataFrame([("half", 9)], "key string, n int").write.parquet(f"{scratch}/snap/version=1/data")
+    assert rows(snap.read()) == [("old", 1)]
+    assert snap.publish(spark.createDataFrame([("new", 2)], "key string, n int")) == 2
+    assert rows(snap.read()) == [("new", 2)]
 
 
 def test_lookup_reads_only_given_keys(spark, scratch):
     table = sitecount_table(spark, f"{scratch}/keyed")
-    table.write_batches(spark.createDataFrame(BATCH0, PUT_SCHEMA))
+    table.write_batches(spark.createDataFrame(FIRST, PUT_SCHEMA))
     table.compact()
-    table.write_batches(spark.createDataFrame(BATCH1, PUT_SCHEMA))
-    got = table.lookup(["k1", "k3", "missing"])
-    assert rows(got) == sorted([("k1", "orange", "val-perdu", 5, 2, 1), ("k3", "free", "creuse", 7, 8, 9)], key=repr)
+    table.write_batches(spark.createDataFrame(SECOND, PUT_SCHEMA))
+    got = table.lookup(["overwritten", "fresh", "missing"])
+    assert rows(got) == current("overwritten", "fresh")
     plan = got._jdf.queryExecution().executedPlan().toString()
     # the key filter reaches both scans, the compacted base and the newer batch
-    assert plan.count("DataFilters: [key#") >= 2 and "IN (k1,k3,missing)" in plan
+    assert plan.count("DataFilters: [key#") >= 2 and "IN (overwritten,fresh,missing)" in plan
 
 
 def test_empty_puts(spark, scratch):
@@ -248,10 +253,10 @@ def test_empty_puts(spark, scratch):
 @pytest.mark.parametrize("limit", [10, 0])
 def test_lookup_by_frame_broadcasts_only_small_key_sets(spark, scratch, limit):
     table = sitecount_table(spark, f"{scratch}/keyed")
-    table.write_batches(spark.createDataFrame(BATCH0 + BATCH1, PUT_SCHEMA))
-    keys = spark.createDataFrame([("k1",), ("k3",), ("k3",), (None,), ("missing",)], "wanted string")
+    table.write_batches(spark.createDataFrame(FIRST + SECOND, PUT_SCHEMA))
+    keys = spark.createDataFrame([("overwritten",), ("fresh",), ("fresh",), (None,), ("missing",)], "wanted string")
     got = table.lookup_frame(keys, broadcast_limit=limit)
-    assert rows(got) == sorted([("k1", "orange", "val-perdu", 5, 2, 1), ("k3", "free", "creuse", 7, 8, 9)], key=repr)
+    assert rows(got) == current("overwritten", "fresh")
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert ("BroadcastHashJoin" in plan or "BroadcastExchange" in plan) == (limit > 0)
 
@@ -260,13 +265,13 @@ def test_compaction_leaves_an_unfinished_base_alone(spark, scratch):
     import os
 
     table = sitecount_table(spark, f"{scratch}/keyed")
-    table.write_batches(spark.createDataFrame(BATCH0, PUT_SCHEMA))
+    table.write_batches(spark.createDataFrame(FIRST, PUT_SCHEMA))
     # a compaction that died half-way: its folder exists without the completion marker
     os.makedirs(f"{scratch}/keyed/_base/upto=0")
     assert table.compact() is None
     assert os.listdir(f"{scratch}/keyed/_base/upto=0") == []
-    assert rows(table.current()) == sorted([r[:6] for r in BATCH0], key=repr)
-    table.write_batches(spark.createDataFrame(BATCH1, PUT_SCHEMA))
+    assert rows(table.current()) == sorted([r[:6] for r in FIRST], key=repr)
+    table.write_batches(spark.createDataFrame(SECOND, PUT_SCHEMA))
     assert table.compact() == 1
 
 
@@ -283,7 +288,7 @@ def test_site_count_row_keys_keep_null_and_empty_apart(spark):
 
 
 def put(key, count, batch):
-    return (key, "orange", "creuse", count, None, None, batch, 0)
+    return (key, "Azur", "Marais", count, None, None, batch, 0)
 
 
 def keys(table):
@@ -335,3 +340,79 @@ def test_stored_site_counts_follow_the_latest_extract(spark, scratch):
     store_site_counts(spark, first, f"{scratch}/counts")
     stored = store_site_counts(spark, second, f"{scratch}/counts").collect()
     assert [(r["operateur"], r["nb_sites_2g"], r["nb_sites_3g"]) for r in stored] == [("Orange", None, 1)]
+
+
+def test_a_failing_refresh_leaves_the_old_counts(spark, scratch):
+    from sitelens.plans.jobs import store_site_counts
+
+    schema = "nom_op string, nom_reg string, site_2g string, site_3g string, site_4g string"
+    stored = store_site_counts(spark, spark.createDataFrame([("Azur", "A", "1", "1", "1")], schema), f"{scratch}/counts")
+    before = rows(stored)
+    # made to fail in its last stage, after others have written files
+    broken = spark.createDataFrame([("Azur", "B", "1", "1", "1")], schema).withColumn(
+        "nom_reg", F.when(F.col("nom_reg") == "B", F.raise_error(F.lit("broken extract")).cast("string"))
+    )
+    with pytest.raises(Exception, match="broken extract"):
+        store_site_counts(spark, broken, f"{scratch}/counts")
+    assert rows(SnapshotTable(spark, f"{scratch}/counts").read()) == before != []
+
+
+def scanned_rows(df):
+    """Rows that the Parquet scans of ``df`` hand on, after it has run."""
+    df.collect()
+
+    def walk(node):
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return walk(node.executedPlan())
+        if name == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        children = node.children()
+        return sum(walk(children.apply(i)) for i in range(children.size()))
+
+    return walk(df._jdf.queryExecution().executedPlan())
+
+
+def test_lookup_reads_only_what_the_keys_need(spark, scratch):
+    n = 200_000
+    table = spark.range(n).select(F.format_string("site-%07d", "id").alias("key"), "id")
+    snap = SnapshotTable(spark, f"{scratch}/snap")
+    spark.conf.set("parquet.block.size", 1 << 16)
+    try:
+        snap.publish(table, "key", buckets=4)
+    finally:
+        spark.conf.unset("parquet.block.size")
+    look = lambda keys: snap.lookup(spark.createDataFrame([(k,) for k in keys], "asked string"), "key")
+    assert snap.read().columns == ["key", "id"] and snap.read().count() == n
+    # one key reads a part of one of the four folders, a key that isn't there next to nothing
+    one = look(["site-0123456", "site-0123456", None, "SITE-0000001", "site-0000001 "])
+    assert rows(one) == [("site-0123456", 123456)]
+    assert scanned_rows(look(["site-0123456"])) < n / 8
+    # more keys than are compared with statistics
+    many = [f"site-{i:07d}" for i in range(0, n, 1000)]
+    assert sorted(r["id"] for r in look(many).collect()) == list(range(0, n, 1000))
+    assert look([None]).count() == 0
+
+
+def test_lookup_in_a_snapshot_without_folders(spark, scratch):
+    snap = SnapshotTable(spark, f"{scratch}/snap")
+    snap.publish(spark.createDataFrame([("a", 1), ("b", 2)], "key string, n int"))
+    assert rows(snap.lookup(spark.createDataFrame([("b",), ("c",)], "key string"), "key")) == [("b", 2)]
+
+
+def test_registry_keeps_sites_and_values_that_later_extracts_lack(spark, scratch):
+    import datetime as dt
+
+    from sitelens.operators.keyed import SITE_REGISTRY_CATALOG_JSON
+    from sitelens.plans.jobs import publish_registry
+    from sitelens.sinks.keyed import KeyedTable
+
+    first, second = dt.date(2026, 1, 1), dt.date(2026, 4, 1)
+    columns = [c for c in Catalog.from_json(SITE_REGISTRY_CATALOG_JSON).schema().names if c not in ("site_id", "last_listed")]
+    made = spark.createDataFrame([(1, first, "Azur", "A"), (1, second, "Cobalt", None), (2, first, None, "B")], "site_id long, extract_date date, nom_op string, nom_reg string")
+    extracts = made.withColumns({c: F.lit(None).cast("string") for c in columns if c not in made.columns})
+    table = KeyedTable(spark, f"{scratch}/registry", Catalog.from_json(SITE_REGISTRY_CATALOG_JSON), ["extract_date"])
+    snap = SnapshotTable(spark, f"{scratch}/snap")
+    for _ in range(2):  # writing and publishing again changes nothing
+        found = publish_registry(spark, extracts, table, snap).select("site_id", "last_listed", "nom_op", "nom_reg")
+        assert rows(found) == [("1", second, "Cobalt", "A"), ("2", first, None, "B")]

@@ -50,6 +50,9 @@ PAIRS = {
     "carrier_name_check": "carrier_name_check",
     "extract_changes": "extract_changes",
     "messages_with_site_counts": "messages_with_site_counts",
+    "sitecount_lookup": "sitecount_lookup",
+    "refreshed_site_counts": "refreshed_site_counts",
+    "site_registry": "site_registry",
 }
 #: distances in metres, which two formulas give alike to a hundredth of a millimetre
 MEASURED = ["nearest_4g_sites", "position_conflicts"]
