@@ -1,150 +1,62 @@
 """Small file-system helpers: existence checks, directory listings and tiny
 marker files.
 
-With a classic session they use Hadoop's FileSystem API through the session's
-Hadoop configuration, so the same calls work on a local disk, HDFS or an
-object store, with one metadata call each.  A session without a JVM gateway
-(Spark Connect) gets the same answers from Spark reads: listings come from
-the ``binaryFile`` source with file contents never read, and markers are
-one-line text datasets.  Only metadata passes through the driver.
-
-Each helper takes an optional ``gateway``: left out, the session's own is
-used when it has one; ``None`` takes the Spark-read path.
+They use Hadoop's FileSystem API through the session's Hadoop configuration, so
+the same calls work on a local disk, HDFS or an object store, with one metadata
+call each.  Only metadata passes through the driver.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
-
-
-_SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?")
-
-
-def _gateway(spark: SparkSession):
-    """The classic session's JVM gateway, or None (Spark Connect)."""
-    try:
-        sc = spark.sparkContext
-        return sc._jvm, sc._jsc
-    except Exception:  # a Connect session has no SparkContext
-        return None
-
 
-def _path(spark: SparkSession, path: str, gateway):
-    jvm, jsc = gateway
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(jsc.hadoopConfiguration()), p
 
+def _path(spark: SparkSession, path: str):
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(sc._jsc.hadoopConfiguration()), p
 
-def _missing(err: AnalysisException) -> bool:
-    for getter in ("getCondition", "getErrorClass"):
-        fn = getattr(err, getter, None)
-        if fn is not None and fn():
-            return fn() == "PATH_NOT_FOUND"
-    return False
 
-
-def _bare(path: str) -> str:
-    """``path`` without scheme and authority, and without outer slashes."""
-    return _SCHEME.sub("", path).strip("/")
-
-
-def _listed_files(spark: SparkSession, path: str) -> list[str] | None:
-    """Paths of the visible files under ``path``, or None when it is absent."""
-    try:
-        found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path")
-        return [r[0] for r in found.collect()]
-    except AnalysisException as err:
-        if _missing(err):
-            return None
-        raise
-
-
-def exists(spark: SparkSession, path: str, gateway=...) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists (a literal path, not a glob)."""
-    gateway = _gateway(spark) if gateway is ... else gateway
-    if gateway is not None:
-        fs, p = _path(spark, path, gateway)
-        return bool(fs.exists(p))
-    return _listed_files(spark, path) is not None
-
+    fs, p = _path(spark, path)
+    return bool(fs.exists(p))
 
-def list_subdirs(spark: SparkSession, path: str, gateway=...) -> list[str]:
-    """Names of the directories directly under ``path`` (empty if absent).
 
-    Without a gateway, a directory shows only when it holds a visible file.
-    """
-    gateway = _gateway(spark) if gateway is ... else gateway
-    if gateway is not None:
-        fs, p = _path(spark, path, gateway)
-        if not fs.exists(p):
-            return []
-        return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-    files = _listed_files(spark, path) or []
-    root = _bare(path)
-    names = set()
-    for f in files:
-        rest = _bare(f)
-        if rest.startswith(root + "/"):
-            parts = rest[len(root) + 1 :].split("/")
-            if len(parts) > 1:
-                names.add(parts[0])
-    return sorted(names)
+def list_subdirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the directories directly under ``path`` (empty if absent)."""
+    fs, p = _path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def read_text(spark: SparkSession, path: str, gateway=...) -> str | None:
-    """The whole content of a small text marker, or None when it is absent."""
-    gateway = _gateway(spark) if gateway is ... else gateway
-    if gateway is not None:
-        fs, p = _path(spark, path, gateway)
-        if not fs.exists(p):
-            return None
-        stream = fs.open(p)
-        try:
-            data = gateway[0].org.apache.commons.io.IOUtils.toByteArray(stream)
-        finally:
-            stream.close()
-        return bytes(data).decode("utf-8")
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The whole content of a small text file, or None when it is absent."""
+    fs, p = _path(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
     try:
-        rows = spark.read.text(path, wholetext=True).where(F.length("value") > 0).collect()
-    except AnalysisException as err:
-        if _missing(err):
-            return None
-        raise
-    if not rows:
-        return ""
-    value = rows[0][0]
-    # the text writer ends the one line it writes with a newline
-    return value[:-1] if value.endswith("\n") else value
+        return bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode("utf-8")
+    finally:
+        stream.close()
 
 
-def write_text_once(spark: SparkSession, path: str, text: str, gateway=...) -> bool:
+def write_text_once(spark: SparkSession, path: str, text: str) -> bool:
     """Create a small text marker unless it exists; True when this call made it."""
-    gateway = _gateway(spark) if gateway is ... else gateway
-    if gateway is not None:
-        fs, p = _path(spark, path, gateway)
-        if fs.exists(p):
-            return False
-        out = fs.create(p, False)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-        return True
-    if exists(spark, path, gateway=None):
+    fs, p = _path(spark, path)
+    if fs.exists(p):
         return False
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
     return True
 
 
-def qualify(spark: SparkSession, path: str, gateway=...) -> str:
-    """The fully qualified form of ``path`` (scheme and authority added);
-    without a gateway, the path as given."""
-    gateway = _gateway(spark) if gateway is ... else gateway
-    if gateway is not None:
-        fs, p = _path(spark, path, gateway)
-        return str(fs.makeQualified(p).toString())
-    return path.rstrip("/")
+def qualify(spark: SparkSession, path: str) -> str:
+    """The fully qualified form of ``path`` (scheme and authority added)."""
+    fs, p = _path(spark, path)
+    return str(fs.makeQualified(p).toString())

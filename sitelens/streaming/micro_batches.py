@@ -89,3 +89,12 @@ def start_stream(
     if query_name:
         writer = writer.queryName(query_name)
     return writer.start()
+
+
+def drained(query: StreamingQuery) -> None:
+    """Let ``query`` process all that its source holds, on its own trigger, then
+    stop it; a failed batch raises."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()

@@ -1,23 +1,19 @@
-"""File-system helpers, with and without the JVM gateway."""
-
-import pytest
+"""File-system helpers."""
 
 from sitelens import fs
 
 
-@pytest.mark.parametrize("gateway", ["classic", "none"])
-def test_helpers_agree(spark, scratch, gateway):
-    g = ... if gateway == "classic" else None
+def test_helpers(spark, scratch):
     base = f"{scratch}/table"
-    assert not fs.exists(spark, base, gateway=g)
-    assert fs.list_subdirs(spark, base, gateway=g) == []
+    assert not fs.exists(spark, base)
+    assert fs.list_subdirs(spark, base) == []
     spark.createDataFrame([(1,)], "n int").write.parquet(f"{base}/batch_id=0")
     spark.createDataFrame([(2,)], "n int").write.parquet(f"{base}/batch_id=1")
-    assert fs.exists(spark, base, gateway=g)
-    assert sorted(fs.list_subdirs(spark, base, gateway=g)) == ["batch_id=0", "batch_id=1"]
+    assert fs.exists(spark, base)
+    assert sorted(fs.list_subdirs(spark, base)) == ["batch_id=0", "batch_id=1"]
     marker = f"{scratch}/marker"
-    assert fs.read_text(spark, marker, gateway=g) is None
-    assert fs.write_text_once(spark, marker, "/some/table", gateway=g)
-    assert not fs.write_text_once(spark, marker, "/other/table", gateway=g)
-    assert fs.read_text(spark, marker, gateway=g) == "/some/table"
-    assert fs.qualify(spark, base, gateway=g).endswith("/table")
+    assert fs.read_text(spark, marker) is None
+    assert fs.write_text_once(spark, marker, "/some/table")
+    assert not fs.write_text_once(spark, marker, "/other/table")
+    assert fs.read_text(spark, marker) == "/some/table"
+    assert fs.qualify(spark, base).endswith("/table")
