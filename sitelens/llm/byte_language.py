@@ -10,7 +10,9 @@ then read whole.
 
 from __future__ import annotations
 
-import re
+import random
+import string
+from collections import Counter
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -29,10 +31,12 @@ EXCERPT = 256
 STEPS, BATCH, RATE = 300, 96, 0.02
 #: what text without letters is called
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+#: the class of text in none of the learned languages
+OTHER = "\0other"
 BLOCK = 2048
-#: a document whose likeliest language is less likely than this is rejected
-MIN_SCORE = 0.3
+#: first and last letter of scripts that text in other languages is made of; those
+#: that the learned languages use are left out
+SCRIPTS = ["αω", "ая", "את", "بي", "अह", "กฮ", "ぁん", "ァヴ", "一龥", "가힣", "აჰ", "աֆ"]
 
 
 def windows(text: str) -> np.ndarray:
@@ -181,7 +185,7 @@ def with_language(docs: DataFrame, net: ByteNetwork | None) -> DataFrame:
     @F.pandas_udf("lang_pred string, score double")
     def language(text: pd.Series) -> pd.DataFrame:
         names, scores = np.full(len(text), UNDETERMINED, object), np.zeros(len(text))
-        known = [i for i, t in enumerate(text) if net and t and LETTER.search(t)]
+        known = [i for i, t in enumerate(text) if net and t and any(map(str.isalpha, t))]
         for i in range(0, len(known), 256):
             rows = known[i : i + 256]
             found = net.pooled([text.iloc[k] for k in rows])
@@ -195,14 +199,46 @@ def with_language(docs: DataFrame, net: ByteNetwork | None) -> DataFrame:
     )
 
 
-def fitted(docs: DataFrame) -> ByteNetwork | None:
-    """A network trained on a sample of ``docs``; None without usable rows."""
+def other_excerpts(excerpts: list[tuple[str, str]], seed: int = 0) -> list[tuple[str, str]]:
+    """Text in none of the languages of ``excerpts``, about as much as of one of
+    them: their own words with the letters exchanged for others, random letters,
+    and words in other scripts."""
+    r = random.Random(seed)
+    used = Counter(c for text, _ in excerpts for c in text.lower() if c.isalpha())
+    common = [c for c, n in used.items() if n > sum(used.values()) / 10_000]
+    scripts = [range(ord(a), ord(b) + 1) for a, b in SCRIPTS if not any(a <= c <= b for c in common)]
+
+    def exchanged(text: str) -> str:
+        letters = string.ascii_lowercase
+        return text.lower().translate(dict(zip(map(ord, letters), r.sample(letters, len(letters)))))
+
+    def random_words(alphabet) -> str:
+        return " ".join("".join(map(chr, r.choices(alphabet, k=r.randint(2, 9)))) for _ in range(EXCERPT // 6))
+
+    made = []
+    for text, _ in r.sample(excerpts, min(len(excerpts), PER_LANGUAGE)):
+        kinds = [lambda: exchanged(text), lambda: random_words(range(97, 123))]
+        # half of the text is in Latin letters
+        made.append(r.choice(kinds)() if not scripts or r.random() < 0.5 else random_words(r.choice(scripts)))
+    return [(text, OTHER) for text in made]
+
+
+def fitted(docs: DataFrame, with_other: bool = False) -> ByteNetwork | None:
+    """A network trained on a sample of ``docs``, ``with_other`` with a class for
+    text in none of their languages; None without usable rows."""
     excerpts = training_excerpts(docs)
-    return trained(excerpts) if excerpts else None
+    if not excerpts:
+        return None
+    return trained(excerpts + other_excerpts(excerpts) if with_other else excerpts)
 
 
 def in_a_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text has no letters or looks like none
-    of the languages."""
-    named = with_language(docs, fitted(docs)).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_SCORE))
-    return named.select(docs.columns)
+    """``docs`` without the rows whose text has no letters or is in none of the
+    languages that the corpus names.  Without any named language nothing can be
+    said, and all text with letters stays."""
+    net = fitted(docs, with_other=True)
+    if net is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    keyed = docs.select(F.struct("*").alias("_row"), "text")
+    named = with_language(keyed, net).where(~F.col("lang_pred").isin(UNDETERMINED, OTHER))
+    return named.select("_row.*")

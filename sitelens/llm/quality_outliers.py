@@ -224,4 +224,4 @@ def without_low_quality(docs: DataFrame) -> DataFrame:
     Rows are told apart by what they are judged by, not by doc_id."""
     keyed = docs.withColumn("_key", F.xxhash64("text", F.struct("lang", "source")))
     rejected = quality_verdicts(keyed, "_key").where("NOT kept").select("_key").distinct()
-    return keyed.join(rejected, "_key", "left_anti").select(docs.columns)
+    return keyed.join(rejected, "_key", "left_anti").select([f"`{c}`" for c in docs.columns])

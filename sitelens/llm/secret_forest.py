@@ -1,18 +1,25 @@
 """Finding credentials in texts, with a random forest against false positives.
 
-Every long run of characters that a key could consist of is a candidate.  Most
-are long words, paths or identifiers; a random forest tells them from secrets by
-their length, how often letters and digits alternate, how much of them looks
-like words, whether they are part of a path or address, and what stands next to
-them.  It is trained on findings with a label (``secret``).  Without reviewed
-ones, ``assumed_findings`` labels a bounded sample of the corpus by a strict
-rule.
+A candidate is the value behind a credential's name or an authorization scheme,
+the password in an address, or any long run of characters that a key could consist
+of.  Most are words, paths, digests or placeholders; a random forest tells them
+from secrets by their length, how often letters and digits alternate, how much of
+them looks like words, whether they are part of a path or address, and what
+stands next to them.  It is trained on findings with a label (``secret``).  Without
+reviewed ones, ``example_findings`` puts made-up credentials and look-alikes into
+text, where it is known which is which, and adds long runs of the corpus itself.
+
+Null and empty texts have no candidates, and empty tables no findings.  Repeated
+rows have theirs each.  Columns other than those named pass through unread.
 """
 
 from __future__ import annotations
 
+import random
 import re
-from collections import Counter
+import string
+import uuid
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -23,23 +30,51 @@ from pyspark.sql import functions as F
 
 from sitelens.llm.storage import drawn, stored
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/=_.~-]{20,}")
-#: words that name a credential
-NAMES = re.compile(r"(?i)(token|secret|passw|pwd|api.?key|auth|credential|private.?key|access.?key)")
-ASSIGNED = re.compile(r"""[=:]\s*["']?$""")
+#: parts of names for credentials, and the words before one in a header
+STEMS = ("token", "secret", "passw", "passphrase", "pwd", "apikey", "api_key", "api-key", "api key", "auth", "credential", "private_key", "access_key", "accesskey")
+SCHEMES = ("bearer", "basic")
+NAMED = re.compile(rf"""(?i)(?:{"|".join(STEMS)})[\w.-]{{0,40}}["']?[ \t]*(?:=>|:=|[:=])[ \t]*["'`]?(?!(?:{"|".join(SCHEMES)})\s)([^\s"'`,;<>]{{8,}})""")
+IN_HEADER = re.compile(rf"(?i)\b(?:{'|'.join(SCHEMES)})[ \t]+([A-Za-z0-9+/_.~-]{{16,}}=*)")
+IN_ADDRESS = re.compile(r"://[^\s/:@]{0,64}:([^\s/@]{6,})@")
+LONG = re.compile(r"[A-Za-z0-9+/_.~-]{20,}={0,2}")
+#: published beginnings of providers' keys, and of signed tokens
+ISSUED = re.compile(r"(?:AKIA|ASIA)[A-Z0-9]{16}\b|gh[opsu]_\w{36}|xox[abprs]-\w|AIza[\w-]{35}|sk[-_]\w{16}|eyJ[\w-]{8,}\.")
+ASSIGNED = re.compile(r"""[=:]\s*["'`]?$""")
 CONTEXT = 40
 REPLACEMENT = "[SECRET]"
-SAMPLE_FINDINGS = 20000
+SAMPLE_FINDINGS = 4000
 WORD = re.compile("[a-z]{3,19}")
 COMMON_SHARE = 1e-5
-FEATURES = ("length", "transitions", "digits", "words", "path", "named", "assigned", "quoted", "address")
+FEATURES = ("length", "transitions", "digits", "words", "path", "named", "assigned", "quoted", "address", "issued", "hexadecimal", "marks")
+
+
+def candidates(text: str) -> list[tuple[int, int, bool]]:
+    """Start and end of everything in ``text`` that may be a credential, and
+    whether what stands before it says so."""
+    lower, taken = text.lower(), []
+    for pattern, signs in ((NAMED, STEMS), (IN_HEADER, SCHEMES), (IN_ADDRESS, ("://",))):
+        if any(sign in lower for sign in signs):
+            taken += [(m.start(), *m.span(1)) for m in pattern.finditer(text)]
+    found, end = [], 0
+    for whole, start, stop in sorted(taken):
+        if start >= end:
+            found.append((whole, start, stop))
+            end = stop
+    named = iter([*found, (len(text) + 1,) * 3])
+    out, ahead = [(start, stop, True) for _, start, stop in found], next(named)
+    for m in LONG.finditer(text):
+        while ahead[2] <= m.start():
+            ahead = next(named)
+        if m.end() <= ahead[0]:
+            out.append((*m.span(), False))
+    return sorted(out)
 
 
 def _kind(c: str) -> int:
     return 0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3
 
 
-def features(text: str, start: int, end: int, dictionary: frozenset[str]) -> list[float]:
+def features(text: str, start: int, end: int, named: bool, dictionary: frozenset[str]) -> list[float]:
     """The forest's view of text[start:end]; ``dictionary`` holds the triples
     of letters that are common in words."""
     value, before, after = text[start:end], text[max(0, start - CONTEXT) : start], text[end : end + 1]
@@ -50,25 +85,29 @@ def features(text: str, start: int, end: int, dictionary: frozenset[str]) -> lis
         sum(a != b for a, b in zip(kinds, kinds[1:])) / len(value),
         kinds.count(0) / len(value),
         sum(t in dictionary for t in triples) / max(1, len(triples)),
-        value.count("/") + value.count("."),
-        float(bool(NAMES.search(before))),
+        (value.count("/") + value.count(".")) / len(value),
+        float(named),
         float(bool(ASSIGNED.search(before))),
-        float(before[-1:] in ("'", '"') and after == before[-1:]),
+        float(before[-1:] in ("'", '"', "`") and after == before[-1:]),
         float("://" in before[-12:] or before[-1:] in ("@", "/", "?", "&")),
+        float(bool(ISSUED.match(value))),
+        float(all(c in string.hexdigits + "-" for c in value)),
+        sum(value.count(c) for c in "(){}$[]%") / len(value),
     ]
 
 
+def _described(text: str | None, dictionary: frozenset[str]) -> list[tuple[int, int, list[float]]]:
+    """Start, length and features of the candidates in ``text``."""
+    return [(start, end - start, features(text, start, end, named, dictionary)) for start, end, named in candidates(text or "")]
+
+
 def findings(docs: DataFrame, dictionary: frozenset[str]) -> DataFrame:
     """The candidates in ``docs`` (doc_id, text): ``start`` and ``length`` in
     characters, and their features.  Null texts have none."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [
-                (doc_id, m.start(), m.end() - m.start(), features(text, m.start(), m.end(), dictionary))
-                for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"])
-                for m in CANDIDATE.finditer(text or "")
-            ]
+            rows = [(doc_id, *found) for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]) for found in _described(text, dictionary)]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "features"])
 
     schema = "doc_id long, start int, length int, features array<double>"
@@ -93,16 +132,64 @@ def word_triples(docs: DataFrame) -> frozenset[str]:
     return frozenset(triple for triple, n in found if n >= COMMON_SHARE * total)
 
 
-def assumed_findings(found: DataFrame) -> DataFrame:
-    """A random sample of ``findings`` labelled by rule: a secret is assigned
-    to a name for a credential and has digits in it; about 20,000 of each."""
+def _example(r: random.Random, word, secret: bool) -> str:
+    """A line with a made-up credential, or with something that looks like one."""
+    some = lambda alphabet, least, most: "".join(r.choices(alphabet, k=r.randint(least, most)))
+    letters, digits = string.ascii_letters + string.digits, string.digits
+    key = lambda: some(letters, 20, 44)
+    password = lambda: some(letters + "!@#%^&*_-+", 8, 20)
+    digest = lambda: some("0123456789abcdef", *r.choice([(32, 32), (40, 40), (64, 64)]))
+    either_case = lambda s: r.choice([str, str.upper, str.title])(s)
+    name = either_case(r.choice(["", "my_", "db.", "client_"]) + r.choice(["token", "secret", "password", "api_key", "access_key", "auth_token", "passwd"]))
+    mark = r.choice(["", '"', "'"])
+    assigned = lambda value: f"{name}{r.choice(['=', ' = ', ': ', ':', ' => '])}{mark}{value}{mark}"
+    if secret:
+        issued = lambda: r.choice(["AKIA" + some(string.ascii_uppercase + digits, 16, 16), "ghp_" + some(letters, 36, 36), "sk-" + some(letters, 24, 48), "AIza" + some(letters, 35, 35)])
+        value = r.choice([
+            lambda: assigned(r.choice([digest, digest, key, password])()),
+            lambda: f"{either_case('authorization')}: {either_case(r.choice(SCHEMES))} {r.choice([digest, key])()}",
+            lambda: f"https://{word()}:{password().replace('@', '')}@{word()}.example/",
+            issued,
+        ])
+    else:
+        value = r.choice([
+            lambda: assigned(r.choice([word() + word(), f"{word()}.{word()}()", "${" + word().upper() + "}", f"<{word()}>", "*" * 12, f"/{word()}/{word()}/{word()}"])),
+            lambda: f"{r.choice(['commit', 'sha256', 'id', word()])}{r.choice([' ', ': ', '='])}{digest()}",
+            lambda: f"{word()} {uuid.UUID(int=r.getrandbits(128))}",
+            lambda: f"/{word()}/{word()}/{word()}/{word()}-{some(digits, 1, 8)}.{word()[:3]}",
+            lambda: f"https://{word()}.example/{word()}/{some(letters, 8, 30)}",
+            lambda: "".join(word() for _ in range(5)),
+            lambda: f"{some(digits, 4, 4)}-{some(digits, 2, 2)}-{some(digits, 2, 2)}-{word()}-{word()}_{word()}",
+        ])
+    return f"{word()} {word()} {value()} {word()}"
+
+
+def example_findings(dictionary: frozenset[str], seed: int = 0) -> list[tuple[list[float], bool]]:
+    """Features and label of the candidates in ``SAMPLE_FINDINGS`` made-up lines,
+    half of them with a credential.  Their words are chains of common triples."""
+    r, after = random.Random(seed), defaultdict(list)
+    for triple in sorted(dictionary):
+        after[triple[:2]].append(triple[2])
+    starts = sorted(after) or ["wo"]
+
+    def word() -> str:
+        made = r.choice(starts)
+        for _ in range(r.randint(2, 8)):
+            made += r.choice(after.get(made[-2:], "r"))
+        return made
+
+    lines = [(_example(r, word, secret), secret) for secret in (True, False) for _ in range(SAMPLE_FINDINGS // 2)]
+    return [(found[2], secret) for line, secret in lines for found in _described(line, dictionary)]
+
+
+def training_findings(found: DataFrame, dictionary: frozenset[str]) -> DataFrame:
+    """Examples, and about as many long runs of the corpus's own ``findings``
+    that nothing calls a credential."""
     f = {name: F.col("features")[i] for i, name in enumerate(FEATURES)}
-    secret = (f["named"] > 0) & (f["assigned"] > 0) & (f["digits"] > 0)
-    labelled = found.withColumn("secret", secret)
-    rows, secrets = labelled.agg(F.count("*"), F.count_if("secret")).first()
-    random = F.xxhash64("doc_id", "start", "length")
-    in_sample = F.when(F.col("secret"), drawn(random, SAMPLE_FINDINGS, secrets)).otherwise(drawn(random, SAMPLE_FINDINGS, rows - secrets))
-    return labelled.where(in_sample)
+    plain = found.where((f["named"] == 0) & (f["issued"] == 0))
+    own = plain.where(drawn(F.xxhash64("doc_id", "start", "length"), SAMPLE_FINDINGS, plain.count()))
+    examples = found.sparkSession.createDataFrame(example_findings(dictionary), "features array<double>, secret boolean")
+    return examples.union(own.select("features", F.lit(False)))
 
 
 def trained(labelled: DataFrame, seed: int = 0) -> RandomForestClassificationModel | bool:
@@ -113,7 +200,7 @@ def trained(labelled: DataFrame, seed: int = 0) -> RandomForestClassificationMod
     if len(kinds) < 2:
         return bool(kinds and kinds[0])
     rows = labelled.select(F.col("secret").cast("double").alias("label"), array_to_vector("features").alias("features"))
-    return RandomForestClassifier(numTrees=20, maxDepth=5, seed=seed, featureSubsetStrategy="sqrt").fit(rows)
+    return RandomForestClassifier(numTrees=40, maxDepth=8, seed=seed, featureSubsetStrategy="sqrt").fit(rows)
 
 
 def judged(found: DataFrame, forest: RandomForestClassificationModel | bool) -> DataFrame:
@@ -130,8 +217,9 @@ def judged(found: DataFrame, forest: RandomForestClassificationModel | bool) ->
 def scanned(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """All candidates in ``docs`` (doc_id, text) with the forest's verdict, a
     row each; ``labelled`` are reviewed findings to train on."""
-    found = stored(findings(docs, word_triples(docs)), "findings")
-    return judged(found, trained(assumed_findings(found) if labelled is None else labelled))
+    dictionary = word_triples(docs)
+    found = stored(findings(docs, dictionary), "findings")
+    return judged(found, trained(training_findings(found, dictionary) if labelled is None else labelled))
 
 
 def without_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
@@ -156,5 +244,5 @@ def without_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataF
     hit = both.where("_spans IS NOT NULL").withColumn("text", cleaned("text", "_spans"))
     if "n_chars" in docs.columns:
         hit = hit.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    clean = both.where("_spans IS NULL")
-    return clean.select(docs.columns).union(hit.select(docs.columns))
+    clean, kept = both.where("_spans IS NULL"), [f"`{c}`" for c in docs.columns]
+    return clean.select(kept).union(hit.select(kept))

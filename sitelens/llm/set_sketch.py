@@ -265,4 +265,4 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80)
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     found = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), words, percent)
     copies = found.where("NOT kept").select(F.col("doc_id").alias("_key")).distinct()
-    return keyed.join(copies, "_key", "left_anti").dropDuplicates(["_key"]).select(docs.columns)
+    return keyed.join(copies, "_key", "left_anti").dropDuplicates(["_key"]).select([f"`{c}`" for c in docs.columns])

@@ -39,33 +39,37 @@ def shuffled(
     of ``shards`` folders, read back with ``shard`` and ``slot``, the place in
     the shard from 0.
 
-    ``size`` names the column with a record's bytes.  Repeated keys share a
-    shard but are spread over its buckets; null is a key like any other.  The
-    names shard, bucket, place and slot are taken: such columns are replaced.
+    ``size`` names the column with a record's bytes.  The order follows from the
+    rows and ``seed`` alone, not from how the table was cut into tasks.  Repeated
+    keys share a shard but are spread over its buckets, unless the whole rows are
+    equal; null is a key like any other.  An empty table gives an empty result.
+    Columns named shard and slot are replaced, all others pass through.
     """
-    docs = docs.drop("shard", "bucket", "place", "slot")
+    docs = docs.drop("shard", "slot")
     total = docs.agg(F.sum(size)).first()[0] or 0
     buckets = max(1, -(-total // (shards * bucket_bytes)))
-    position = F.monotonically_increasing_id()
+    order = F.xxhash64(F.lit(seed), key, *[F.col(f"`{c}`") for c in docs.columns])
     scattered = docs.select(
-        shard_of(F.col(key), shards, seed).alias("shard"),
-        F.struct(F.xxhash64(F.lit(seed), key, position).alias("order"), F.struct("*").alias("row")).alias("record"),
-    ).withColumn("bucket", F.pmod("record.order", F.lit(buckets)).cast("int"))
+        (shard_of(F.col(key), shards, seed) * buckets + F.pmod(order, F.lit(buckets))).cast("int").alias("_bucket"),
+        F.struct(order.alias("order"), F.struct("*").alias("row")).alias("_record"),
+    )
     by_order = lambda a, b: F.when(a["order"] < b["order"], -1).when(a["order"] > b["order"], 1).otherwise(0)
     # sorted first, so the outcome does not depend on the order of arrival
-    records = F.array_sort(F.collect_list("record"), by_order)
+    records = F.array_sort(F.collect_list("_record"), by_order)
     path = path or workspace.fresh_dir(docs.sparkSession, "shuffled")
-    (
-        scattered.groupBy("shard", "bucket")
-        .agg(records.alias("records"))
-        .select("shard", "bucket", F.posexplode(F.shuffle("records", F.lit(seed))).alias("place", "record"))
-        .select("shard", "bucket", "place", "record.row.*")
-        .write.partitionBy("shard")
-        .parquet(path)
+    placed = (
+        # each bucket is a task of its own, whose random numbers start from the seed
+        scattered.repartitionById(shards * buckets, "_bucket")
+        .groupBy("_bucket")
+        .agg(records.alias("_records"))
+        .select("_bucket", F.posexplode(F.shuffle("_records", F.lit(seed))).alias("_place", "_record"))
+        .select(F.floor(F.col("_bucket") / buckets).cast("int").alias("shard"), "_bucket", "_place", "_record.row.*")
     )
-    written = docs.sparkSession.read.parquet(path)
-    counts = written.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
-    before = F.sum("n").over(Window.partitionBy("shard").orderBy("bucket")) - F.col("n")
+    placed.write.partitionBy("shard").parquet(path)
+    written = docs.sparkSession.read.schema(placed.schema).parquet(path)
+    counts = written.groupBy("shard", "_bucket").agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("shard").orderBy("_bucket")) - F.col("n")
     # written, so that its size is known before it is joined to the records
-    firsts = stored(counts.select("shard", "bucket", before.alias("first")), "places")
-    return written.join(firsts, ["shard", "bucket"]).withColumn("slot", F.col("first") + F.col("place")).drop("bucket", "place", "first")
+    firsts = stored(counts.select("shard", "_bucket", before.alias("_first")), "places")
+    found = written.join(firsts, ["shard", "_bucket"]).withColumn("slot", F.col("_first") + F.col("_place"))
+    return found.drop("_bucket", "_place", "_first")
