@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens import workspace
-from sitelens.operators import extracts, positions, sites
+from sitelens.operators import extracts, outlines, overlaps, positions, sites
 from sitelens.operators import messages as msg
 from sitelens.operators.keyed import (
     CARRIER_INFO_CATALOG_JSON,
@@ -194,6 +194,11 @@ def stored_site_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return store_site_counts(spark, _sites(spark, base_dir), workspace.fresh_dir(spark, "site-counts-keyed"))
 
 
+def carrier_outlines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The corners of the outline of each carrier's sites per region."""
+    return outlines.carrier_outlines(_sites(spark, base_dir))
+
+
 def carrier_name_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each spelling of a carrier's name in the extract against the current
     carrier-info record."""
@@ -222,6 +227,12 @@ def messages_with_site_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return extracts.messages_with_site_counts(_log(spark, base_dir), _extracts(spark, base_dir))
 
 
+def site_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many sites each carrier kept between any two extracts, estimated from
+    stored summaries."""
+    return overlaps.overlap_estimates(workspace.stored(overlaps.site_summaries(_extracts(spark, base_dir)), "site-summaries"))
+
+
 def refreshed_site_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The site-count store as read after each extract replaced its contents."""
     return refresh_site_counts(spark, _extracts(spark, base_dir), workspace.fresh_dir(spark, "site-count-store"))
