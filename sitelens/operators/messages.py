@@ -202,20 +202,26 @@ def quality_per_topic(df: DataFrame) -> DataFrame:
     )
 
 
+def producer(headers: str = "headers") -> Column:
+    """The sender that a record's headers name: the last ``producer`` header, since
+    a relay puts its own before the sender's; null without one."""
+    senders = F.filter(headers, lambda h: h["key"] == "producer")
+    return decode_value(F.get(senders, F.size(senders) - 1)["value"])
+
+
 def key_conflicts(df: DataFrame) -> DataFrame:
     """The messages of a log with headers whose producer key does not name the
     carrier in the record, with the ``producer`` that sent them.
 
     Key and leading field are compared as 32-bit integers; one that is none
     conflicts with anything.  Messages without a key are left out, redelivered
-    copies count once.  Of several ``producer`` headers the last one counts.
+    copies count once.
     """
-    senders = F.filter("headers", lambda h: h["key"] == "producer")
     found = df.where(F.col("key").isNotNull()).select(
         *POSITION,
         parse_int32(decode_value("key")).alias("key_code"),
         parse_int32(leading_field(decode_value("value"))).alias("code_op"),
-        decode_value(F.get(senders, F.size(senders) - 1)["value"]).alias("producer"),
+        producer().alias("producer"),
     )
     return drop_redeliveries(found.where(~F.coalesce(F.col("key_code") == F.col("code_op"), F.lit(False))))
 
@@ -249,6 +255,7 @@ __all__ = [
     "message_values",
     "parse_records",
     "parse_records_strict",
+    "producer",
     "quality_per_topic",
     "quarantine_rows",
     "record_order",

@@ -29,6 +29,14 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 
+#: the log of producers that set headers, as the source gives it on request
+HEADERS_LOG_SCHEMA = T.StructType(
+    [
+        *LOG_SCHEMA.fields,
+        T.StructField("headers", T.ArrayType(T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())])), True),
+    ]
+)
+
 
 def kafka_stream(
     spark: SparkSession,
