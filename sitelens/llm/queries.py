@@ -7,6 +7,8 @@ finding.  Long outputs (ids, texts) are reduced to their checksums.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -33,6 +35,11 @@ SHARDS = 40
 TOKEN_LIMIT = 4096
 
 
+def reference_sql(name: str) -> str:
+    """The SQL text ``sql/<name>.sql``, which states what a query returns."""
+    return (Path(__file__).parent / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return load(spark, base_dir, "documents")
 
