@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens import workspace
-from sitelens.operators import extracts, outlines, overlaps, positions, sites
+from sitelens.operators import coverage, extracts, outlines, overlaps, positions, sites
 from sitelens.operators import messages as msg
 from sitelens.operators.keyed import (
     CARRIER_INFO_CATALOG_JSON,
@@ -222,6 +222,11 @@ def position_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return positions.position_conflicts(_extracts(spark, base_dir))
 
 
+def coverage_islands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The area of continuous 4G coverage of each 4G site, per extract."""
+    return coverage.coverage_islands(_extracts(spark, base_dir))
+
+
 def messages_with_site_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each accepted message with the site counts valid when it was sent."""
     return extracts.messages_with_site_counts(_log(spark, base_dir), _extracts(spark, base_dir))
@@ -342,6 +347,11 @@ def nearest_4g_sites(spark: SparkSession, base_dir: str) -> DataFrame:
     return positions.nearest_4g_sites(load(spark, base_dir, "poi_records"), _sites(spark, base_dir))
 
 
+def upgrade_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 sites whose upgrade to 4G covers the most places, in order."""
+    return coverage.upgrade_plan(load(spark, base_dir, "poi_records"), _sites(spark, base_dir))
+
+
 # -- site-count writes -----------------------------------------------------------------
 
 

@@ -48,6 +48,7 @@ PAIRS = {
     "site_updates_per_month": "site_updates_per_month",
     "site_coordinate_chunks": "site_coordinate_chunks",
     "carrier_name_check": "carrier_name_check",
+    "coverage_islands": "coverage_islands",
     "extract_changes": "extract_changes",
     "messages_with_site_counts": "messages_with_site_counts",
     "sitecount_lookup": "sitecount_lookup",
