@@ -7,11 +7,11 @@ they stand in the text, and hashes the two together.  Two texts agree in a part
 if they share the picked pairs in the same order, so moved passages count as
 changes, unlike with sets of pairs.
 
-The parts choose among the ``SAMPLE`` pairs with the smallest hashes of the
-text, which is a random sample that like texts share.  Long runs without white
-space are cut every 16 characters, and the characters beyond the alphabetic
-scripts (U+2000 and up, ideographs among them) are words of their own, so texts
-in scripts without spaces have words too.
+Words stand between white space.  In scripts that set none (ideographs, Thai and
+others) and in runs of over 32 characters every character is a word, so a
+character put into such a text changes only the pairs around it.
+
+Repeated rows get equal fingerprints, and a column of the same name is replaced.
 """
 
 from __future__ import annotations
@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 
 from sitelens.llm.native import let
 
-WORDS = r"[!-\u1FFF]{1,16}|\S"
+WORDS = r"(?<!\S)[!-\u0DFF\u1200-\u167F\u1E00-\u206F]{1,32}+(?!\S)|\S"
 PARTS = 16
-SAMPLE = 48
 #: the lower bits of a packed number hold a position, the upper ones a hash
 PLACE_BITS = 24
 PLACE = (1 << PLACE_BITS) - 1
@@ -58,33 +57,31 @@ def _numbered(pairs: Column) -> Column:
     return let(pairs, lambda p: let(runs(p), lambda starts: counted(p, starts)))
 
 
-def _part(sample: Column, seed: Column) -> Column:
-    """One part: the two smallest of the sample under ``seed``, in text order."""
-    # the index in the sample takes the place of the position
-    hashed = F.transform(sample, lambda x, i: _upper(F.xxhash64(_upper(x), seed)).bitwiseOR(i.cast("long")))
+def _part(pairs: Column, hashes: Column, seed: Column) -> Column:
+    """One part: the two of all ``pairs`` that are smallest under ``seed``, in
+    text order.  ``hashes`` are the pairs without their positions."""
 
     def tuple_hash(h: Column) -> Column:
-        first = F.array_min(h)
-        second = let(first, lambda f: F.coalesce(F.array_min(F.filter(h, lambda x: x != f)), f))
-        at = lambda x: F.get(sample, x.bitwiseAND(F.lit(PLACE)).cast("int"))
+        at = lambda x: F.get(pairs, (F.array_position(h, x) - 1).cast("int"))
         place = lambda x: x.bitwiseAND(F.lit(PLACE))
         ordered = lambda a, b: F.when(place(a) <= place(b), F.xxhash64(_upper(a), _upper(b))).otherwise(F.xxhash64(_upper(b), _upper(a)))
-        return let(at(first), lambda a: let(at(second), lambda b: ordered(a, b)))
+        second = lambda first: F.coalesce(F.array_min(F.array_remove(h, first)), first)
+        return let(F.array_min(h), lambda first: let(at(first), lambda a: let(at(second(first)), lambda b: ordered(a, b))))
 
-    return let(hashed, tuple_hash)
+    return let(F.transform(hashes, lambda x: F.xxhash64(x, seed)), tuple_hash)
 
 
 def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
     """``docs`` with ``name``, the fingerprint of the column ``text``: 16
-    numbers.  Texts without words, and null, share one fingerprint."""
+    numbers.  Texts without words, and null, share one fingerprint; an empty
+    table stays empty."""
     content = F.coalesce(F.col(text), F.lit(""))
     steps = docs.withColumn("_omh", _packed_pairs(F.regexp_extract_all(content, F.lit(WORDS), F.lit(0))))
-    # all occurrences are numbered before any is left out
     steps = steps.withColumn("_omh", _numbered(F.sort_array("_omh")))
-    steps = steps.withColumn("_omh", F.slice(F.sort_array("_omh"), 1, SAMPLE))
-    parts = let(F.col("_omh"), lambda s: F.transform(F.sequence(F.lit(1), F.lit(PARTS)), lambda seed: _part(s, seed)))
+    steps = steps.withColumn("_omh_hashes", F.transform("_omh", _upper))
+    parts = F.transform(F.sequence(F.lit(1), F.lit(PARTS)), lambda seed: _part(F.col("_omh"), F.col("_omh_hashes"), seed))
     empty = F.array_repeat(F.lit(0).cast("long"), PARTS)
-    return steps.withColumn(name, F.when(F.size("_omh") > 0, parts).otherwise(empty)).drop("_omh")
+    return steps.withColumn(name, F.when(F.size("_omh") > 0, parts).otherwise(empty)).drop("_omh", "_omh_hashes")
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -29,6 +29,7 @@ from sitelens.llm import (
     url_rules,
     whitening,
 )
+from sitelens.llm.native import let
 from sitelens.llm.storage import load
 
 SHARDS = 40
@@ -107,7 +108,15 @@ def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+#: documents in a range of ids, and the most ranges there are: beyond that they
+#: grow, and their sorts spill
 ROWS_PER_RANGE = 4096
+MAX_RANGES = 1 << 16
+
+
+def _constant(numbers: list, kind: str) -> Column:
+    """One array literal, however many numbers it has."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{kind}>")
 
 
 def _range_of(number: Column, cuts: list[int]) -> Column:
@@ -115,9 +124,8 @@ def _range_of(number: Column, cuts: list[int]) -> Column:
     ``number``, found in two steps of about the root of their count."""
     step = int(len(cuts) ** 0.5) + 1
     below = lambda some: F.size(F.filter(some, lambda c: c <= number))
-    all_cuts = F.array(*map(F.lit, cuts))
-    coarse = below(F.array(*map(F.lit, cuts[::step]))) - 1
-    return coarse * step + below(F.slice(all_cuts, coarse * step + 1, F.lit(step))) - 1
+    coarse = below(_constant(cuts[::step], "long")) - 1
+    return let(coarse, lambda c: c * step + below(F.slice(_constant(cuts, "long"), c * step + 1, F.lit(step))) - 1)
 
 
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -130,13 +138,13 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     docs = _documents(spark, base_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows, least = docs.agg(F.count("*"), F.min("doc_id")).first()
-    ranges = max(1, rows // ROWS_PER_RANGE)
-    shares = [i / ranges for i in range(1, ranges)]
-    inner = docs.agg(F.percentile_approx("doc_id", shares, 100 * ranges)).first()[0] if shares else []
+    ranges = max(1, min(rows // ROWS_PER_RANGE, MAX_RANGES))
+    shares = _constant([i / ranges for i in range(1, ranges)], "double")
+    inner = docs.agg(F.percentile_approx("doc_id", shares, 100 * ranges)).first()[0] if ranges > 1 else []
     cuts = sorted({least or 0, *inner})
 
     place = _range_of(F.col("doc_id"), cuts)
-    before = F.when(F.col("doc_id").isin(cuts), F.pmod(F.col("range") - 1, F.lit(len(cuts))))
+    before = F.when(F.get(_constant(cuts, "long"), F.col("range")) == F.col("doc_id"), F.pmod(F.col("range") - 1, F.lit(len(cuts))))
     marked = order_minhash.with_fingerprint(docs, "text", "print").withColumn("range", place.cast("int"))
     copies = F.array_compact(F.array(F.struct(F.col("range"), F.lit(False).alias("copy")), F.when(before.isNotNull(), F.struct(before.alias("range"), F.lit(True).alias("copy")))))
     spread = marked.withColumn("to", F.explode(copies)).select("doc_id", "text", "print", "to.*")
