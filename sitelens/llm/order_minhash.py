@@ -7,6 +7,9 @@ they stand in the text, and hashes the two together.  Two texts agree in a part
 if they share the picked pairs in the same order, so moved passages count as
 changes, unlike with sets of pairs.
 
+The greatest hashes are as random a choice as the smallest, so each seed serves
+two parts (min-max hashing), which halves the hashing.
+
 Words stand between white space.  In scripts that set none (ideographs, Thai and
 others) and in runs of over 32 characters every character is a word, so a
 character put into such a text changes only the pairs around it.
@@ -16,6 +19,8 @@ Repeated rows get equal fingerprints, and a column of the same name is replaced.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,18 +62,20 @@ def _numbered(pairs: Column) -> Column:
     return let(pairs, lambda p: let(runs(p), lambda starts: counted(p, starts)))
 
 
-def _part(pairs: Column, hashes: Column, seed: Column) -> Column:
-    """One part: the two of all ``pairs`` that are smallest under ``seed``, in
-    text order.  ``hashes`` are the pairs without their positions."""
+def _two_parts(pairs: Column, hashes: Column, seed: Column) -> Column:
+    """Two parts: of all ``pairs`` the two that are smallest under ``seed``, and
+    the two that are greatest, both in text order.  ``hashes`` are the pairs
+    without their positions."""
 
-    def tuple_hash(h: Column) -> Column:
+    def tuple_hash(h: Column, end: Callable[[Column], Column]) -> Column:
         at = lambda x: F.get(pairs, (F.array_position(h, x) - 1).cast("int"))
         place = lambda x: x.bitwiseAND(F.lit(PLACE))
         ordered = lambda a, b: F.when(place(a) <= place(b), F.xxhash64(_upper(a), _upper(b))).otherwise(F.xxhash64(_upper(b), _upper(a)))
-        second = lambda first: F.coalesce(F.array_min(F.array_remove(h, first)), first)
-        return let(F.array_min(h), lambda first: let(at(first), lambda a: let(at(second(first)), lambda b: ordered(a, b))))
+        second = lambda first: F.coalesce(end(F.array_remove(h, first)), first)
+        return let(end(h), lambda first: let(at(first), lambda a: let(at(second(first)), lambda b: ordered(a, b))))
 
-    return let(F.transform(hashes, lambda x: F.xxhash64(x, seed)), tuple_hash)
+    both = lambda h: F.array(tuple_hash(h, F.array_min), tuple_hash(h, F.array_max))
+    return let(F.transform(hashes, lambda x: F.xxhash64(x, seed)), both)
 
 
 def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
@@ -79,7 +86,8 @@ def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
     steps = docs.withColumn("_omh", _packed_pairs(F.regexp_extract_all(content, F.lit(WORDS), F.lit(0))))
     steps = steps.withColumn("_omh", _numbered(F.sort_array("_omh")))
     steps = steps.withColumn("_omh_hashes", F.transform("_omh", _upper))
-    parts = F.transform(F.sequence(F.lit(1), F.lit(PARTS)), lambda seed: _part(F.col("_omh"), F.col("_omh_hashes"), seed))
+    seeds = F.sequence(F.lit(1), F.lit(PARTS // 2))
+    parts = F.flatten(F.transform(seeds, lambda seed: _two_parts(F.col("_omh"), F.col("_omh_hashes"), seed)))
     empty = F.array_repeat(F.lit(0).cast("long"), PARTS)
     return steps.withColumn(name, F.when(F.size("_omh") > 0, parts).otherwise(empty)).drop("_omh", "_omh_hashes")
 
