@@ -55,9 +55,10 @@ def _numbered(pairs: Column) -> Column:
 
     def counted(p: Column, starts: Column) -> Column:
         end = lambda i: F.coalesce(F.get(starts, i + 1), F.size(p))
-        later = lambda x, n: _upper(F.xxhash64(_upper(x), n)).bitwiseOR(x.bitwiseAND(F.lit(PLACE)))
-        number = lambda x, n: F.when(n == 0, x).otherwise(later(x, n))
-        return F.flatten(F.transform(starts, lambda s, i: F.transform(F.slice(p, s + 1, end(i) - s), number)))
+        later = lambda x, n: _upper(F.xxhash64(_upper(x), n + 1)).bitwiseOR(x.bitwiseAND(F.lit(PLACE)))
+        # most pairs occur once and are only copied
+        repeats = F.transform(starts, lambda s, i: F.when(end(i) - s > 1, F.transform(F.slice(p, s + 2, end(i) - s - 1), later)))
+        return F.concat(F.transform(starts, lambda s: F.get(p, s)), F.flatten(F.array_compact(repeats)))
 
     return let(pairs, lambda p: let(runs(p), lambda starts: counted(p, starts)))
 
