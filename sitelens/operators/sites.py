@@ -207,17 +207,19 @@ def _point_chunks(df: DataFrame, keys: Sequence[str], point: Column, chunk: Colu
     return df.groupBy(*keys, chunk.alias("chunk")).agg(F.sort_array(F.collect_list(point)).alias("coordinates"))
 
 
-def site_coordinate_chunks(df: DataFrame, carrier: str) -> DataFrame:
+def site_coordinate_chunks(df: DataFrame, carrier: str, prefix: int = CHUNK_PREFIX) -> DataFrame:
     """One carrier's ``"x, y"`` texts per region, as sorted chunks: one row
-    per (region, chunk), where the chunk is the texts' first characters.
+    per (region, chunk), where the chunk is the texts' first ``prefix``
+    characters.
 
     Concatenating a region's chunks in ascending chunk order gives the
     region's whole sorted list (as :func:`site_coordinates` returns it), but
-    no row has to hold a whole region, so this form has no size limit: use it
-    when a region's list would not fit in one row.
+    no row has to hold a whole region: use it when a region's list would not fit
+    in one row.  Chunks grow with the number of sites; a greater ``prefix`` makes
+    more and smaller ones.  Only equal texts always share a chunk.
     """
     text = coordinate_text()
-    return _point_chunks(filter_carrier(df, carrier), ["nom_reg"], text, _prefix(text))
+    return _point_chunks(filter_carrier(df, carrier), ["nom_reg"], text, _prefix(text, prefix))
 
 
 def site_coordinates(df: DataFrame, carrier: str) -> DataFrame:

@@ -155,15 +155,15 @@ def test_chunked_coordinate_lists_match_sorted(spark, points):
 
 
 @FAST
-@given(points=st.lists(st.tuples(st.sampled_from(["r1", "r2", None]), coord, coord), min_size=1, max_size=40))
-def test_chunks_concatenate_to_the_whole_list(spark, points):
+@given(points=st.lists(st.tuples(st.sampled_from(["r1", "r2", None]), coord, coord), min_size=1, max_size=40), prefix=st.integers(1, 9))
+def test_chunks_concatenate_to_the_whole_list(spark, points, prefix):
     from sitelens.operators import sites
 
     df = spark.createDataFrame([("Orange", r, x, y) for r, x, y in points], "nom_op string, nom_reg string, x_lambert_93 string, y_lambert_93 string")
     whole = {r["nom_reg"]: r["coordinates"] for r in sites.site_coordinates(df, "orange").collect()}
     joined = {}
     chunks = sorted(
-        ((r["nom_reg"], r["chunk"], r["coordinates"]) for r in sites.site_coordinate_chunks(df, "orange").collect()),
+        ((r["nom_reg"], r["chunk"], r["coordinates"]) for r in sites.site_coordinate_chunks(df, "orange", prefix).collect()),
         key=lambda t: (repr(t[0]), t[1] is not None, t[1] or ""),
     )
     for reg, _, coords in chunks:
