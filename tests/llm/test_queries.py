@@ -1,5 +1,7 @@
 """The corpus queries and the whole pipeline over folders of tables."""
 
+import hashlib
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -29,6 +31,21 @@ def test_one_row_per_document(spark, data_dir, name):
     assert sorted(r[0] for r in getattr(queries, name)(spark, folder).select("doc_id").collect()) == sorted(ids)
 
 
+@pytest.mark.parametrize("scale, rows_per_range", [("sf0.001", 7), ("sf0.001", 4096), ("odd", 7)])
+def test_edited_texts_take_the_beginning_of_the_next_document(spark, data_dir, monkeypatch, scale, rows_per_range):
+    monkeypatch.setattr(queries, "ROWS_PER_RANGE", rows_per_range)
+    folder = f"{data_dir}/{scale}"
+    docs = sorted((r["doc_id"], r["text"] or "") for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect())
+    expected = {}
+    for (i, text), (_, following) in zip(docs, docs[1:] + docs[:1]):
+        cut = len(text) // 4
+        expected[i] = (len(text), hashlib.sha256((text[: len(text) - cut] + following[:cut]).encode()).hexdigest())
+    found = queries.document_fingerprints(spark, folder).collect()
+    assert len(found) == len(docs) and {r["doc_id"]: (r["n_chars"], r["edited_sha256"]) for r in found} == expected
+    by_text = dict(docs)
+    assert len({(by_text[r["doc_id"]], r["fingerprint"]) for r in found}) == len(set(by_text.values()))
+
+
 def test_pipeline_with_extra_columns_and_without_documents(spark, data_dir, scratch):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").withColumns({c: F.lit("clash") for c in ("score", "first", "a.b")})
     docs.write.parquet(f"{scratch}/some/documents.parquet")
