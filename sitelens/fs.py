@@ -56,6 +56,12 @@ def write_text_once(spark: SparkSession, path: str, text: str) -> bool:
     return True
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made."""
+    fs, p = _path(spark, path)
+    fs.delete(p, True)
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """The fully qualified form of ``path`` (scheme and authority added)."""
     fs, p = _path(spark, path)

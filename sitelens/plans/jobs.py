@@ -148,6 +148,13 @@ def compact_keyed_table(table: KeyedTable, snapshot_path: str) -> DataFrame:
     return snapshot.read()
 
 
+def kept_versions(table: KeyedTable) -> DataFrame:
+    """The rows of every version that the keyed table keeps, with the version."""
+    read = [table.as_of(v).select(F.lit(v).cast("bigint").alias("version"), "*") for v in table.written_batches()]
+    nothing = table.current().limit(0).select(F.lit(None).cast("bigint").alias("version"), "*")
+    return reduce(DataFrame.union, read) if read else nothing
+
+
 __all__ = [
     "COORDINATES_REPORT_SCHEMA",
     "SITECOUNT_CATALOG",
@@ -156,6 +163,7 @@ __all__ = [
     "SITE_COUNTS_SCHEMA",
     "carrier_coordinates_report",
     "compact_keyed_table",
+    "kept_versions",
     "publish_registry",
     "refresh_site_counts",
     "site_counts_records",

@@ -36,6 +36,7 @@ from sitelens.operators.records import SITECOUNT_RECORD, conform_to_record
 from sitelens.plans.jobs import (
     SITECOUNT_ORDER,
     compact_keyed_table,
+    kept_versions,
     publish_registry,
     refresh_site_counts,
     sitecount_table,
@@ -363,6 +364,15 @@ def sitecount_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.current()
 
 
+def sitecount_versions(spark: SparkSession, base_dir: str, keep: int = 3) -> DataFrame:
+    """The ``keep`` newest versions of the keyed site-count table after its older
+    history was pruned: the rows as they stood after each batch."""
+    table = sitecount_table(spark, workspace.fresh_dir(spark, "sitecount-keyed"))
+    table.write_batches(_puts(spark, base_dir))
+    table.prune(keep)
+    return kept_versions(table)
+
+
 def sitecount_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current rows of the row keys asked for, looked up in the published
     site-count table."""

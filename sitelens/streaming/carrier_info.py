@@ -31,7 +31,7 @@ from sitelens.functions.messages import decode_value, is_well_formed, record_col
 from sitelens.operators.keyed import CARRIER_INFO_CATALOG_JSON, Catalog, project_by_catalog
 from sitelens.operators.messages import ORDER, POSITION, parse_records
 from sitelens.sinks.keyed import KeyedTable
-from sitelens.streaming.micro_batches import bind_checkpoint, bound_checkpoint, restore_binding, skip_empty, start_stream
+from sitelens.streaming.micro_batches import bind_checkpoint, skip_empty, start_stream
 
 CARRIER_INFO_CATALOG = Catalog.from_json(CARRIER_INFO_CATALOG_JSON)
 AUDIT_COLUMNS = ("code_op", "nom_op", "nom_dep", "nom_reg", "insee_dep")
@@ -49,8 +49,8 @@ class CarrierInfoIngest:
 
     ``quarantine_path`` switches on quarantine mode: only well-formed messages
     reach the audit and the keyed table, the rest are set aside and never fail
-    the run.  ``compact_every`` folds the keyed table's batches into a
-    compacted base every so many micro-batches, so reads do not slow down as
+    the run.  ``compact_every`` merges the keyed table's batches into
+    one snapshot every so many micro-batches, so reads do not slow down as
     the stream runs.  ``audit_files_per_batch`` bounds the audit files each
     micro-batch writes.
     """
@@ -151,6 +151,7 @@ class CarrierInfoIngest:
 def backfill_carrier_info(spark: SparkSession, log: DataFrame, table_path: str) -> DataFrame:
     """Rebuild the keyed carrier-info table at ``table_path`` from a whole
     retained log in one batch run, replacing its contents; returns its rows.
+    Readers see the old contents until the new ones are complete.
 
     Parsing, filtering and the per-key merge run as one job: a partial merge
     on each task, one shuffle on ``code_op``, one write.
@@ -159,10 +160,6 @@ def backfill_carrier_info(spark: SparkSession, log: DataFrame, table_path: str)
     # records with a null code are rejected by the table after it counts them,
     # which keeps the filter above the parsing: each message is parsed once
     records = project_by_catalog(parse_records(log, keep=ORDER), CARRIER_INFO_CATALOG, keep=ORDER)
-    # below every batch of an ingest, so none of them overwrites it; a table
-    # that a checkpoint writes stays tied to it
-    bound = bound_checkpoint(spark, table_path)
+    # below every batch of an ingest, so none of them overwrites it
     table.write_batches(records.withColumn("_backfill", F.lit(-1)), "_backfill", replace_all=True, many_batches=False)
-    if bound is not None:
-        restore_binding(spark, table_path, bound)
     return table.current()

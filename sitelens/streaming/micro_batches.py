@@ -43,16 +43,6 @@ def bind_checkpoint(spark: SparkSession, checkpoint: str, sink_path: str) -> Non
         raise ValueError(f"table {sink_path} is written by checkpoint {bound_ckpt}, not {ckpt_q}")
 
 
-def bound_checkpoint(spark: SparkSession, sink_path: str) -> str | None:
-    """The checkpoint that writes the table at ``sink_path``, if there is one."""
-    return fs.read_text(spark, f"{sink_path}/{_BINDING_FILE}")
-
-
-def restore_binding(spark: SparkSession, sink_path: str, checkpoint: str) -> None:
-    """Tie a table to its checkpoint again after its contents were replaced."""
-    fs.write_text_once(spark, f"{sink_path}/{_BINDING_FILE}", checkpoint)
-
-
 def skip_empty(sink: Callable[[DataFrame, int], None], persist: bool = True) -> Callable[[DataFrame, int], None]:
     """Wrap a batch sink so that it runs only for non-empty batches.
 

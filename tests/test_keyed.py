@@ -168,7 +168,7 @@ def test_compaction_keeps_rows_and_prunes_reads(spark, scratch):
     plan = table.current()._jdf.queryExecution().executedPlan().toString()
     assert "batch_id=0" not in plan  # the folded batch is not even listed
     assert table.compact() == 1
-    assert table.base_versions() == [0, 1]
+    assert table.merged_upto() == 1
     assert rows(table.current()) == after
     # a replay of a folded batch changes nothing
     table.write_batches(spark.createDataFrame(SECOND, PUT_SCHEMA))
@@ -261,15 +261,17 @@ def test_lookup_by_frame_broadcasts_only_small_key_sets(spark, scratch, limit):
     assert ("BroadcastHashJoin" in plan or "BroadcastExchange" in plan) == (limit > 0)
 
 
-def test_compaction_leaves_an_unfinished_base_alone(spark, scratch):
+def test_compaction_leaves_an_unfinished_snapshot_alone(spark, scratch):
     import os
 
     table = sitecount_table(spark, f"{scratch}/keyed")
     table.write_batches(spark.createDataFrame(FIRST, PUT_SCHEMA))
     # a compaction that died half-way: its folder exists without the completion marker
-    os.makedirs(f"{scratch}/keyed/_base/upto=0")
-    assert table.compact() is None
-    assert os.listdir(f"{scratch}/keyed/_base/upto=0") == []
+    unfinished = f"{scratch}/keyed/_merged/upto=0/version=0"
+    os.makedirs(unfinished)
+    assert table.merged_upto() is None
+    assert table.compact() == 0
+    assert os.listdir(unfinished) == []
     assert rows(table.current()) == sorted([r[:6] for r in FIRST], key=repr)
     table.write_batches(spark.createDataFrame(SECOND, PUT_SCHEMA))
     assert table.compact() == 1
@@ -301,9 +303,10 @@ def test_a_late_batch_survives_a_compaction(spark, scratch):
     table.compact()
     table.write_batch(spark.createDataFrame([put("three", 3, 3)], PUT_SCHEMA), 3)
     assert keys(table) == ["five", "three"]
-    assert table.compact() == 5
-    assert table.base_versions() == [5]
-    assert keys(table) == ["five", "three"]
+    # it was merged at once: one snapshot holds both
+    assert table.compact() is None
+    assert table.merged_upto() == 5
+    assert "batch_id=" not in table.current()._jdf.queryExecution().executedPlan().toString()
 
 
 def test_a_rewritten_batch_replaces_its_compacted_rows(spark, scratch):
@@ -314,6 +317,66 @@ def test_a_rewritten_batch_replaces_its_compacted_rows(spark, scratch):
     assert keys(table) == ["new"]
 
 
+def test_pruning_keeps_the_newest_versions(spark, scratch):
+    import os
+
+    from sitelens.sinks.keyed import PrunedBatchError
+
+    puts = [put("a", 1, 1), put("b", 2, 2), put("a", 3, 4), put("c", None, 7), put("b", 5, 9)]
+    table = sitecount_table(spark, f"{scratch}/keyed")
+    table.write_batches(spark.createDataFrame(puts, PUT_SCHEMA))
+    table.compact()
+    versions = {b: rows(table.as_of(b)) for b in (4, 7, 9)}
+    assert [(r[0], r[3]) for r in versions[4]] == [("a", 3), ("b", 2)]
+    for _ in range(2):  # pruning again changes nothing
+        assert table.prune(3) == []
+        assert table.written_batches() == [4, 7, 9]
+        assert {b: rows(table.as_of(b)) for b in (4, 7, 9)} == versions
+        assert rows(table.current()) == versions[9]
+        assert sorted(d for d in os.listdir(f"{scratch}/keyed") if d.startswith("batch")) == ["batch_id=4", "batch_id=7", "batch_id=9"]
+    # neither a pruned batch nor a new one among them can be written
+    for late in (2, 3):
+        with pytest.raises(PrunedBatchError):
+            table.write_batch(spark.createDataFrame([put("late", 1, late)], PUT_SCHEMA), late)
+        with pytest.raises(PrunedBatchError):
+            table.write_batches(spark.createDataFrame([put("late", 1, late), put("new", 1, 12)], PUT_SCHEMA))
+    with pytest.raises(ValueError, match="not kept"):
+        table.as_of(2)
+    # a kept batch can be corrected, which shows in its own and later versions
+    table.write_batch(spark.createDataFrame([put("a", 30, 4)], PUT_SCHEMA), 4)
+    assert [[r[3] for r in rows(table.as_of(b))][0] for b in (4, 7, 9)] == [30, 30, 30]
+    assert [(r[0], r[3]) for r in rows(table.current())] == [("a", 30), ("b", 5), ("c", None)]
+
+
+def test_pruning_names_folders_of_earlier_runs(spark, scratch):
+    import os
+
+    sitecount_table(spark, f"{scratch}/keyed").write_batches(spark.createDataFrame(FIRST + SECOND, PUT_SCHEMA))
+    table = sitecount_table(spark, f"{scratch}/keyed")  # as a later run sees it
+    assert table.prune(1) == [f"{scratch}/keyed/batch_id=0"]
+    assert os.path.isdir(f"{scratch}/keyed/batch_id=0")
+    assert table.written_batches() == [1]
+    assert rows(table.current()) == current()
+    with pytest.raises(ValueError):
+        table.prune(0)
+
+
+def test_a_failing_replacement_leaves_the_old_history(spark, scratch):
+    table = sitecount_table(spark, f"{scratch}/keyed")
+    table.write_batches(spark.createDataFrame(FIRST, PUT_SCHEMA))
+    before = rows(table.current())
+    # made to fail while its rows are written
+    broken = spark.createDataFrame(SECOND, PUT_SCHEMA).withColumn("region", F.raise_error(F.lit("broken puts")).cast("string"))
+    with pytest.raises(Exception, match="broken puts"):
+        table.write_batches(broken, replace_all=True)
+    assert rows(table.current()) == before
+    table.write_batches(spark.createDataFrame([put("only", 1, 0)], PUT_SCHEMA), replace_all=True)
+    assert keys(table) == ["only"]
+    # later batches add to the new history
+    table.write_batch(spark.createDataFrame([put("next", 1, 1)], PUT_SCHEMA), 1)
+    assert keys(table) == ["next", "only"]
+
+
 def test_an_ingest_keeps_an_earlier_backfill(spark, scratch):
     from sitelens.streaming.carrier_info import backfill_carrier_info, carrier_info_table
 

@@ -52,6 +52,7 @@ PAIRS = {
     "extract_changes": "extract_changes",
     "messages_with_site_counts": "messages_with_site_counts",
     "sitecount_lookup": "sitecount_lookup",
+    "sitecount_versions": "sitecount_versions",
     "refreshed_site_counts": "refreshed_site_counts",
     "site_registry": "site_registry",
 }

@@ -160,7 +160,7 @@ def test_stream_with_compaction_equals_without(spark, scratch):
         spark, f"{scratch}/c/table", f"{scratch}/c/audit", f"{scratch}/c/ckpt", compact_every=2, audit_files_per_batch=1
     )
     run(spark, compacting, log_path)
-    assert compacting.table.base_versions() == [1]
+    assert compacting.table.merged_upto() == 1
     assert rows(compacting.current()) == rows(plain.current())
     assert rows(compacting.audit()) == rows(plain.audit())
     import glob
