@@ -1,67 +1,103 @@
 """Packing documents into training sequences by harmonic length classes.
 
-Harmonic packing sorts pieces by length into classes of 1/k of a sequence and
-puts k pieces of a class into each sequence.  Documents may be cut, so they are
-cut to fit exactly: into whole sequences, then into halves, quarters and so on,
-by the binary digits of what is left.  Every class is then filled without
-padding, and a piece's place follows from its number within its class alone:
-workers number their own pieces, and one small table of counts per worker and
-class joins the numberings.  The last, unfilled sequence of a class is divided
-into shorter ones whose lengths are powers of two, so they need no padding
-either.
+Whole sequences are cut from a document first.  What is left, at most a sequence
+long, belongs to class k if k pieces like it fit into a sequence, but not k + 1.
+A sequence takes exactly k pieces of class k, so a worker fills its sequences
+without looking for room and without the other workers.  The gap that stays
+behind them is filled from the beginning of the next document.  Documents are thus
+cut for a gap only, about once for each sequence, and no sequence needs padding.
+
+At the end of a worker's documents some sequences are not full.  Their pieces are
+joined into full ones, and the last into sequences whose lengths are powers of two.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from sitelens.llm.byte_bpe import encoder, tokenizer_folder
-from sitelens.llm.storage import stored
 
 END_ID = 1
+#: bytes per id
+WIDTH = 4
 BATCH_BYTES = 16_000_000
 
 
-def cuts(tokens: int, capacity: int) -> list[int]:
-    """Piece lengths of a document: whole sequences, then falling powers of
-    two.  ``capacity`` is a power of two."""
-    whole, rest = divmod(tokens, capacity)
-    return [capacity] * whole + [1 << b for b in range(capacity.bit_length() - 1, -1, -1) if rest >> b & 1]
-
-
-def tokenised_pieces(docs: DataFrame, capacity: int, folder: str) -> DataFrame:
-    """The pieces of each row of ``docs`` (doc_id, text) with their ids, and
-    their number within their worker and length."""
-
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe, part, seen = encoder(folder), TaskContext.get().partitionId(), Counter()
-        columns = ["doc_id", "start", "length", "doc_tokens", "ids", "part", "nth"]
-        end = END_ID.to_bytes(4, "little")
-        rows, held = [], 0
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
-                ids = bpe.encode(text) + end
-                start = 0
-                for length in cuts(len(ids) // 4, capacity):
-                    rows.append((doc_id, start, length, len(ids) // 4, ids[4 * start : 4 * (start + length)], part, seen[length]))
-                    seen[length] += 1
-                    start += length
-                held += len(ids)
-                if held > BATCH_BYTES:
-                    yield pd.DataFrame(rows, columns=columns)
-                    rows, held = [], 0
-        if rows:
-            yield pd.DataFrame(rows, columns=columns)
-
-    schema = "doc_id long, start long, length long, doc_tokens long, ids binary, part int, nth long"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(pieces, schema)
+class Piece(NamedTuple):
+    """``length`` tokens of a document from ``start`` on."""
+
+    doc_id: int
+    start: int
+    length: int
+    doc_tokens: int
+    ids: bytes
+
+    def cut(self, length: int) -> tuple[Piece, Piece]:
+        """The first ``length`` tokens and the rest."""
+        at = length * WIDTH
+        return self._replace(length=length, ids=self.ids[:at]), self._replace(
+            start=self.start + length, length=self.length - length, ids=self.ids[at:]
+        )
+
+
+def joined(pieces: Iterable[Piece], capacity: int) -> Iterator[list[Piece]]:
+    """Sequences of ``pieces`` one after another, cut where a sequence is full;
+    what is left at the end fills sequences of falling powers of two."""
+    pieces = list(pieces)[::-1]
+    whole, rest = divmod(sum(p.length for p in pieces), capacity)
+    for size in [capacity] * whole + [1 << b for b in range(rest.bit_length() - 1, -1, -1) if rest >> b & 1]:
+        sequence = []
+        while size:
+            piece = pieces.pop()
+            if piece.length > size:
+                piece, behind = piece.cut(size)
+                pieces.append(behind)
+            sequence.append(piece)
+            size -= piece.length
+        yield sequence
+
+
+def filled(documents: Iterable[Piece], capacity: int) -> Iterator[list[Piece]]:
+    """The sequences of one worker's ``documents``.  At most one sequence of each
+    class is held, and one that has a gap."""
+    open_ones: dict[int, list[Piece]] = defaultdict(list)
+    with_gap: list[Piece] = []
+    gap = 0
+    for document in documents:
+        rest = document
+        if gap:
+            piece, rest = rest.cut(min(gap, rest.length))
+            with_gap.append(piece)
+            gap -= piece.length
+            if not gap:
+                yield with_gap
+                with_gap = []
+        if rest.length >= capacity:
+            # cut by position: a long document is not copied for each sequence
+            first, end = rest.start - document.start, document.length
+            last = end - (end - first) % capacity
+            for at in range(first, last, capacity):
+                ids = document.ids[at * WIDTH : (at + capacity) * WIDTH]
+                yield [document._replace(start=document.start + at, length=capacity, ids=ids)]
+            rest = document._replace(start=document.start + last, length=end - last, ids=document.ids[last * WIDTH :])
+        if rest.length:
+            k = capacity // rest.length
+            open_ones[k].append(rest)
+            if len(open_ones[k]) == k:
+                sequence = open_ones.pop(k)
+                gap = capacity - sum(p.length for p in sequence)
+                if gap:
+                    with_gap = sequence
+                else:
+                    yield sequence
+    yield from joined([*with_gap, *(p for k in sorted(open_ones) for p in open_ones[k])], capacity)
 
 
 def packed(docs: DataFrame, capacity: int = 2048, folder: str | None = None) -> DataFrame:
@@ -69,42 +105,38 @@ def packed(docs: DataFrame, capacity: int = 2048, folder: str | None = None) ->
 
     One row per piece: doc_id, ``start`` and ``length`` in the document's
     tokens, doc_tokens, ``ids`` (little-endian unsigned 32-bit), sequence_id
-    and ``offset`` in the sequence.  Each document ends with id 1; null and
-    empty text is that id alone.  Repeated rows are packed as often as they
-    occur; other columns are not read.
+    and ``offset`` in the sequence.  A sequence_id holds the worker's number in
+    the bits from 33 on and counts the worker's sequences below.  Each document
+    ends with id 1; null and empty text is that id alone.  Repeated rows are packed
+    as often as they occur; other columns are not read; no documents, no rows.
     """
     if capacity & (capacity - 1):
         raise ValueError("capacity must be a power of two")
-    pieces = stored(tokenised_pieces(docs, capacity, tokenizer_folder(folder)), "pieces")
-    counts = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
-    # first number of each worker within its class
-    by_part = Window.partitionBy("length").orderBy("part")
-    firsts = counts.withColumn("first", F.sum("n").over(by_part) - F.col("n"))
-    k = F.lit(capacity) / F.col("length")
-    classes = counts.groupBy("length").agg(F.sum("n").alias("total")).withColumn("k", k.cast("long"))
-    whole = F.floor(F.col("total") / F.col("k"))
-    classes = classes.withColumns({"whole": whole, "rest": F.col("total") % F.col("k")})
-    taken = F.col("whole") + F.bit_count("rest")
-    # a row for each class, of which there are at most log2(capacity) + 1
-    classes = classes.withColumn("base", F.sum(taken).over(Window.orderBy("length")) - taken)
-    # written, so that its size is known before it is joined to the pieces
-    places = stored(firsts.join(classes, "length").select("length", "part", "first", "k", "whole", "rest", "base"), "places")
-
-    number = F.col("first") + F.col("nth")
-    inside = number % F.col("k")
-    full = number < F.col("whole") * F.col("k")
-    # the rest's binary digits are its sequences: the highest digit in which a
-    # piece's number and the rest differ is the one whose sequence it lies in
-    digit = F.floor(F.log2(inside.bitwiseXOR(F.col("rest")).cast("double"))).cast("int")
-    in_rest = F.col("whole") + F.bit_count(F.call_function("shiftright", "rest", digit + 1))
-    sequence = F.col("base") + F.when(full, F.floor(number / F.col("k"))).otherwise(in_rest)
-    slot = F.when(full, inside).otherwise(inside.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), digit) - 1))
-    return pieces.join(places, ["length", "part"]).select(
-        "doc_id",
-        "start",
-        "length",
-        "doc_tokens",
-        "ids",
-        sequence.cast("long").alias("sequence_id"),
-        (slot * F.col("length")).cast("long").alias("offset"),
-    )
+    folder = tokenizer_folder(folder)
+
+    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bpe, first = encoder(folder), TaskContext.get().partitionId() << 33
+        end = END_ID.to_bytes(WIDTH, "little")
+
+        def documents() -> Iterator[Piece]:
+            for batch in batches:
+                for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
+                    ids = bpe.encode(text) + end
+                    yield Piece(doc_id, 0, len(ids) // WIDTH, len(ids) // WIDTH, ids)
+
+        columns = [*Piece._fields, "sequence_id", "offset"]
+        rows, held = [], 0
+        for number, sequence in enumerate(filled(documents(), capacity), first):
+            offset = 0
+            for piece in sequence:
+                rows.append((*piece, number, offset))
+                offset += piece.length
+            held += offset * WIDTH
+            if held > BATCH_BYTES:
+                yield pd.DataFrame(rows, columns=columns)
+                rows, held = [], 0
+        if rows:
+            yield pd.DataFrame(rows, columns=columns)
+
+    schema = "doc_id long, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(pieces, schema)

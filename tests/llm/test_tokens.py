@@ -86,6 +86,24 @@ def test_packing_holds_every_id_once_without_padding(odd_docs, no_docs):
     assert harmonic_packing.packed(no_docs).count() == 0
 
 
+def test_packing_cuts_documents_only_to_fill_gaps():
+    rng = np.random.default_rng(5)
+    lengths = [1, 64, 65, 63, 640, *rng.integers(1, 90, 3000).tolist(), *rng.integers(1, 1000, 50).tolist()]
+    documents = [harmonic_packing.Piece(i, 0, n, n, np.arange(n, dtype=np.uint32).tobytes()) for i, n in enumerate(lengths)]
+    sequences = list(harmonic_packing.filled(documents, 64))
+    short = [sum(p.length for p in s) for s in sequences if sum(p.length for p in s) < 64]
+    assert len(short) <= 6 and len(set(short)) == len(short)
+    assert sum(p.length for s in sequences for p in s) == sum(lengths)
+    found = defaultdict(list)
+    for p in (p for s in sequences for p in s):
+        assert np.frombuffer(p.ids, np.uint32).tolist() == list(range(p.start, p.start + p.length))
+        found[p.doc_id].append(p)
+    assert all(sorted(p.start for p in f)[0] == 0 and sum(p.length for p in f) == lengths[i] for i, f in found.items())
+    # apart from whole sequences, each sequence takes about one cut
+    pieces = sum(len(s) for s in sequences)
+    assert pieces <= len(lengths) + len(sequences) + 64
+
+
 @pytest.mark.parametrize("size", [1, 2, 5, 1000, 4097])
 def test_the_order_is_a_permutation(size):
     slots = training_order.permuted(np.arange(size), size, seed=3)
