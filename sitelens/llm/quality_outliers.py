@@ -47,6 +47,9 @@ CUTOFF = 28.47
 STEPS = 4
 BINS_PER_E = 8
 MIN_GROUP = 20
+#: estimates of up to so many groups are sent to every task; beyond it, each
+#: group's documents are dealt to so many tasks
+MAX_BROADCAST_GROUPS, SALTS = 100_000, 32
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -128,10 +131,20 @@ def _model(sums: DataFrame, factor: float) -> DataFrame:
     return out.select("grp", "start", *[f"m{i}" for i in d], *[f"l{i}{j}" for i, j in PAIRS], log_det.alias("log_det"))
 
 
-def _distances(vectors: DataFrame, model: DataFrame) -> DataFrame:
+def _with_group(rows: DataFrame, groups: DataFrame, few: bool) -> DataFrame:
+    """``rows`` with the columns of their ``grp`` in ``groups``.  A group's rows
+    are never brought together, so that one with most of them costs no more."""
+    if few:
+        return rows.join(F.broadcast(groups), "grp", "left")
+    dealt = rows.withColumn("salt", F.floor(F.rand(0) * SALTS).cast("int"))
+    copies = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return dealt.join(copies.hint("merge"), ["grp", "salt"], "left").drop("salt")
+
+
+def _distances(vectors: DataFrame, model: DataFrame, few: bool) -> DataFrame:
     """``vectors`` with the squared Mahalanobis distance ``d2`` from the
     centre of each start of their group; null without a model."""
-    out = vectors.join(model, "grp", "left")
+    out = _with_group(vectors, model, few)
     for i in range(len(AXES)):
         rest = F.col("x")[i] - F.col(f"m{i}")
         for j in range(i):
@@ -149,13 +162,12 @@ def _sums(*by: str) -> tuple[list[str], list[Column]]:
     ]
 
 
-def robust_model(vectors: DataFrame) -> DataFrame:
+def robust_model(vectors: DataFrame, few: bool = True) -> DataFrame:
     """The MCD estimate of each ``grp`` of ``vectors`` (grp, x).
 
     Two starts, the whole group and its coordinate-wise medians, are
-    concentrated; the one with the smaller determinant is the estimate.  Each
-    step's models are written, so that Spark knows their size and need not
-    bring all rows of a large group together to join them.
+    concentrated; the one with the smaller determinant is the estimate.  ``few``
+    tells that there are at most ``MAX_BROADCAST_GROUPS`` groups.
     """
     names = [f"s{i}" for i in range(len(AXES))] + [f"q{i}{j}" for i, j in PAIRS]
     by, sums = _sums("grp")
@@ -171,7 +183,7 @@ def robust_model(vectors: DataFrame) -> DataFrame:
     nearest_first = Window.partitionBy("grp", "start").orderBy("bin")
     for _ in range(STEPS):
         by, sums = _sums("grp", "start", "bin")
-        near = _distances(vectors, model).where("start IS NOT NULL")
+        near = _distances(vectors, model, few).where("start IS NOT NULL")
         binned = near.withColumn("bin", F.floor(F.log(F.col("d2") + 1e-6) * BINS_PER_E)).groupBy(*by).agg(*sums)
         before = F.sum("n").over(nearest_first) - F.col("n")
         whole = F.sum("n").over(Window.partitionBy("grp", "start"))
@@ -206,13 +218,15 @@ def quality_verdicts(docs: DataFrame, *keys: str) -> DataFrame:
     counts = with_base_limits(text_counts(docs.withColumn("grp", F.struct("lang", "source")), *keys, "grp"))
     judged = stored(counts.withColumn("x", F.when(~F.col("base_failed"), _vector())), "quality-statistics")
     wide = stored(compared_with(judged), "groups")
+    few = wide.count() <= MAX_BROADCAST_GROUPS
     members = judged.where("x IS NOT NULL").select(F.explode(F.array(*_wider(F.col("grp")))).alias("grp"), "x")
     used = wide.select(F.col("wide").alias("grp")).distinct()
-    model = robust_model(stored(members.join(F.broadcast(used), "grp", "left_semi"), "group-members"))
-    judged = judged.join(wide, "grp").drop("grp").withColumnRenamed("wide", "grp")
+    held = _with_group(members, used.withColumn("used", F.lit(True)), few).where("used").drop("used")
+    model = robust_model(stored(held, "group-members"), few)
+    judged = _with_group(judged, wide, few).drop("grp").withColumnRenamed("wide", "grp")
     distance = F.when(F.col("x").isNotNull(), F.sqrt("d2"))
     return (
-        _distances(judged, model)
+        _distances(judged, model, few)
         .withColumn("distance", distance)
         .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= CUTOFF**0.5))
         .select(*keys, *COUNTS, "base_failed", "kept", "distance")
