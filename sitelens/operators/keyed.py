@@ -160,17 +160,10 @@ def project_by_catalog(df: DataFrame, catalog: Catalog, keep: Sequence[str] = ()
     return df.select(*cols, *[F.col(k) for k in keep])
 
 
-def stamp_cells(
-    df: DataFrame, key: str, columns: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()
-) -> DataFrame:
-    """Each value column as a stamped cell ``struct(order..., v)``, null when
-    the value is null (the put did not write that cell).  ``carry`` columns
-    are kept beside the key."""
-    stamp = [F.col(o) for o in order]
-    cells = [
-        F.when(F.col(c).isNotNull(), F.struct(*stamp, F.col(c).alias(VALUE_FIELD))).alias(c) for c in columns
-    ]
-    return df.select(*[F.col(c) for c in carry], F.col(key), *cells)
+def stamped(column: str, order: Sequence[str]) -> Column:
+    """A value column as a stamped cell ``struct(order..., v)``, null when the
+    value is null (the put did not write that cell)."""
+    return F.when(F.col(column).isNotNull(), F.struct(*[F.col(o) for o in order], F.col(column).alias(VALUE_FIELD)))
 
 
 def merge_cells(df: DataFrame, key: str, columns: Sequence[str], group_extra: Sequence[str] = ()) -> DataFrame:
@@ -178,6 +171,19 @@ def merge_cells(df: DataFrame, key: str, columns: Sequence[str], group_extra: Se
     return df.groupBy(*group_extra, key).agg(*[F.max(c).alias(c) for c in columns])
 
 
+def merge_puts(
+    df: DataFrame, key: str, columns: Sequence[str], order: Sequence[str], group_extra: Sequence[str] = ()
+) -> DataFrame:
+    """The newest cell that plain puts wrote per key (and ``group_extra``) and
+    column, stamped.
+
+    Each task sorts its puts by key before it merges them.  Cells are stamped
+    inside the merge, so the sorted rows hold the order fields once, not once
+    for each cell.
+    """
+    return df.groupBy(*group_extra, key).agg(*[F.max(stamped(c, order)).alias(c) for c in columns])
+
+
 def cell_values(df: DataFrame, key: str, columns: Sequence[str], types: dict[str, T.DataType] | None = None) -> DataFrame:
     """Unwrap stamped cells to plain values (optionally cast)."""
 
@@ -193,8 +199,7 @@ def cell_values(df: DataFrame, key: str, columns: Sequence[str], types: dict[str
 def latest_value_per_key(df: DataFrame, key: str, columns: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per non-null key, each column's value from the newest row where it is
     non-null; null if none.  Rows with a null key are dropped."""
-    stamped = stamp_cells(df.where(F.col(key).isNotNull()), key, columns, order)
-    return cell_values(merge_cells(stamped, key, columns), key, columns)
+    return cell_values(merge_puts(df.where(F.col(key).isNotNull()), key, columns, order), key, columns)
 
 
 def latest_row_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens import fs
-from sitelens.operators.keyed import Catalog, cell_values, merge_cells, stamp_cells
+from sitelens.operators.keyed import Catalog, cell_values, merge_cells, merge_puts
 from sitelens.sinks.snapshot import SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -148,10 +148,9 @@ class KeyedTable:
                 late = None if first is None else self._merged_with(root, first)
         valid, obs = self._accept(puts)
         valid = valid.withColumn(BATCH_COLUMN, F.col(batch_col).cast("bigint"))
-        stamped = stamp_cells(valid, self.key, self.value_names, self.order, carry=[BATCH_COLUMN])
         # at most one row per key and batch: repeated and replayed puts
         # collapse before the write, partially on each task
-        merged = merge_cells(stamped, self.key, self.value_names, group_extra=[BATCH_COLUMN])
+        merged = merge_puts(valid, self.key, self.value_names, self.order, group_extra=[BATCH_COLUMN])
         # a fixed number of files per batch, however many tasks merged it: the
         # merged rows are bucketed by key within their batch before the write
         if many_batches:
@@ -179,8 +178,7 @@ class KeyedTable:
         root = self._root()
         late = self._merged_with(root, int(batch_id))
         valid, obs = self._accept(puts)
-        stamped = stamp_cells(valid, self.key, self.value_names, self.order)
-        merged = merge_cells(stamped, self.key, self.value_names)
+        merged = merge_puts(valid, self.key, self.value_names, self.order)
         folder = f"{root}/{_BATCH}{int(batch_id)}"
         is_new = not fs.exists(self.spark, folder)
         merged.write.mode("overwrite").parquet(folder)
