@@ -11,6 +11,8 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACE = "▁"
 SEGMENT = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
@@ -35,6 +37,38 @@ def blocks(texts: list[str], size: int = 4_000_000) -> Iterator[list[str]]:
         yield block
 
 
+def column_blocks(texts: pa.StringArray, size: int = 1_000_000) -> Iterator[pa.StringArray]:
+    """The column in order, in slices of about ``size`` bytes."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        held = ends[start - 1] if start else 0
+        end = min(int(np.searchsorted(ends, held + size)) + 1, len(texts))
+        yield texts.slice(start, end - start)
+        start = end
+
+
+def joined(parts: list[pa.Array], kind: pa.DataType) -> pa.Array:
+    """``parts`` as one column of the type ``kind``, also without any."""
+    return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+
+#: a byte that UTF-8 has no use for
+CUT = b"\xff"
+
+
+def column_segments(texts: pa.StringArray) -> pa.ListArray:
+    """What :func:`segments` finds in each text, as bytes with plain spaces, and
+    some empty segments between."""
+    plain = pc.replace_substring(pc.fill_null(texts, "").cast(pa.binary()), SPACE.encode(), b" ")
+    plain = pc.if_else(pc.equal(pc.binary_length(plain), 0), b"", pc.binary_join_element_wise(b" ", plain, b""))
+    cut = pc.replace_substring(pc.replace_substring(plain, b"\n", CUT + b"\n" + CUT), b" ", CUT + b" ")
+    # several spaces stay together
+    while pc.any(pc.match_substring(cut, b" " + CUT + b" ")).as_py():
+        cut = pc.replace_substring(cut, b" " + CUT + b" ", b"  ")
+    return pc.split_pattern(cut, CUT)
+
+
 #: bytes of the UTF-8 character that starts with a byte; 0 inside a character
 CHARACTER = np.zeros(256, np.int64)
 CHARACTER[:0x80], CHARACTER[0xC0:0xE0], CHARACTER[0xE0:0xF0], CHARACTER[0xF0:] = 1, 2, 3, 4

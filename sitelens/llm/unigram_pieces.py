@@ -12,16 +12,19 @@ from __future__ import annotations
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.llm.pieces import SPACE, PieceTrie, Segments, blocks, segments
+from sitelens.llm.pieces import SPACE, PieceTrie, Segments, column_blocks, column_segments, joined
 
 #: how much worse than the worst piece a character spelled in bytes scores
 UNKNOWN_PENALTY = 10.0
 #: how many segments, and ids of segments, are remembered between texts
 REMEMBERED, REMEMBERED_IDS = 400_000, 4_000_000
+#: texts decoded at a time
+ROWS_DECODED = 500
 
 
 class UnigramPieces:
@@ -33,20 +36,22 @@ class UnigramPieces:
         self.scores = np.array([s for _, s, _ in pieces], np.float32)
         self.ids = np.array([i for _, _, i in pieces], np.int32)
         self.byte_ids = np.array(byte_ids, np.int32)
-        self.spelling = {i: p.encode() for p, _, i in pieces} | {i: bytes([b]) for b, i in enumerate(byte_ids)}
+        spelling = {i: p.encode() for p, _, i in pieces} | {i: bytes([b]) for b, i in enumerate(byte_ids)}
+        self.spelling = pa.array(map(spelling.get, range(max(spelling) + 1)), pa.binary())
         self._forget()
+        self.latest: tuple[pa.StringArray, pa.ListArray] | None = None
 
     def _forget(self) -> None:
-        self.place: dict[str, int] = {}
+        self.place: dict[bytes, int] = {}
         self.spelled, self.counts, self.first = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def _remember(self, parts: list[list[str]]) -> None:
-        """Encodes the segments in ``parts`` that are not known yet."""
+    def _remember(self, distinct: list[bytes]) -> None:
+        """Encodes the segments that are not known yet."""
         if len(self.place) > REMEMBERED or len(self.spelled) > REMEMBERED_IDS:
             self._forget()
-        new = list(set().union(*parts).difference(self.place))
+        new = [s for s in distinct if s not in self.place]
         if new:
-            ids, counts = self.best(new)
+            ids, counts = self.best([s.decode().replace(" ", SPACE) for s in new])
             self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
             self.spelled, self.counts = np.concatenate([self.spelled, ids]), np.concatenate([self.counts, counts])
             self.first = np.cumsum(self.counts) - self.counts
@@ -89,19 +94,45 @@ class UnigramPieces:
         return ids, np.diff(total[np.searchsorted(ends, np.append(seg.first, len(seg.text)), side="right")])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        out: list[np.ndarray] = []
-        for block in blocks(texts):
-            parts = [segments(t) for t in block]
-            self._remember(parts)
-            for p in parts:
-                used = np.fromiter(map(self.place.__getitem__, p), np.int64, len(p))
-                n = self.counts[used]
-                out.append(self.spelled[np.repeat(self.first[used] - (np.cumsum(n) - n), n) + np.arange(n.sum())])
-        return out
-
-    def decode(self, ids: np.ndarray) -> str:
-        text = b"".join(map(self.spelling.__getitem__, ids.tolist())).decode("utf-8", "replace")
-        return text.replace(SPACE, " ")[1:]
+        ids = self.encode_column(pa.array(texts, pa.string()))
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[1:-1]) if texts else []
+
+    def encode_column(self, texts: pa.StringArray) -> pa.ListArray:
+        """The ids of each text; none for null and empty text.
+
+        Spark asks for the ids of a batch again for each column that another
+        function makes of them, so the latest ones are kept.
+        """
+        if self.latest is None or not texts.equals(self.latest[0]):
+            self.latest = None
+            self.latest = texts, joined([self._encoded(block) for block in column_blocks(texts)], pa.list_(pa.int32()))
+        return self.latest[1]
+
+    def _encoded(self, texts: pa.StringArray) -> pa.ListArray:
+        parts = column_segments(texts)
+        coded = parts.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        self._remember(distinct)
+        used = np.fromiter(map(self.place.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        n = self.counts[used]
+        ends = np.concatenate([[0], np.cumsum(n)])
+        ids = self.spelled[np.repeat(self.first[used] - ends[:-1], n) + np.arange(ends[-1])]
+        offsets = parts.offsets.to_numpy()
+        return pa.ListArray.from_arrays(pa.array(ends[offsets - offsets[0]], pa.int32()), pa.array(ids))
+
+    def decode_column(self, ids: pa.ListArray) -> pa.StringArray:
+        """The text that each row's ids spell."""
+        return joined([self._decoded(ids.slice(i, ROWS_DECODED)) for i in range(0, len(ids), ROWS_DECODED)], pa.string())
+
+    def _decoded(self, ids: pa.ListArray) -> pa.StringArray:
+        offsets = pc.subtract(ids.offsets, ids.offsets[0])
+        spelled = pa.ListArray.from_arrays(offsets, self.spelling.take(ids.flatten()))
+        text = pc.binary_join(spelled, b"")
+        try:
+            text = text.cast(pa.string())
+        except pa.ArrowInvalid:  # bytes that are no UTF-8
+            text = pa.array([t.decode("utf-8", "replace") for t in text.to_pylist()], pa.string())
+        return pc.utf8_slice_codeunits(pc.replace_substring(text, SPACE, " "), 1)
 
 
 @lru_cache(maxsize=2)
@@ -124,9 +155,9 @@ def encoded(docs: DataFrame, model_path: str) -> DataFrame:
     """``docs`` with piece_ids, the best spelling of ``text``; empty for null
     and empty text."""
 
-    @F.pandas_udf("array<int>")
-    def ids(text: pd.Series) -> pd.Series:
-        return pd.Series(ranked_pieces(model_path).encode(text.fillna("").tolist()), dtype=object)
+    @F.arrow_udf("array<int>")
+    def ids(text: pa.Array) -> pa.Array:
+        return ranked_pieces(model_path).encode_column(text)
 
     return docs.withColumn("piece_ids", ids("text"))
 
@@ -135,8 +166,8 @@ def decoded(docs: DataFrame, model_path: str) -> DataFrame:
     """``docs`` with decoded_text, the text that ``piece_ids`` spell.  A ``▁``
     in the original text comes back as a space."""
 
-    @F.pandas_udf("string")
-    def text(ids: pd.Series) -> pd.Series:
-        return ids.map(ranked_pieces(model_path).decode)
+    @F.arrow_udf("string")
+    def text(ids: pa.Array) -> pa.Array:
+        return ranked_pieces(model_path).decode_column(ids)
 
     return docs.withColumn("decoded_text", text("piece_ids"))

@@ -5,11 +5,13 @@ import struct
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
 from sitelens.llm import harmonic_packing, token_counts, training_order, unigram_pieces
 from sitelens.llm.byte_bpe import encoder, tokenizer_folder
+from sitelens.llm.pieces import column_segments, segments
 from tests.llm.conftest import ODD_TEXTS
 
 MODEL = token_counts.model_file()
@@ -116,3 +118,30 @@ def test_shards_are_read_from_any_slot(spark, odd_docs, scratch):
     assert [r["slot"] for r in index] == list(range(len(index)))
     found = {r["slot"]: r["ids"] for r in training_order.read_slots(spark, path, 30, 120, 64, 50).collect()}
     assert found == {k: index[k]["ids"] for k in range(30, 120)}
+
+
+def test_pieces_are_encoded_once_in_little_memory(monkeypatch):
+    pieces = unigram_pieces.ranked_pieces(MODEL)
+    # made-up texts: distinct words throughout, so none is remembered
+    texts = pa.array([" ".join(f"w{i * 400 + j}x" for j in range(400)) for i in range(1500)])
+    sizes, best = [], pieces.best
+    monkeypatch.setattr(pieces, "best", lambda new: sizes.append(sum(map(len, new))) or best(new))
+    ids = pieces.encode_column(texts)
+    assert max(sizes) < 1_100_000 < sum(sizes)
+    found = len(sizes)
+    # the same batch again, as for a column made of the ids
+    assert pieces.encode_column(pa.array(texts.to_pylist())).equals(ids) and len(sizes) == found
+    assert pieces.decode_column(ids).equals(texts)
+
+
+def test_segments_of_a_column_equal_those_of_each_text():
+    texts = [*ODD_TEXTS, "a  b", "   ", "\n", " \n ", "a▁b ▁ c", "a\n\n  b   \n", "é\x00 x     y", "x" + " " * 33 + "y"]
+    found = column_segments(pa.array(texts, pa.string())).to_pylist()
+    assert [[s.decode().replace(" ", "▁") for s in row if s] for row in found] == [segments(t or "") for t in texts]
+
+
+def test_ids_that_spell_no_utf8_are_decoded():
+    pieces = unigram_pieces.ranked_pieces(MODEL)
+    # made-up ids: a space, then half a character
+    ids = [pieces.encode(["x"])[0][0].item(), int(pieces.byte_ids[0xC3])]
+    assert pieces.decode_column(pa.array([ids, ids[:1], []], pa.list_(pa.int32()))).to_pylist() == ["x�", "x", ""]
