@@ -88,6 +88,19 @@ def with_cells_around(points: DataFrame, radius_m: float) -> DataFrame:
     return spread.withColumn("cell", F.explode(F.transform(around, lambda c: F.pmod(c, cells))))
 
 
+def within(places: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:
+    """Each of ``places`` (lat, lon) with each of ``sites`` (site_lat, site_lon) at
+    most ``radius_m`` metres from it, and their ``distance_m``.
+
+    Both sides are shuffled by cell.  The places stand in several cells each, which
+    Spark's estimate of their size leaves out: it would send all of them to every
+    task.
+    """
+    pairs = with_cells_around(places, radius_m).hint("merge").join(with_cell(sites, radius_m, "site_lat", "site_lon"), ["row", "cell"])
+    distance = great_circle_m(F.col("lat"), F.col("lon"), F.col("site_lat"), F.col("site_lon"))
+    return pairs.drop("row", "cell").withColumn("distance_m", distance).where(F.col("distance_m") <= radius_m)
+
+
 def nearest(places: DataFrame, sites: DataFrame, radius_m: float, circles: Sequence[float] = CIRCLES) -> DataFrame:
     """The nearest of ``sites`` (id, lat, lon) within ``radius_m`` metres of each
     distinct position of ``places`` (lat, lon): lat, lon, id, ``distance_m``.
@@ -99,12 +112,7 @@ def nearest(places: DataFrame, sites: DataFrame, radius_m: float, circles: Seque
     of_position = workspace.stored(of_position, "site-positions")
     left, found = places.select("lat", "lon").distinct(), None
     for share in circles:
-        near = with_cell(of_position, share * radius_m, "site_lat", "site_lon")
-        pairs = with_cells_around(left, share * radius_m).join(near, ["row", "cell"])
-        distance = great_circle_m(F.col("lat"), F.col("lon"), F.col("site_lat"), F.col("site_lon"))
-        close = pairs.select("lat", "lon", F.struct(distance.alias("distance_m"), "id").alias("site")).where(
-            F.col("site.distance_m") <= share * radius_m
-        )
+        close = within(left, of_position, share * radius_m).select("lat", "lon", F.struct("distance_m", "id").alias("site"))
         best = workspace.stored(close.groupBy("lat", "lon").agg(F.min("site").alias("site")), "nearest-sites")
         found = best if found is None else found.union(best)
         left = left.join(best, ["lat", "lon"], "left_anti")

@@ -90,3 +90,11 @@ def test_no_sites_and_no_places(spark):
     sites = spark.createDataFrame([("s", "46.5", "3", "0")], "id_site string, latitude string, longitude string, site_4g string")
     assert sorted(map(tuple, positions.nearest_4g_sites(pois, sites).collect())) == [("u", None, None), ("u", None, None), ("v", None, None)]
     assert positions.nearest_4g_sites(pois.limit(0), sites).count() == 0
+
+
+def test_places_in_their_cells_are_not_sent_to_every_task(spark):
+    # made-up points on a line, about 111 m apart
+    at = lambda lat, lon: spark.range(100).select((F.col("id") / 1000).alias(lat), F.lit(0.0).alias(lon))
+    found = positions.within(at("lat", "lon"), at("site_lat", "site_lon"), 150.0)
+    assert found.count() == 100 + 2 * 99
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
