@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from sitelens import workspace
 from sitelens.functions.flags import flag_is_set
-from sitelens.functions.geo import degrees, great_circle_m, number
-from sitelens.operators.positions import COVERAGE_M, nearest, sites_with_4g, with_cell, with_cells_around
+from sitelens.functions.geo import degrees, number
+from sitelens.operators.positions import COVERAGE_M, nearest, sites_with_4g, within
 
 #: outermost sites of a cell that are compared first, by direction
 DIRECTIONS = 8
@@ -162,9 +162,7 @@ def upgrade_plan(pois: DataFrame, sites: DataFrame, upgrades: int = 20, radius_m
         "id_site", degrees("latitude", 90).alias("site_lat"), degrees("longitude", 180).alias("site_lon")
     )
     spots = spots.where("site_lat IS NOT NULL AND site_lon IS NOT NULL").distinct()
-    pairs = with_cells_around(left, radius_m).join(with_cell(spots, radius_m, "site_lat", "site_lon"), ["row", "cell"])
-    distance = great_circle_m(F.col("lat"), F.col("lon"), F.col("site_lat"), F.col("site_lon"))
-    reached = workspace.stored(pairs.where(distance <= radius_m).select("id_site", "lat", "lon", "n").distinct(), "reached-places")
+    reached = workspace.stored(within(left, spots, radius_m).select("id_site", "lat", "lon", "n").distinct(), "reached-places")
 
     chosen = []
     while len(chosen) < upgrades:
