@@ -80,15 +80,19 @@ def log_file_stream(
     schema: T.StructType = LOG_SCHEMA,
     max_files_per_trigger: int | None = None,
     glob: str | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """A stream of a retained log kept as Parquet files with Kafka's columns.
 
-    New files are picked up as they arrive; ``max_files_per_trigger`` bounds a
-    micro-batch.  ``glob`` restricts the files read inside ``path``.
+    New files are picked up as they arrive; ``max_files_per_trigger`` or, for files
+    of any size, ``max_bytes_per_trigger`` bounds a micro-batch.
+    ``glob`` restricts the files read inside ``path``.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger is not None:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if glob is not None:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(path)

@@ -21,8 +21,10 @@ batch run.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+import logging
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,6 +35,8 @@ from sitelens.operators.messages import ORDER, POSITION, parse_records
 from sitelens.sinks.keyed import KeyedTable
 from sitelens.streaming.micro_batches import bind_checkpoint, skip_empty, start_stream
 
+log = logging.getLogger(__name__)
+
 CARRIER_INFO_CATALOG = Catalog.from_json(CARRIER_INFO_CATALOG_JSON)
 AUDIT_COLUMNS = ("code_op", "nom_op", "nom_dep", "nom_reg", "insee_dep")
 AUDIT_SCHEMA = "code_op int, nom_op string, nom_dep string, nom_reg string, insee_dep int"
@@ -78,19 +82,23 @@ class CarrierInfoIngest:
     # -- sinks of one batch -------------------------------------------------
 
     def parse(self, batch: DataFrame) -> DataFrame:
-        """Each message of the batch parsed once: the record, its order
-        columns and, in quarantine mode, its validity and decoded value."""
+        """Each message of the batch: the record, its order columns and, in
+        quarantine mode, its validity and decoded value."""
         parts = split_fields(decode_value("value"))
         extra = [is_well_formed(parts).alias("well_formed"), decode_value("value").alias("text")] if self.quarantine_path else []
         return batch.select(*record_columns(parts), *[F.col(c) for c in ORDER], *extra)
 
     def write_audit(self, records: DataFrame, batch_id: int) -> None:
-        accepted = records.where(F.col("code_op").isNotNull()).select(*AUDIT_COLUMNS)
+        # the count sits below the filter, which so stays above the parsing and
+        # does not repeat it
+        seen = Observation(f"records_{uuid.uuid4().hex[:8]}")
+        counts = F.count(F.lit(1)).alias("records"), F.count("code_op").alias("accepted")
+        accepted = records.select(*AUDIT_COLUMNS).observe(seen, *counts).where(F.col("code_op").isNotNull())
         if self.audit_files_per_batch:
-            # one file per source partition and batch adds up fast on a busy
-            # topic; the parsed rows are kept, so this shuffle does not re-read
+            # one file per source partition and batch adds up fast on a busy topic
             accepted = accepted.repartition(self.audit_files_per_batch)
         accepted.write.mode("overwrite").parquet(f"{self.audit_path}/batch_id={batch_id}")
+        log.info("batch %d: %d of %d records accepted", batch_id, seen.get["accepted"], seen.get["records"])
 
     def write_quarantine(self, parsed: DataFrame, batch_id: int) -> None:
         bad = parsed.where(~F.col("well_formed")).select(*POSITION, F.col("text").alias("value"), "timestamp")
@@ -103,19 +111,16 @@ class CarrierInfoIngest:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Everything one non-empty micro-batch does, in order.
 
-        The batch is parsed once and kept while the audit, the quarantine and
-        the upsert read it.
+        The audit, the quarantine and the upsert each read the batch from the
+        retained log: parsing it again takes less than keeping the parsed rows,
+        and a large batch needs no memory.
         """
-        parsed = self.parse(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            records = parsed
-            if self.quarantine_path:
-                self.write_quarantine(parsed, batch_id)
-                records = parsed.where(F.col("well_formed"))
-            self.write_audit(records, batch_id)
-            self.upsert(records, batch_id)
-        finally:
-            parsed.unpersist()
+        records = parsed = self.parse(batch)
+        if self.quarantine_path:
+            self.write_quarantine(parsed, batch_id)
+            records = parsed.where(F.col("well_formed"))
+        self.write_audit(records, batch_id)
+        self.upsert(records, batch_id)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.table.compact()
 

@@ -47,7 +47,7 @@ def skip_empty(sink: Callable[[DataFrame, int], None], persist: bool = True) ->
     """Wrap a batch sink so that it runs only for non-empty batches.
 
     With ``persist`` the batch is kept while the sink reads it more than once;
-    a sink that keeps its own derived frame passes ``persist=False``.
+    a sink for which reading it again costs less passes ``persist=False``.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
