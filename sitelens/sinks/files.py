@@ -64,9 +64,10 @@ def write_delimited(
     return WriteReport(path, rows, preview)
 
 
-def write_extract(df: DataFrame, path: str, sep: str = ";") -> None:
+def write_extract(df: DataFrame, path: str, sep: str = ";", rows_per_file: int = 0) -> None:
     """Replace ``path`` with a ``sep``-delimited extract that keeps values
-    byte for byte: outer spaces are not trimmed and null is an empty field."""
+    byte for byte: outer spaces are not trimmed and null is an empty field.
+    ``rows_per_file`` bounds its files; 0 does not."""
     (
         df.write.mode("overwrite")
         .option("header", True)
@@ -75,5 +76,6 @@ def write_extract(df: DataFrame, path: str, sep: str = ";") -> None:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("maxRecordsPerFile", rows_per_file)
         .csv(path)
     )
