@@ -24,6 +24,9 @@ RECORD_COLUMNS = ("code_op", "nom_op", "nom_dep", "nom_reg", "insee_dep")
 # range check is left to try_cast, which gives null on overflow.
 INT_FIELD_PATTERN = r"^[+-]?[0-9]+\z"
 
+# a whole message of five fields whose first and last look like integers
+MESSAGE_PATTERN = r"^[+-]?[0-9]+;[^;]*;[^;]*;[^;]*;[+-]?[0-9]+\z"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -66,16 +69,13 @@ def record_columns(parts: str | Column) -> list[Column]:
     ]
 
 
-def is_well_formed(parts: str | Column) -> Column:
-    """True when the split message has five fields and both integer fields
+def is_well_formed(text: str | Column) -> Column:
+    """True when the message has exactly five fields and both integer fields
     parse; false otherwise, including for a null message.
 
-    Six or more fields fail, because the fifth part then holds a ``;``.
+    It reads the text as it is: a filter may repeat its expression for every
+    condition in it, and splitting the message each time takes far longer.
     """
-    p = _col(parts)
-    return F.coalesce(
-        (F.size(p) == FIELD_COUNT)
-        & parse_int32(F.get(p, 0)).isNotNull()
-        & parse_int32(F.get(p, 4)).isNotNull(),
-        F.lit(False),
-    )
+    t = _col(text)
+    in_range = [F.substring_index(t, FIELD_SEPARATOR, end).try_cast("int").isNotNull() for end in (1, -1)]
+    return F.coalesce(t.rlike(MESSAGE_PATTERN) & in_range[0] & in_range[1], F.lit(False))

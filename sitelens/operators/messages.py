@@ -84,7 +84,7 @@ def filter_key_not_null(records: DataFrame, key: str = "code_op") -> DataFrame:
 
 def with_validity(df: DataFrame) -> DataFrame:
     """The log with a ``well_formed`` flag by the strict reading."""
-    return df.withColumn("well_formed", is_well_formed(split_fields(decode_value("value"))))
+    return df.withColumn("well_formed", is_well_formed(decode_value("value")))
 
 
 def message_validation(df: DataFrame) -> DataFrame:
@@ -104,8 +104,7 @@ def parse_records_strict(df: DataFrame) -> DataFrame:
     downstream (a write, a collect) completes.  The check sits in a filter,
     which the optimizer never prunes, even under a bare ``count()``.
     """
-    parts = split_fields(decode_value("value"))
-    guard = F.when(is_well_formed(parts), F.lit(True)).otherwise(
+    guard = F.when(is_well_formed(decode_value("value")), F.lit(True)).otherwise(
         F.raise_error(
             F.concat(
                 F.lit("malformed carrier message at "),
@@ -117,7 +116,7 @@ def parse_records_strict(df: DataFrame) -> DataFrame:
             )
         )
     )
-    return df.where(guard).select(*record_columns(parts))
+    return parse_records(df.where(guard))
 
 
 def drop_redeliveries(df: DataFrame) -> DataFrame:

@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sitelens import fs
-from sitelens.functions.messages import decode_value, is_well_formed, record_columns, split_fields
+from sitelens.functions.messages import decode_value, is_well_formed
 from sitelens.operators.keyed import CARRIER_INFO_CATALOG_JSON, Catalog, project_by_catalog
-from sitelens.operators.messages import ORDER, POSITION, parse_records
+from sitelens.operators.messages import ORDER, POSITION, parse_records, quarantine_rows
 from sitelens.sinks.keyed import KeyedTable
 from sitelens.streaming.micro_batches import bind_checkpoint, skip_empty, start_stream
 
@@ -81,13 +81,6 @@ class CarrierInfoIngest:
 
     # -- sinks of one batch -------------------------------------------------
 
-    def parse(self, batch: DataFrame) -> DataFrame:
-        """Each message of the batch: the record, its order columns and, in
-        quarantine mode, its validity and decoded value."""
-        parts = split_fields(decode_value("value"))
-        extra = [is_well_formed(parts).alias("well_formed"), decode_value("value").alias("text")] if self.quarantine_path else []
-        return batch.select(*record_columns(parts), *[F.col(c) for c in ORDER], *extra)
-
     def write_audit(self, records: DataFrame, batch_id: int) -> None:
         # the count sits below the filter, which so stays above the parsing and
         # does not repeat it
@@ -100,9 +93,8 @@ class CarrierInfoIngest:
         accepted.write.mode("overwrite").parquet(f"{self.audit_path}/batch_id={batch_id}")
         log.info("batch %d: %d of %d records accepted", batch_id, seen.get["accepted"], seen.get["records"])
 
-    def write_quarantine(self, parsed: DataFrame, batch_id: int) -> None:
-        bad = parsed.where(~F.col("well_formed")).select(*POSITION, F.col("text").alias("value"), "timestamp")
-        bad.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
+    def write_quarantine(self, batch: DataFrame, batch_id: int) -> None:
+        quarantine_rows(batch).write.mode("overwrite").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
 
     def upsert(self, records: DataFrame, batch_id: int) -> None:
         """Records with a null code are rejected (and counted) by the table."""
@@ -115,10 +107,11 @@ class CarrierInfoIngest:
         retained log: parsing it again takes less than keeping the parsed rows,
         and a large batch needs no memory.
         """
-        records = parsed = self.parse(batch)
         if self.quarantine_path:
-            self.write_quarantine(parsed, batch_id)
-            records = parsed.where(F.col("well_formed"))
+            self.write_quarantine(batch, batch_id)
+            # on the messages, not on their records, which so are parsed once
+            batch = batch.where(is_well_formed(decode_value("value")))
+        records = parse_records(batch, keep=ORDER)
         self.write_audit(records, batch_id)
         self.upsert(records, batch_id)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:

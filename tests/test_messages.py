@@ -116,6 +116,11 @@ def test_quarantine_rows(spark):
     assert got == [(1, "bad"), (2, None)]
 
 
+def test_quarantine_does_not_split_messages(spark):
+    plan = msg.quarantine_rows(log_rows(spark, ["bad"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" in plan and "split(" not in plan
+
+
 def test_topic_subscription(spark):
     a = log_rows(spark, ["1;a;b;c;2"], topic="operator-info")
     b = log_rows(spark, ["3;a;b;c;4"], topic="other")
