@@ -172,16 +172,25 @@ def merge_cells(df: DataFrame, key: str, columns: Sequence[str], group_extra: Se
 
 
 def merge_puts(
-    df: DataFrame, key: str, columns: Sequence[str], order: Sequence[str], group_extra: Sequence[str] = ()
+    df: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    order: Sequence[str],
+    group_extra: Sequence[str] = (),
+    number: str | None = None,
 ) -> DataFrame:
     """The newest cell that plain puts wrote per key (and ``group_extra``) and
     column, stamped.
 
     Each task sorts its puts by key before it merges them.  Cells are stamped
     inside the merge, so the sorted rows hold the order fields once, not once
-    for each cell.
+    for each cell.  ``number`` names a whole-number column that differs exactly
+    where the key does: sorting by it takes less than by text.
     """
-    return df.groupBy(*group_extra, key).agg(*[F.max(stamped(c, order)).alias(c) for c in columns])
+    cells = [F.max(stamped(c, order)).alias(c) for c in columns]
+    if number is None:
+        return df.groupBy(*group_extra, key).agg(*cells)
+    return df.groupBy(*group_extra, number).agg(F.first(key).alias(key), *cells).drop(number)
 
 
 def cell_values(df: DataFrame, key: str, columns: Sequence[str], types: dict[str, T.DataType] | None = None) -> DataFrame:

@@ -168,17 +168,19 @@ class KeyedTable:
             self._merge(root, late, again=True)
         return self._report(obs)
 
-    def write_batch(self, puts: DataFrame, batch_id: int) -> PutReport:
+    def write_batch(self, puts: DataFrame, batch_id: int, number: str | None = None) -> PutReport:
         """Apply one write batch under ``batch_id``, replacing an earlier write
         of the same batch (a replay).
 
         The batch's merged rows are written straight into its own partition
-        folder: one shuffle (the merge), one file per merging task.
+        folder: one shuffle (the merge), one file per merging task.  ``number``
+        names a column of ``puts`` that holds a text row key as a whole number,
+        for a faster merge.
         """
         root = self._root()
         late = self._merged_with(root, int(batch_id))
         valid, obs = self._accept(puts)
-        merged = merge_puts(valid, self.key, self.value_names, self.order)
+        merged = merge_puts(valid, self.key, self.value_names, self.order, number=number)
         folder = f"{root}/{_BATCH}{int(batch_id)}"
         is_new = not fs.exists(self.spark, folder)
         merged.write.mode("overwrite").parquet(folder)

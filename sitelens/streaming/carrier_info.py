@@ -33,7 +33,7 @@ from sitelens.functions.messages import decode_value, is_well_formed
 from sitelens.operators.keyed import CARRIER_INFO_CATALOG_JSON, Catalog, project_by_catalog
 from sitelens.operators.messages import ORDER, POSITION, parse_records, quarantine_rows
 from sitelens.sinks.keyed import KeyedTable
-from sitelens.streaming.micro_batches import bind_checkpoint, skip_empty, start_stream
+from sitelens.streaming.micro_batches import at_once, bind_checkpoint, skip_empty, start_stream
 
 log = logging.getLogger(__name__)
 
@@ -98,22 +98,27 @@ class CarrierInfoIngest:
 
     def upsert(self, records: DataFrame, batch_id: int) -> None:
         """Records with a null code are rejected (and counted) by the table."""
-        self.table.write_batch(project_by_catalog(records, self.catalog, keep=ORDER), batch_id)
+        if (self.catalog.rowkey, self.catalog.key_column.type_name) != ("code_op", "string"):
+            self.table.write_batch(project_by_catalog(records, self.catalog, keep=ORDER), batch_id)
+            return
+        numbered = records.withColumn("_code", F.col("code_op"))
+        self.table.write_batch(project_by_catalog(numbered, self.catalog, keep=(*ORDER, "_code")), batch_id, number="_code")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Everything one non-empty micro-batch does, in order.
+        """Everything one non-empty micro-batch does.
 
         The audit, the quarantine and the upsert each read the batch from the
         retained log: parsing it again takes less than keeping the parsed rows,
-        and a large batch needs no memory.
+        and a large batch needs no memory.  None needs another's output, so they
+        run side by side.
         """
+        writes, accepted = [], batch
         if self.quarantine_path:
-            self.write_quarantine(batch, batch_id)
+            writes.append(lambda: self.write_quarantine(batch, batch_id))
             # on the messages, not on their records, which so are parsed once
-            batch = batch.where(is_well_formed(decode_value("value")))
-        records = parse_records(batch, keep=ORDER)
-        self.write_audit(records, batch_id)
-        self.upsert(records, batch_id)
+            accepted = batch.where(is_well_formed(decode_value("value")))
+        records = parse_records(accepted, keep=ORDER)
+        at_once(self.spark, *writes, lambda: self.write_audit(records, batch_id), lambda: self.upsert(records, batch_id))
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.table.compact()
 

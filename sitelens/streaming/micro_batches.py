@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -66,6 +67,15 @@ def skip_empty(sink: Callable[[DataFrame, int], None], persist: bool = True) ->
     return run
 
 
+def at_once(spark: SparkSession, *writes: Callable[[], None]) -> None:
+    """Run independent writes of a batch side by side, so that the last tasks of
+    one leave no core idle.  All have ended when the first error is raised."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    for write in running:
+        write.result()
+
+
 def start_stream(
     source: DataFrame,
     sink: Callable[[DataFrame, int], None],

@@ -26,3 +26,13 @@ def test_tasks_sort_plain_puts_not_stamped_cells(spark):
     below = partial.split("\n", 1)[1]
     assert "partial_max(CASE WHEN" in plan
     assert not re.search(r"named_struct|struct\(", below)
+
+
+def test_puts_with_a_numbered_key_are_sorted_by_the_number(spark):
+    numbered = puts(spark).selectExpr("*", "ascii(key) AS n")
+    merged = merge_puts(numbered, "key", ["v", "w"], ["at", "source"], number="n")
+    assert merged.columns == ["key", "v", "w"]
+    rows = {tuple(r) for r in cell_values(merged, "key", ["v", "w"]).collect()}
+    assert rows == {("a", "new", "kept"), ("b", None, "only")}
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"Sort \[(\w+)#", plan)) == {"n"}

@@ -1,6 +1,7 @@
 """Streaming jobs on made-up message logs cut into files."""
 
 import datetime as dt
+import threading
 
 import pytest
 
@@ -12,7 +13,7 @@ from sitelens.sinks.snapshot import SnapshotTable
 from sitelens.sources.kafka import LOG_SCHEMA, log_file_stream
 from sitelens.streaming.batch_log import logged, read_batch_log
 from sitelens.streaming.carrier_info import CarrierInfoIngest, backfill_carrier_info
-from sitelens.streaming.micro_batches import start_stream
+from sitelens.streaming.micro_batches import at_once, start_stream
 from sitelens.streaming.site_counts import extract_file_stream, start_site_counts_stream
 
 T0 = dt.datetime(2026, 3, 2, 12, 0, 0)
@@ -128,6 +129,22 @@ def test_empty_batches_skip_the_sink(spark, scratch):
     assert ingest.table.written_batches() == [0, 1]
 
 
+def test_writes_of_a_batch_run_side_by_side(spark):
+    both, done = threading.Barrier(2, timeout=20), []
+
+    def write():
+        both.wait()  # breaks unless the other write runs too
+        done.append(True)
+
+    def fail():
+        raise ValueError("made up")
+
+    at_once(spark, write, write)
+    with pytest.raises(ValueError):
+        at_once(spark, fail, lambda: done.append(True))
+    assert len(done) == 3
+
+
 def test_site_counts_stream_equals_batch(spark, scratch):
     cols = ["nom_op", "nom_reg", "site_2g", "site_3g", "site_4g"]
     data = [("Orange", "B", "1", "1", "0"), ("Orange", "B", "0", "n/a", "1.0"), ("Azur", None, "1", None, "1"), ("Azur", "C", "0", "0", "0")]
